@@ -31,7 +31,7 @@ def window_sums(
     anchor: str,
     day: str,
     amount: str,
-    horizons: Mapping[str, int],
+    horizons: Mapping[str, int | tuple[int, str]],
     unit: str = "days",
     inclusive: bool = False,
     extra: Mapping[str, Column] | None = None,
@@ -39,6 +39,7 @@ def window_sums(
 ) -> DataFrame:
     """Currency sums of `amount` (in cents) within each horizon of each anchor.
 
+    A horizon is N in `unit`, or an explicit (N, "days" | "years") pair.
     Returns one row per (keys, anchor) that has at least one line, with a
     column per horizon (`anchor <= day < end`, or `<= end` when `inclusive`),
     an optional `total` (`day >= anchor`) and the `extra` per-line minimums,
@@ -54,8 +55,9 @@ def window_sums(
     a, d = F.col(anchor), F.col(day)
     cents = F.col("_cents")
     aggs = []
-    for name, n in horizons.items():
-        end = horizon_end(a, n, unit)
+    for name, h in horizons.items():
+        n, u = h if isinstance(h, tuple) else (h, unit)
+        end = horizon_end(a, n, u)
         inside = (d >= a) & ((d <= end) if inclusive else (d < end))
         aggs.append((F.sum(F.when(inside, cents).otherwise(F.lit(0))) / 100).alias(name))
     if total:
