@@ -1,0 +1,89 @@
+"""Heavy-hitter summaries (Misra-Gries) for approximate top-k per group.
+
+A summary keeps at most `m` (item, count) pairs per group. Every estimate is
+at most the true count and at least the true count minus N/(m+1), where N
+is the group's total; summaries of disjoint parts merge by adding counts and
+reducing again with the same bound (Agarwal et al., "Mergeable Summaries",
+PODS 2012). Spark builds one summary per partition, merges them in a
+two-level tree keyed by (group, shard) and then by group, so no task ever
+holds more than `shards * m` rows of one group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "grp string, item string, cnt long, shard int"
+
+
+def reduce_summary(counts: pd.DataFrame, m: int) -> pd.DataFrame:
+    """Misra-Gries reduction of exact counts per group to at most `m` items.
+
+    Subtracts the (m+1)-th largest count of each group from all its counts
+    and keeps the positive ones (those above it).
+    """
+    if counts.empty:
+        return counts
+    out = []
+    for _, g in counts.groupby("grp", sort=False):
+        if len(g) > m:
+            g = g.sort_values("cnt", ascending=False, kind="mergesort")
+            cut = int(g["cnt"].iloc[m])
+            g = g.iloc[:m].copy()
+            g["cnt"] = g["cnt"] - cut
+            g = g[g["cnt"] > 0]
+        out.append(g)
+    return pd.concat(out, ignore_index=True)
+
+
+def _partial(m: int, shards: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = None
+        for b in batches:
+            c = b.groupby(["grp", "item"], sort=False).size().rename("cnt").reset_index()
+            acc = c if acc is None else pd.concat([acc, c]).groupby(["grp", "item"], sort=False)["cnt"].sum().reset_index()
+        if acc is None or acc.empty:
+            return
+        red = reduce_summary(acc, m)
+        from pyspark import TaskContext
+
+        red["shard"] = TaskContext.get().partitionId() % shards
+        red["cnt"] = red["cnt"].astype("int64")
+        yield red[["grp", "item", "cnt", "shard"]]
+
+    return run
+
+
+def _merge(m: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        c = pdf.groupby(["grp", "item"], sort=False)["cnt"].sum().reset_index()
+        red = reduce_summary(c, m)
+        red["shard"] = 0
+        red["cnt"] = red["cnt"].astype("int64")
+        return red[["grp", "item", "cnt", "shard"]]
+
+    return run
+
+
+def heavy_hitters(items: DataFrame, m: int = 200, shards: int = 64) -> DataFrame:
+    """Misra-Gries summary per group of a DataFrame with columns (grp, item).
+
+    Returns (grp, item, cnt) with at most `m` items per group; `cnt` under-
+    estimates the true count by at most 1/(m+1) of the group's total.
+    """
+    partial = items.select("grp", "item").mapInPandas(_partial(m, shards), SUMMARY_SCHEMA)
+    level1 = partial.groupBy("grp", "shard").applyInPandas(_merge(m), SUMMARY_SCHEMA)
+    level2 = level1.groupBy("grp").applyInPandas(_merge(m), SUMMARY_SCHEMA)
+    return level2.select("grp", "item", "cnt")
+
+
+def top_k(summary: DataFrame, k: int) -> DataFrame:
+    """The k items with the largest estimates per group, ranked 1..k (ties by item)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("grp").orderBy(F.col("cnt").desc(), F.col("item"))
+    return summary.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

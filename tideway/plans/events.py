@@ -254,3 +254,68 @@ def approx_daily_visitors(spark, sf_dir: str, lg_k: int = 14) -> DataFrame:
     return rows.groupBy("brand", "day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("anonymous_id", lg_k)).alias("visitors")
     )
+
+
+def top_landing_pages(pages: DataFrame, k: int = 20, counters: int = 200, settings: Settings = DEFAULT) -> DataFrame:
+    """Most viewed landing URLs per brand and month, from mergeable heavy-hitter summaries.
+
+    Each page load counts once (its latest delivery). Estimates undercount
+    by at most 1/(counters+1) of the group's views, so with the default 200
+    counters every estimate is within 0.5% of the group total.
+    """
+    from tideway.functions.sketches import heavy_hitters, top_k
+
+    latest = first_per_key(pages, ["id"], [F.col("loaded_at").desc()])
+    domain = page_domain(F.col("context_page_url"))
+    rows = latest.select(
+        lookup(domain, settings.brand_by_domain).alias("brand"),
+        landing_url(F.col("context_page_tab_url"), F.col("context_page_path")).alias("url"),
+        F.trunc(F.to_date("timestamp"), "month").alias("month"),
+    ).where(F.col("brand").isNotNull() & F.col("url").isNotNull())
+    sep = "\u001f"
+    items = rows.select(F.concat_ws(sep, "brand", F.col("month").cast("string")).alias("grp"), F.col("url").alias("item"))
+    top = top_k(heavy_hitters(items, counters), k)
+    parts = F.split(F.col("grp"), sep)
+    return top.select(
+        parts[0].alias("brand"), F.to_date(parts[1]).alias("month"), F.col("rank").cast("int").alias("rank"),
+        F.col("item").alias("url"), F.col("cnt").alias("views"),
+    )
+
+
+def approx_top_landing_pages(spark, sf_dir: str) -> DataFrame:
+    """Approximate top-20 landing URLs per brand and month."""
+    return top_landing_pages(read_source(spark, sf_dir, "page_views"))
+
+
+def insert_new_events(target: DataFrame | None, batches: DataFrame, keys: tuple[str, ...] = ("table_name", "id")) -> DataFrame:
+    """Insert-only merge of one or more pending load batches into an event table.
+
+    A batch row whose key the target already holds is ignored (no update).
+    Among new keys, the earliest pending batch (`batch_id`) that carries the
+    key wins, and within it the row with the greatest `loaded_at`. Applying
+    several pending batches in one pass gives the same table as applying
+    them one after another, and re-applying any batch changes nothing.
+    """
+    cols = [c for c in batches.columns if c != "batch_id"]
+    fresh = batches if target is None else batches.join(target.select(*keys), list(keys), "left_anti")
+    chosen = first_per_key(fresh, list(keys), [F.col("batch_id").asc(), F.col("loaded_at").desc()]).select(*cols)
+    return chosen if target is None else target.select(*cols).unionByName(chosen)
+
+
+def apply_event_batches(table, batches: DataFrame) -> int:
+    """Apply every batch of `batches` (column `batch_id`) not yet recorded as applied.
+
+    `table` is a `VersionedTable`. The new version is committed first and the
+    batches are recorded afterwards; a run stopped in between re-applies
+    them on restart, which changes nothing because the merge is insert-only.
+    """
+    applied = set(table.marks())
+    pending = batches.where(~F.col("batch_id").isin(*applied)) if applied else batches
+    ids = [r["batch_id"] for r in pending.select("batch_id").distinct().collect()]
+    if not ids:
+        return 0
+    merged = insert_new_events(table.read(), pending.where(F.col("batch_id").isin(*ids)))
+    table.commit(merged)
+    for b in ids:
+        table.mark(str(b))
+    return len(ids)
