@@ -109,7 +109,10 @@ class VersionedTable:
         return self._fs.write_text(f"{self.base}/_marks/{name}", text)
 
     def marks(self) -> list[str]:
-        return self._fs.list_names(f"{self.base}/_marks")
+        return [n for n in self._fs.list_names(f"{self.base}/_marks") if not n.endswith(".tmp")]
+
+    def mark_text(self, name: str) -> str:
+        return self._fs.read_text(f"{self.base}/_marks/{name}")
 
 
 def publish(df: DataFrame, base: str, partition_by: list[str] | None = None) -> int:
