@@ -89,6 +89,14 @@ class VersionedTable:
         folder = self._fs.read_text(f"{self._commits}/{v:012d}").strip()
         return self.spark.read.parquet(f"{self.base}/{folder}")
 
+    def read_all(self) -> DataFrame | None:
+        """Every committed version stacked, for tables used as an append-only log of parts."""
+        versions = self.versions()
+        if not versions:
+            return None
+        folders = [f"{self.base}/{self._fs.read_text(f'{self._commits}/{v:012d}').strip()}" for v in sorted(versions)]
+        return self.spark.read.parquet(*folders)
+
     def commit(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> int:
         """Write `df` as `version` (default: next number) unless that version is already committed."""
         if version is None:

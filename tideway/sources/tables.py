@@ -115,6 +115,20 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
+def read_source_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
+    """Read one landed table as an append-only stream of its files, with its declared schema.
+
+    A table landed as a folder streams every file added to it; a table landed
+    as a single file streams that file.
+    """
+    ensure_utc(spark)
+    reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", max_files)
+    path = table_path(root, name)
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    return reader.option("basePath", root).parquet(f"{path}*")
+
+
 class Sources:
     """Lazy accessors for the landed tables under one root folder."""
 
