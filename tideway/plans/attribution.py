@@ -317,19 +317,28 @@ def with_prospect_ltv(
 
 
 def attribute(events: DataFrame, users: DataFrame, raw_ledger: DataFrame, settings: Settings = DEFAULT,
-              variant: str = "default") -> dict[str, DataFrame]:
-    """Every stage of the prospects job, by stage name (lazy plans sharing their inputs)."""
+              variant: str = "default", materialize=None) -> dict[str, DataFrame]:
+    """Every stage of the prospects job, by stage name.
+
+    Several stages feed more than one later stage (events feed milestones
+    and touches; identity feeds touches and the backfill; merged devices
+    feed both sides of the LTV join). `materialize` (for example
+    `DataFrame.checkpoint`, or writing a staging table) is applied to those
+    shared stages so each is computed once; without it the plans stay lazy.
+    """
+    mat = materialize or (lambda df: df)
+    events = mat(events)
     stage = {"web_events_unify": events}
     stage["visitor_milestones"] = milestones(events)
-    stage["visitor_identity"] = identify(stage["visitor_milestones"], users, variant)
-    stage["first_touch"] = first_touches(stage["visitor_identity"], events)
+    stage["visitor_identity"] = mat(identify(stage["visitor_milestones"], users, variant))
+    stage["first_touch"] = mat(first_touches(stage["visitor_identity"], events))
     attributed = stage["first_touch"].select(*VISITOR_COLUMNS)
     if variant == "term":
         rows = attributed
     else:
         stage["missing_user_backfill"] = backfill_missing_users(users, stage["visitor_identity"], settings)
         rows = attributed.unionByName(stage["missing_user_backfill"].select(*VISITOR_COLUMNS))
-    stage["device_merge"] = merge_devices(rows)
+    stage["device_merge"] = mat(merge_devices(rows))
     stage["prospect_ltv"] = with_prospect_ltv(stage["device_merge"], raw_ledger, settings)
     name = "prospect_attribution_term" if variant == "term" else "prospect_attribution"
     stage[name] = stage["prospect_ltv"].select(*PROSPECT_COLUMNS)
@@ -359,10 +368,12 @@ def _stages(spark, sf_dir: str, variant: str = "default", as_of: dt.datetime | N
     from tideway.plans.events import unify_events
     from tideway.sources.tables import read_source
 
+    from tideway.sources.sinks import stage_table
+
     settings = DEFAULT if as_of is None else Settings(as_of=as_of)
     events = unify_events(read_source(spark, sf_dir, "page_views"), read_source(spark, sf_dir, "track_events"), settings)
     return attribute(events, read_source(spark, sf_dir, "app_users"), read_source(spark, sf_dir, "ledger_lines"),
-                     settings, variant)
+                     settings, variant, materialize=stage_table)
 
 
 def visitor_milestones(spark, sf_dir: str) -> DataFrame:

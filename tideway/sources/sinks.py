@@ -131,3 +131,18 @@ def publish(df: DataFrame, base: str, partition_by: list[str] | None = None) ->
 def read_published(spark: SparkSession, base: str) -> DataFrame | None:
     """The current version of a table published with `publish`."""
     return VersionedTable(spark, base).read()
+
+
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write an intermediate result as Parquet in the session's checkpoint folder and read it back.
+
+    Used where one stage feeds several later ones: the stage is computed
+    once, its lineage is cut, and a lost executor only costs re-reading
+    files from shared storage.
+    """
+    from tideway.session import checkpoint_dir
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/stages/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
