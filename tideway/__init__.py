@@ -20,10 +20,18 @@ def reference_sql(name: str) -> str:
     Used by the test suite to check the Spark plans against an independent
     formulation over the same landed tables.
     """
+    import importlib
+    import pkgutil
+
     here = os.path.dirname(__file__)
     for sub in ("plans", "streaming"):
         path = os.path.join(here, sub, f"{name}.sql")
         if os.path.exists(path):
             with open(path) as f:
                 return f.read()
+        for info in pkgutil.iter_modules([os.path.join(here, sub)]):
+            if info.name.endswith("_sql"):
+                module = importlib.import_module(f"tideway.{sub}.{info.name}")
+                if hasattr(module, name.upper()):
+                    return getattr(module, name.upper())
     raise KeyError(name)
