@@ -99,9 +99,9 @@ def _funnel(keys: str, source_table: str = "prospects") -> str:
   select {keys}, count(*) as prospects, count(first_generate_lead_at) as leads, count(distinct user_id) as users,
          count(first_sign_up_at) as sign_up, count(first_login_at) as login, count(first_quote_at) as quote,
          count(first_start_shipping_at) as start_shipping, count(first_begin_checkout_at) as begin_checkout,
-         count(first_shipment_at) as purchase, sum(ltv_day7) as revenue_day7, sum(ltv_day14) as revenue_day14,
-         sum(ltv_day30) as revenue_day30, sum(ltv_day60) as revenue_day60, sum(ltv_day90) as revenue_day90,
-         sum(ltv_full) as revenue_total
+         count(first_shipment_at) as purchase, sum(cast(round(ltv_day7 * 100) as bigint)) / 100.0 as revenue_day7, sum(cast(round(ltv_day14 * 100) as bigint)) / 100.0 as revenue_day14,
+         sum(cast(round(ltv_day30 * 100) as bigint)) / 100.0 as revenue_day30, sum(cast(round(ltv_day60 * 100) as bigint)) / 100.0 as revenue_day60, sum(cast(round(ltv_day90 * 100) as bigint)) / 100.0 as revenue_day90,
+         sum(cast(round(ltv_full * 100) as bigint)) / 100.0 as revenue_total
   from (select *, cast(attribution_at as date) as attribution_date from {source_table}
         where attribution_at is not null and is_admin is not true and is_pro is not true)
   group by {keys}"""
@@ -156,9 +156,9 @@ CAMPAIGN_ROAS = f"""{chain()}, {SPEND_CTES}, {_REPORT},
 g as (
   select brand, source, campaign, date_trunc('month', event_date) as month,
          sum(spend_day30) as spend30,
-         sum(case when spend_day30 is not null or spend is null then revenue_day30 end) as revenue30,
+         sum(cast(round(case when spend_day30 is not null or spend is null then revenue_day30 end * 100) as bigint)) / 100.0 as revenue30,
          sum(spend_day90) as spend90,
-         sum(case when spend_day90 is not null or spend is null then revenue_day90 end) as revenue90,
+         sum(cast(round(case when spend_day90 is not null or spend is null then revenue_day90 end * 100) as bigint)) / 100.0 as revenue90,
          count(spend) as spend_rows
   from report group by all
 )
@@ -208,3 +208,36 @@ select case when w.day is not null then w.brand else l.brand end as brand, coale
        coalesce(l.ledger_revenue, 0.0) as ledger_revenue,
        (case when w.day is not null then w.web_revenue else 0.0 end) - coalesce(l.ledger_revenue, 0.0) as difference
 from w full outer join l on w.brand = l.brand and w.day = l.day"""
+
+
+def _brand_daily_kpis() -> str:
+    from tideway.plans.ledger_sql import CLEAN_LEDGER_CTE, _KPI_SELECT, _kpis
+
+    return f"""{chain()}, {SPEND_CTES}, {CLEAN_LEDGER_CTE},
+metrics as (select {_KPI_SELECT} from ({_kpis('transaction_financial_date')})),
+s as (select brand, spend_date as day, sum(spend) as spend from ad_spend group by all),
+u as (select brand, cast(attribution_at as date) as day, count(distinct user_id) as new_users
+      from prospects where user_id is not null group by all),
+m as (select brand, report_date as day, sum(cast(round(total_revenue * 100) as bigint)) / 100.0 as total_revenue,
+             sum(cast(round(gross_profit * 100) as bigint)) / 100.0 as gross_profit from metrics group by all),
+keys as (select brand, day from s union select brand, day from u union select brand, day from m)
+select k.brand, k.day, coalesce(s.spend, 0.0) as spend, coalesce(u.new_users, 0) as new_users,
+       coalesce(m.total_revenue, 0.0) as total_revenue, coalesce(m.gross_profit, 0.0) as gross_profit
+from keys k
+left join s on s.brand = k.brand and s.day = k.day
+left join u on u.brand = k.brand and u.day = k.day
+left join m on m.brand = k.brand and m.day = k.day
+where k.brand is not null and k.day between date '2024-04-09' and date '2024-12-31'
+  and (coalesce(s.spend, 0) <> 0 or coalesce(u.new_users, 0) <> 0 or coalesce(m.total_revenue, 0) <> 0
+       or coalesce(m.gross_profit, 0) <> 0)"""
+
+
+BRAND_DAILY_KPIS = _brand_daily_kpis()
+
+STREAM_SPEND_PACING = f"""with {SPEND_CTES},
+d as (select brand, source, date_trunc('month', spend_date) as month, spend_date, sum(spend) as day_spend
+      from all_spend group by all)
+select brand, source, cast(month as date) as month, spend_date, day_spend,
+       sum(day_spend) over (partition by brand, source, month order by spend_date
+                            rows between unbounded preceding and current row) as month_to_date
+from d"""
