@@ -90,7 +90,13 @@ def signup_scores(events: DataFrame, users: DataFrame, train_before: dt.datetime
 
 def first_year_forecast(values: DataFrame, raw_ledger: DataFrame, train: tuple[dt.datetime, dt.datetime],
                         score: tuple[dt.datetime, dt.datetime]) -> DataFrame:
-    """Predicted first-year revenue of each user from their first 30 days (gradient-boosted trees, L1 loss)."""
+    """Predicted first-year revenue of each user from their first 30 days.
+
+    Gradient-boosted trees with absolute loss learn the conditional median of
+    the revenue still to come after day 30 (first-year value minus the 30-day
+    value); the prediction adds it to the 30-day value, so where the
+    features carry no signal it falls back to carrying that value forward.
+    """
     base = values.where(F.col("brand").isNotNull())
     lines = raw_ledger.select("user_id", "brand", "shipment_created_at", "order_id", "price_cents")
     early = base.select("user_id", "brand", F.to_date("user_created_at").alias("_c")).join(lines, ["user_id", "brand"]).where(
@@ -109,13 +115,17 @@ def first_year_forecast(values: DataFrame, raw_ledger: DataFrame, train: tuple[d
     numeric = ["day7_ltv", "day30_ltv", "orders30", "lines30", "negative30", "pro", "vip"]
     indexer = StringIndexer(inputCol="brand_key", outputCol="brand_ix", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*numeric, "brand_ix"], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="year1_ltv", lossType="absolute", maxIter=40, maxDepth=4,
+    gbt = GBTRegressor(featuresCol="features", labelCol="_rest", lossType="absolute", maxIter=40, maxDepth=4,
                        seed=7)
     created = F.col("user_created_at")
-    training = feats.where((created >= F.lit(train[0])) & (created <= F.lit(train[1])))
+    training = feats.where((created >= F.lit(train[0])) & (created <= F.lit(train[1]))).withColumn(
+        "_rest", F.col("year1_ltv") - F.col("day30_ltv")
+    )
     fitted = Pipeline(stages=[indexer, assembler, gbt]).fit(training)
     scoring = feats.where((created >= F.lit(score[0])) & (created <= F.lit(score[1])))
-    return fitted.transform(scoring).select("user_id", "brand", F.col("prediction").alias("predicted_year1"))
+    return fitted.transform(scoring).select(
+        "user_id", "brand", (F.col("day30_ltv") + F.col("prediction")).alias("predicted_year1")
+    )
 
 
 def markov_channel_credit(events: DataFrame, visitors: DataFrame) -> DataFrame:
