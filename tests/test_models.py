@@ -79,3 +79,23 @@ def test_spend_forecast_covers_28_days(spark, small):
     df = models.spend_forecast(spark, small)
     per_series = df.groupBy("brand", "source").count().collect()
     assert per_series and all(r["count"] == 28 for r in per_series)
+
+
+def test_journey_transitions_match_a_plain_walk(spark, small):
+    events = unify_events(read_source(spark, small, "page_views"), read_source(spark, small, "track_events"))
+    ident = identify(milestones(events), read_source(spark, small, "app_users"))
+    got = {(r["a"], r["b"]): r["count"] for r in models.journey_transitions(events, ident).collect()}
+    rows = ident.where(F.col("brand").isNotNull()).select(
+        "anonymous_id", "brand", "user_type", "first_event_at", "user_created_at").distinct()
+    touches = events.where("is_non_email_source").select("anonymous_id", "timestamp_utc", "id", "channel")
+    joined = rows.join(touches, "anonymous_id").where(
+        (F.col("timestamp_utc") >= F.col("first_event_at"))
+        & (F.col("user_created_at").isNull() | (F.col("timestamp_utc") <= F.col("user_created_at")))
+    ).toPandas()
+    expected = {}
+    for (_, _, kind), g in joined.groupby(["anonymous_id", "brand", "user_type"]):
+        seq = ["(start)"] + list(g.sort_values(["timestamp_utc", "id"]).channel)
+        seq.append("(conversion)" if kind == POST else "(null)")
+        for a, b in zip(seq, seq[1:]):
+            expected[(a, b)] = expected.get((a, b), 0) + 1
+    assert got == expected

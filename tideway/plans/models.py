@@ -128,18 +128,13 @@ def first_year_forecast(values: DataFrame, raw_ledger: DataFrame, train: tuple[d
     )
 
 
-def markov_channel_credit(events: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Sign-up credit per channel from all touches of each journey (first-order Markov removal effects).
+def journey_transitions(events: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Counts of channel-to-channel steps over all journeys, with start and end states.
 
     A journey is a device-brand row's sequence of credit-eligible touches up
     to its account creation (or all touches for a prospect), ending in
-    conversion for new users and in no conversion for prospects. Transition
-    counts between channels are aggregated in Spark; the removal effect of
-    each channel is then computed on the channel-by-channel matrix, whose
-    size is bounded by the number of channels, not by the data.
+    conversion for new users and in no conversion for prospects.
     """
-    import numpy as np
-
     rows = visitors.where(F.col("brand").isNotNull()).select(
         "anonymous_id", "brand", "user_type", "first_event_at", "user_created_at"
     ).distinct()
@@ -148,15 +143,44 @@ def markov_channel_credit(events: DataFrame, visitors: DataFrame) -> DataFrame:
         (F.col("timestamp_utc") >= F.col("first_event_at"))
         & (F.col("user_created_at").isNull() | (F.col("timestamp_utc") <= F.col("user_created_at")))
     )
-    w = Window.partitionBy("anonymous_id", "brand", "user_type").orderBy("timestamp_utc", "id")
-    steps = j.withColumn("prev", F.lag("channel").over(w)).withColumn("is_last", F.lead("channel").over(w).isNull())
-    starts = steps.where(F.col("prev").isNull()).select(F.lit("(start)").alias("a"), F.col("channel").alias("b"))
-    moves = steps.where(F.col("prev").isNotNull()).select(F.col("prev").alias("a"), F.col("channel").alias("b"))
-    ends = steps.where("is_last").select(
-        F.col("channel").alias("a"),
+    # Order touches within (journey, day) only, so a device with a huge share
+    # of all touches is split across many small sorts; days are then stitched
+    # through each day's first and last touch, a sequence bounded by the
+    # number of days.
+    journey = ["anonymous_id", "brand", "user_type"]
+    j = j.withColumn("_day", F.to_date("timestamp_utc"))
+    in_day = Window.partitionBy(*journey, "_day").orderBy("timestamp_utc", "id")
+    moves_in_day = j.withColumn("prev", F.lag("channel").over(in_day)).where(F.col("prev").isNotNull()).select(
+        F.col("prev").alias("a"), F.col("channel").alias("b")
+    )
+    order = F.struct("timestamp_utc", "id", "channel")
+    days = j.groupBy(*journey, "_day").agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    by_day = Window.partitionBy(*journey).orderBy("_day")
+    days = days.withColumn("_prev_last", F.lag("_last").over(by_day)).withColumn(
+        "_next_first", F.lead("_first").over(by_day)
+    )
+    moves_across = days.where(F.col("_prev_last").isNotNull()).select(
+        F.col("_prev_last.channel").alias("a"), F.col("_first.channel").alias("b")
+    )
+    starts = days.where(F.col("_prev_last").isNull()).select(F.lit("(start)").alias("a"), F.col("_first.channel").alias("b"))
+    ends = days.where(F.col("_next_first").isNull()).select(
+        F.col("_last.channel").alias("a"),
         F.when(F.col("user_type") == POST, F.lit("(conversion)")).otherwise(F.lit("(null)")).alias("b"),
     )
-    counts = starts.unionByName(moves).unionByName(ends).groupBy("a", "b").count().collect()
+    moves = moves_in_day.unionByName(moves_across)
+    return starts.unionByName(moves).unionByName(ends).groupBy("a", "b").count()
+
+
+def markov_channel_credit(events: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Sign-up credit per channel from all touches of each journey (first-order Markov removal effects).
+
+    Transition counts come from `journey_transitions`; the removal effect of
+    each channel is computed on the channel-by-channel matrix, whose size is
+    bounded by the number of channels, not by the data.
+    """
+    import numpy as np
+
+    counts = journey_transitions(events, visitors).collect()
     conversions = sum(r["count"] for r in counts if r["b"] == "(conversion)")
     states = sorted({r["a"] for r in counts} | {r["b"] for r in counts})
     channels = [s for s in states if not s.startswith("(")]
