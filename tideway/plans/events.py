@@ -199,9 +199,15 @@ def quarantine(pages: DataFrame, tracks: DataFrame, settings: Settings = DEFAULT
 
 
 def loads_between(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Rows whose load date (UTC) lies in [start, end]; on a table partitioned by
-    load date this prunes the scan to those partitions."""
-    return df.where(F.to_date("loaded_at").between(F.lit(start), F.lit(end)))
+    """Rows whose load date (UTC) lies in [start, end].
+
+    Written as a range on the load time itself, so the predicate reaches the
+    Parquet scan and skips row groups (and, on a table partitioned by load
+    time, whole partitions) outside the window.
+    """
+    lo = dt.datetime.combine(start, dt.time(), dt.timezone.utc)
+    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return df.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
 
 
 # ---- jobs over a landing folder -------------------------------------------------------------

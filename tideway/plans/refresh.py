@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideway.config import Settings
 from tideway.plans import attribution, campaigns, finance, ledger, partners, shipments, spend, users
-from tideway.plans.events import unify_events
+from tideway.plans.events import quarantine, unify_events
 from tideway.sources.sinks import VersionedTable, publish, read_published
 from tideway.sources.tables import read_source
 
@@ -63,6 +63,8 @@ class DailyRefresh:
     def ledger_normalize(self) -> DataFrame:
         from pyspark.sql import functions as F
 
+        # findings are kept for review and never block the run
+        self.stage("ledger_validation", finance.ledger_findings(self.source("ledger_lines")))
         clean = ledger.normalize_ledger(self.source("ledger_lines"))
         return clean.withColumn("financial_month", F.trunc("transaction_financial_date", "month"))
 
@@ -72,7 +74,12 @@ class DailyRefresh:
                                        self.source("micro_sites"), self.source("travel_referrals"))
 
     def web_events_unify(self) -> DataFrame:
-        return unify_events(self.source("page_views"), self.source("track_events"), self.settings)
+        pages, tracks = self.source("page_views"), self.source("track_events")
+        set_aside = self.stage("event_quarantine", quarantine(pages, tracks, self.settings))
+        self.log.mark("event_quarantine_counts", ",".join(
+            f"{r['reason']}={r['count']}" for r in set_aside.groupBy("reason").count().orderBy("reason").collect()
+        ))
+        return unify_events(pages, tracks, self.settings)
 
     def ad_spend_daily(self) -> DataFrame:
         google, platforms = self.source("google_campaign_daily"), self.source("platform_spend_daily")
@@ -161,6 +168,7 @@ class DailyRefresh:
 
     def report(self, tables: tuple[str, ...] = PUBLISHED) -> list[tuple[str, int]]:
         recorded = set(self.log.marks())
+        tables = tuple(t for t in tables if t in PUBLISHED)
         return [(name, int(self.log.mark_text(name))) for name in tables if name in recorded]
 
 
