@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import duck_over
 from tests.helpers import same_rows
-from tideway import reference_sql
+from tideway import sql_statement
 from tideway.plans import attribution, campaigns, events, finance, partners, shipments, spend, travelers, users
 from tideway.streaming import events as stream_events
 from tideway.streaming import finance as stream_finance
@@ -88,7 +88,7 @@ def duck(small):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, small, duck, name):
     got = JOBS[name](spark, small)
-    expected = duck.execute(reference_sql(name)).fetchall()
+    expected = duck.execute(sql_statement(name)).fetchall()
     rows = got.collect()
     assert len(rows) == len(expected)
     assert same_rows(rows, expected)

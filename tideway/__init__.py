@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import os
 
-__all__ = ["reference_sql"]
+__all__ = ["sql_statement"]
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """Plain-SQL statement of what a job returns, kept beside the job's code.
 
     Used by the test suite to check the Spark plans against an independent
