@@ -158,21 +158,22 @@ def dedup_latest(pages: DataFrame, tracks: DataFrame) -> DataFrame:
 def url_parts(pages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Registrable domain, brand and landing URL of each distinct page load."""
     domain = page_domain(F.col("context_page_url"))
+    # copies share (id, loaded_at), so a distinct over the narrow output keeps one row per load
     return pages.select(
         "id", "loaded_at",
         domain.alias("domain"),
         lookup(domain, settings.brand_by_domain).alias("brand"),
         landing_url(F.col("context_page_tab_url"), F.col("context_page_path")).alias("url"),
-    ).dropDuplicates(["id", "loaded_at"])
+    ).distinct()
 
 
 def classify_utm(pages: DataFrame, tracks: DataFrame) -> DataFrame:
     """Channel, source and eligibility labels of every distinct (table, id, load)."""
     rows = stacked_tables(
         pages, tracks, ["id", "loaded_at", "context_campaign_medium", "context_campaign_source", "context_campaign_name"]
-    ).dropDuplicates(["table_name", "id", "loaded_at"])
+    )
     labeled = with_utm_labels(rows, "context_campaign_medium", "context_campaign_source", "context_campaign_name")
-    return labeled.select("table_name", "id", "loaded_at", *UTM_LABELS)
+    return labeled.select("table_name", "id", "loaded_at", *UTM_LABELS).distinct()
 
 
 def quarantine(pages: DataFrame, tracks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -180,7 +181,7 @@ def quarantine(pages: DataFrame, tracks: DataFrame, settings: Settings = DEFAULT
     rows = stacked_tables(
         pages, tracks,
         ["id", "loaded_at", "timestamp", "context_page_url", "event", "ecommerce_purchase_action_field_revenue"],
-    ).dropDuplicates(["table_name", "id", "loaded_at"])
+    )
     domain = page_domain(F.col("context_page_url"))
     revenue = F.col("ecommerce_purchase_action_field_revenue")
     checks = [
@@ -195,7 +196,7 @@ def quarantine(pages: DataFrame, tracks: DataFrame, settings: Settings = DEFAULT
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]),
         lambda x: x.isNotNull(),
     )
-    return rows.select("table_name", "id", "loaded_at", F.explode(reasons).alias("reason"))
+    return rows.select("table_name", "id", "loaded_at", F.explode(reasons).alias("reason")).distinct()
 
 
 def loads_between(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -101,9 +101,17 @@ def traveler_values(ledger: DataFrame, links: DataFrame, settings: Settings = DE
     return out.select("brand", "dlink_pid", "user_type", "first_order_at", *YEARS, "ltv_total")
 
 
-def traveler_values_by_partner(partner_rows: DataFrame, links: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per (brand, person): partner source of the first paid order and masked LTV at 1 to 5 years."""
+def traveler_values_by_partner(partner_rows: DataFrame, links: DataFrame, settings: Settings = DEFAULT,
+                               materialize=None) -> DataFrame:
+    """Per (brand, person): partner source of the first paid order and masked LTV at 1 to 5 years.
+
+    The person-linked lines feed both the first-order choice and the LTV
+    sums; `materialize` (such as writing a staging table) computes them once.
+    """
     lines = person_lines(partner_rows, links, settings)
+    if materialize is not None:
+        lines = materialize(lines.select("brand", "dlink_pid", "order_id", "micro_site_id", "user_is_pro",
+                                         "shipment_created_at", "price_cents", "b2b_revenue_attribution"))
     anchors = first_paid_orders(lines, label="b2b_revenue_attribution")
     out = traveler_ltv(anchors, lines)
     as_of = settings.as_of.replace(tzinfo=None)
@@ -143,5 +151,7 @@ def traveler_value(spark, sf_dir: str) -> DataFrame:
 def traveler_value_by_partner(spark, sf_dir: str) -> DataFrame:
     """Traveler LTV by partner source, masked until each horizon has elapsed."""
     from tideway.plans.partners import _partner_rows
+    from tideway.sources.sinks import stage_table
 
-    return traveler_values_by_partner(_partner_rows(spark, sf_dir), read_source(spark, sf_dir, "person_links"))
+    return traveler_values_by_partner(_partner_rows(spark, sf_dir), read_source(spark, sf_dir, "person_links"),
+                                      materialize=stage_table)
