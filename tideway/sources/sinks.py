@@ -89,13 +89,34 @@ class VersionedTable:
         folder = self._fs.read_text(f"{self._commits}/{v:012d}").strip()
         return self.spark.read.parquet(f"{self.base}/{folder}")
 
+    def append_part(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> int:
+        """Add `df` as part `version` of an append-only log, unless that part is already committed.
+
+        All parts live under one folder, partitioned by a per-attempt part
+        name (and `partition_by`), so one scan reads the whole log and filters
+        on partition columns prune it; files of an attempt that never
+        committed are ignored by readers.
+        """
+        if self.is_committed(version):
+            return version
+        from pyspark.sql import functions as F
+
+        part = f"{version:012d}-{uuid.uuid4().hex[:12]}"
+        cols = ["_part", *(partition_by or [])]
+        df.withColumn("_part", F.lit(part)).write.mode("append").partitionBy(*cols).parquet(f"{self.base}/log")
+        self._fs.write_text(f"{self._commits}/{version:012d}", f"log/_part={part}")
+        return version
+
     def read_all(self) -> DataFrame | None:
-        """Every committed version stacked, for tables used as an append-only log of parts."""
+        """Every committed part of an append-only log, as one scan."""
+        from pyspark.sql import functions as F
+
         versions = self.versions()
         if not versions:
             return None
-        folders = [f"{self.base}/{self._fs.read_text(f'{self._commits}/{v:012d}').strip()}" for v in sorted(versions)]
-        return self.spark.read.parquet(*folders)
+        parts = [self._fs.read_text(f"{self._commits}/{v:012d}").strip().split("_part=", 1)[1] for v in versions]
+        rows = self.spark.read.option("basePath", f"{self.base}/log").parquet(f"{self.base}/log")
+        return rows.where(F.col("_part").cast("string").isin(*parts)).drop("_part")
 
     def commit(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> int:
         """Write `df` as `version` (default: next number) unless that version is already committed."""

@@ -39,7 +39,7 @@ class EventLog:
         """Append one batch of conformed rows; False if this batch was already appended."""
         if self.table.is_committed(batch_key):
             return False
-        self.table.commit(label_events(rows, self.settings), version=batch_key)
+        self.table.append_part(label_events(rows, self.settings), batch_key)
         return True
 
     def rows(self) -> DataFrame | None:
@@ -91,8 +91,12 @@ class MilestoneTable:
         if self.table.is_committed(key):
             return
         devices = touched.select("anonymous_id").distinct()
-        unified = log.unified()
-        events = unified.join(devices, "anonymous_id", "left_semi")
+        rows = log.rows()
+        # only events that ever sat on a touched device can change its summary:
+        # de-duplicate just their versions instead of the whole history
+        ids = rows.join(devices, "anonymous_id", "left_semi").select("feed", "id").distinct()
+        versions = rows.join(ids, ["feed", "id"], "left_semi")
+        events = keep_tracked(latest_per_feed(versions), log.settings).join(devices, "anonymous_id", "left_semi")
         fresh = milestones(events)
         current = self.table.read()
         kept = fresh if current is None else current.join(devices, "anonymous_id", "left_anti").unionByName(fresh)

@@ -41,11 +41,14 @@ class FinanceStream:
     def sink(self, batch: DataFrame, batch_id: int) -> None:
         if self.metrics.is_committed(batch_id):
             return
-        clean = normalize_ledger(batch)
-        self.lines.commit(clean, version=batch_id)
-        groups = clean.select(*GROUP).distinct()
+        clean = normalize_ledger(batch).withColumn("_month", F.trunc("transaction_financial_date", "month"))
+        # the log is partitioned by financial month, so recomputing the touched
+        # groups reads only the months this batch touched (dynamic pruning)
+        self.lines.append_part(clean, batch_id, partition_by=["_month"])
+        groups = clean.select(*GROUP, "_month").distinct()
         all_lines = self.lines.read_all()
-        affected = all_lines.join(groups, [all_lines[k].eqNullSafe(groups[k]) for k in GROUP], "left_semi")
+        cond = [all_lines["_month"] == groups["_month"]] + [all_lines[k].eqNullSafe(groups[k]) for k in GROUP]
+        affected = all_lines.join(groups, cond, "left_semi").drop("_month")
         fresh = finance_metrics(affected, "transaction_financial_date")
         current = self.metrics.read()
         if current is None:

@@ -49,7 +49,7 @@ class PacingStream:
             key = offset + batch_id
             if self.table.is_committed(key):
                 return
-            self.logs[feed].commit(batch, version=batch_id)
+            self.logs[feed].append_part(batch, batch_id)
             self.table.commit(pacing(all_spend(self._rows(FEEDS[0]), self._rows(FEEDS[1]))), version=key)
 
         return sink
