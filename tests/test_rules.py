@@ -140,3 +140,22 @@ def test_utm_rules(spark, medium, source, campaign, channel, src, transactional)
     r = df.select(*[v.alias(k) for k, v in labels.items()]).collect()[0]
     assert (r["channel"], r["source"], r["is_transaction_email"]) == (channel, src, transactional)
     assert r["is_paid_digital"] == (r["paid_digital"] is not None)
+
+
+def test_backfill_against_this_run_or_a_given_list(spark):
+    from tideway.plans.attribution import backfill_missing_users
+
+    # made-up accounts for the test
+    users = spark.createDataFrame(
+        [("a1", "a1@x", "haulquokka", dt.datetime(2024, 5, 1, tzinfo=UTC), False, False),
+         ("a2", "a2@x", "legacy", dt.datetime(2024, 6, 1, tzinfo=UTC), None, None),
+         ("a3", "a3@x", "playlynx", dt.datetime(2024, 1, 1, tzinfo=UTC), False, False)],
+        "_id string, email string, registration_domain string, created_at timestamp, "
+        "segment_user_profile_is_admin boolean, segment_user_profile_is_pro boolean",
+    )
+    identity = spark.createDataFrame([("d1", "Haul Quokka", "a1")], "anonymous_id string, brand string, user_id string")
+    rows = {r["user_id"]: r for r in backfill_missing_users(users, identity).collect()}
+    assert set(rows) == {"a2"}
+    assert rows["a2"]["brand"] is None and rows["a2"]["channel"] == "Organic"
+    previous = spark.createDataFrame([("a2",)], "user_id string")
+    assert {r["user_id"] for r in backfill_missing_users(users, identity, known=previous).collect()} == {"a1"}

@@ -217,9 +217,17 @@ def first_touches(identity: DataFrame, events: DataFrame) -> DataFrame:
     }).drop("_t", "_ba", "_blo", "_bhi", "_lo", "_hi")
 
 
-def backfill_missing_users(users: DataFrame, identity: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Organic stand-in rows for recent accounts that no tracked device links to in this run."""
+def backfill_missing_users(users: DataFrame, identity: DataFrame, settings: Settings = DEFAULT,
+                           known: DataFrame | None = None) -> DataFrame:
+    """Organic stand-in rows for recent accounts that no tracked device links to in this run.
+
+    `known` (a `user_id` column) replaces this run's linked users with another
+    list, such as the user ids of a previously published run, to reproduce
+    the earlier behaviour that compared against the last run's output.
+    """
     linked = identity.where(F.col("brand").isNotNull() & F.col("user_id").isNotNull()).select("user_id").distinct()
+    if known is not None:
+        linked = known.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     recent = users.where(F.col("created_at") >= F.lit(settings.tracking_start))
     missing = recent.join(linked, recent["_id"] == linked["user_id"], "left_anti")
     null_ts = F.lit(None).cast("timestamp")
