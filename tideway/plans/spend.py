@@ -82,7 +82,7 @@ def offline_spend(report: DataFrame) -> DataFrame:
         F.lit("Offline").alias("source"),
         F.col("account_name").alias("brand"),
         F.lit(None).cast("string").alias("campaign"),
-        "spend",
+        F.col("spend").cast("decimal(28,2)").alias("spend"),
         F.lit(None).cast("bigint").alias("impressions"),
         F.lit(None).cast("bigint").alias("clicks"),
     )
