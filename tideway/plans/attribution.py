@@ -329,8 +329,8 @@ def attribute(events: DataFrame, users: DataFrame, raw_ledger: DataFrame, settin
     """Every stage of the prospects job, by stage name.
 
     Several stages feed more than one later stage (events feed milestones
-    and touches; identity feeds touches and the backfill; merged devices
-    feed both sides of the LTV join). `materialize` (for example
+    and touches; identity feeds both sides of the touch join and the
+    backfill; merged devices feed both sides of the LTV join). `materialize` (for example
     `DataFrame.checkpoint`, or writing a staging table) is applied to those
     shared stages so each is computed once; without it the plans stay lazy.
     """
@@ -339,7 +339,7 @@ def attribute(events: DataFrame, users: DataFrame, raw_ledger: DataFrame, settin
     stage = {"web_events_unify": events}
     stage["visitor_milestones"] = milestones(events)
     stage["visitor_identity"] = mat(identify(stage["visitor_milestones"], users, variant))
-    stage["first_touch"] = mat(first_touches(stage["visitor_identity"], events))
+    stage["first_touch"] = first_touches(stage["visitor_identity"], events)
     attributed = stage["first_touch"].select(*VISITOR_COLUMNS)
     if variant == "term":
         rows = attributed
