@@ -49,6 +49,8 @@ JOBS = {
     "channel_mix_monthly": campaigns.channel_mix_monthly,
     "brand_daily_kpis": campaigns.brand_daily_kpis,
     "revenue_reconciliation": campaigns.revenue_reconciliation,
+    "channel_value_monthly": campaigns.channel_value_monthly,
+    "partner_revenue_monthly": partners.partner_revenue_monthly,
     "multi_club_users": partners.multi_club_users_job,
     "club_resolution": partners.club_resolution,
     "referral_cleanup": partners.referral_cleanup,

@@ -366,7 +366,7 @@ def stage_counts(stages: dict[str, DataFrame], order: list[str], no_user_stages:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(F.col("stage_order").cast("int"), "stage", "rows_count", "users")
+    return out.select(F.col("stage_order").cast("int"), "stage", "rows_count", "users").orderBy("stage_order")
 
 
 # ---- jobs over a landing folder -------------------------------------------------------------

@@ -205,6 +205,27 @@ def brand_kpis(spend: DataFrame, prospects: DataFrame, metrics: DataFrame, start
                      | (F.col("gross_profit") != 0))
 
 
+def channel_value(prospects: DataFrame) -> DataFrame:
+    """New users and their matured 30- and 90-day value per brand, attribution channel and month.
+
+    Only users whose window has fully elapsed count towards each mean (masked
+    values are NULL), so recent months are not understated.
+    """
+    rows = prospects.where(
+        F.col("user_id").isNotNull() & not_flagged(F.col("is_admin")) & not_flagged(F.col("is_pro"))
+    )
+    month = F.trunc(F.to_date("attribution_at"), "month").alias("month")
+
+    def mean(c: str) -> Column:
+        return F.sum(F.round(F.col(c) * 100).cast("bigint")) / F.count(c) / 100
+
+    return rows.groupBy("brand", "channel", month).agg(
+        F.count_distinct("user_id").alias("new_users"),
+        F.count("ltv_day30").alias("matured30"), mean("ltv_day30").alias("mean_ltv_day30"),
+        F.count("ltv_day90").alias("matured90"), mean("ltv_day90").alias("mean_ltv_day90"),
+    )
+
+
 def reconcile_revenue(events: DataFrame, ledger: DataFrame, since: dt.date) -> DataFrame:
     """Website purchase revenue beside booked label revenue per brand and day."""
     w = events.where(F.col("feed") == "purchase").groupBy(
@@ -296,6 +317,11 @@ def brand_daily_kpis(spark, sf_dir: str) -> DataFrame:
                       DEFAULT.tracking_start.date(), dt.date(2024, 12, 31))
 
 
+def channel_value_monthly(spark, sf_dir: str) -> DataFrame:
+    """Matured new-user value per brand, channel and month."""
+    return channel_value(_prospects(spark, sf_dir))
+
+
 def revenue_reconciliation(spark, sf_dir: str) -> DataFrame:
     """Website purchase revenue against ledger revenue per brand and day."""
     from tideway.plans.events import web_events_unify

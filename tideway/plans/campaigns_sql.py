@@ -241,3 +241,12 @@ select brand, source, cast(month as date) as month, spend_date, day_spend,
        sum(day_spend) over (partition by brand, source, month order by spend_date
                             rows between unbounded preceding and current row) as month_to_date
 from d"""
+
+CHANNEL_VALUE_MONTHLY = f"""{chain()}
+select brand, channel, cast(date_trunc('month', cast(attribution_at as date)) as date) as month,
+       count(distinct user_id) as new_users,
+       count(ltv_day30) as matured30, sum(cast(round(ltv_day30 * 100) as bigint)) / count(ltv_day30) / 100.0 as mean_ltv_day30,
+       count(ltv_day90) as matured90, sum(cast(round(ltv_day90 * 100) as bigint)) / count(ltv_day90) / 100.0 as mean_ltv_day90
+from prospects
+where user_id is not null and is_admin is not true and is_pro is not true
+group by all"""

@@ -130,6 +130,18 @@ def partner_ledger(ledger: DataFrame, clubs: DataFrame, users: DataFrame, sites:
     })
 
 
+def partner_revenue(rows: DataFrame) -> DataFrame:
+    """Revenue, lines and orders per brand, partner label and financial month of the partner ledger."""
+    return rows.groupBy(
+        "brand", F.coalesce(F.col("b2b_revenue_attribution"), F.lit("Direct")).alias("partner"), "financial_month"
+    ).agg(
+        (F.sum("price_cents") / 100).alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.when(F.col("is_first_transaction"), 1)).alias("first_transaction_lines"),
+    )
+
+
 # ---- jobs over a landing folder -------------------------------------------------------------
 
 
@@ -168,6 +180,11 @@ def partner_label_job(spark, sf_dir: str) -> DataFrame:
     return _partner_rows(spark, sf_dir).select("internal_transaction_id", "internal_order_id", "b2b_revenue_attribution")
 
 
+def partner_revenue_monthly(spark, sf_dir: str) -> DataFrame:
+    """Monthly revenue by partner behind the line."""
+    return partner_revenue(_partner_rows(spark, sf_dir))
+
+
 def partner_ledger_job(spark, sf_dir: str) -> DataFrame:
     """The partner ledger's published key columns."""
     return _partner_rows(spark, sf_dir).select(*PARTNER_LEDGER_COLUMNS)
