@@ -105,3 +105,21 @@ def test_dedup_is_idempotent(spark, small):
     again_pages = once.where("table_name = 'page_views'").select("id", "loaded_at", "anonymous_id", "user_id", "timestamp")
     again = dedup_latest(again_pages, tracks.limit(0))
     assert again.count() == once.where("table_name = 'page_views'").count()
+
+
+def test_tag_folding_equals_nfkc_on_landed_tags(spark, small):
+    import unicodedata
+
+    from tideway.functions.text import fold
+
+    tags = None
+    for name in ("page_views", "track_events"):
+        df = read_source(spark, small, name)
+        for c in ("context_campaign_medium", "context_campaign_source", "context_campaign_name"):
+            part = df.select(F.col(c).alias("t")).where(F.col("t").isNotNull())
+            tags = part if tags is None else tags.unionByName(part)
+    # the landed tags plus a few made-up ones in other widths and cases
+    extra = spark.createDataFrame([("ＰａｉｄＦＢ",), ("Ｅｍａｉｌ　news",), ("CPC",)], "t string")
+    rows = tags.unionByName(extra).distinct().select("t", fold(F.col("t")).alias("f")).collect()
+    for r in rows:
+        assert r["f"] == unicodedata.normalize("NFKC", r["t"]).lower(), r["t"]
