@@ -73,3 +73,27 @@ def test_daily_refresh_resumes_after_a_stop(spark, tiny, scratch):
     from tideway.plans.events import web_events_unify
 
     assert dict(straight)["web_events_unify"] == web_events_unify(spark, tiny).count()
+
+
+def test_event_stream_survives_a_restart(spark, small, scratch):
+    from tideway.plans.events import unify_events
+    from tideway.sources.tables import read_source
+    from tideway.streaming.events import STREAM_EVENT_COLUMNS, stream_web_events
+
+    landing = os.path.join(scratch, "landing")
+    live_root = os.path.join(scratch, "live")
+    for name in ("page_views", "track_events"):
+        _split_landing(small, landing, name, 3)
+        os.makedirs(os.path.join(live_root, f"{name}.parquet"))
+    base = os.path.join(scratch, "stream")
+    for upto in (1, 3):
+        for name in ("page_views", "track_events"):
+            src = os.path.join(landing, f"{name}.parquet")
+            for f in sorted(os.listdir(src))[:upto]:
+                dst = os.path.join(live_root, f"{name}.parquet", f)
+                if not os.path.exists(dst):
+                    shutil.copy(os.path.join(src, f), dst)
+        got = stream_web_events(spark, live_root, base)
+    expected = unify_events(read_source(spark, small, "page_views"), read_source(spark, small, "track_events"),
+                            extra=("loaded_at",)).select(*STREAM_EVENT_COLUMNS)
+    assert same_rows(got.collect(), expected.collect())

@@ -12,7 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tideway.config import DEFAULT, Settings
 from tideway.plans.attribution import milestones
