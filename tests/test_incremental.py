@@ -97,3 +97,15 @@ def test_event_stream_survives_a_restart(spark, small, scratch):
     expected = unify_events(read_source(spark, small, "page_views"), read_source(spark, small, "track_events"),
                             extra=("loaded_at",)).select(*STREAM_EVENT_COLUMNS)
     assert same_rows(got.collect(), expected.collect())
+
+
+def test_adhoc_tables_publish_alongside_the_daily_set(spark, tiny, scratch):
+    from tideway.plans.travelers import traveler_value_by_partner
+
+    settings = refresh.Settings()
+    job = refresh.DailyRefresh(spark, tiny, os.path.join(scratch, "c"), settings, "adhoc")
+    done = dict(job.run(tables=refresh.ADHOC))
+    assert set(done) == set(refresh.ADHOC)
+    assert done["traveler_value_by_partner"] == traveler_value_by_partner(spark, tiny).count()
+    job.refresh_recent_events(10)
+    assert job.table("web_events_unify").count() >= 0

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tideway.config import Settings
-from tideway.plans import attribution, campaigns, finance, ledger, partners, shipments, spend, users
+from tideway.plans import attribution, campaigns, finance, ledger, partners, shipments, spend, travelers, users
 from tideway.plans.events import quarantine, unify_events
 from tideway.sources.sinks import VersionedTable, publish, read_published
 from tideway.sources.tables import read_source
@@ -29,6 +29,10 @@ PUBLISHED = (
     "user_home_city", "user_home_state", "user_home_zip", "user_value", "finance_report",
 )
 
+# Tables rebuilt on request rather than every day.
+ADHOC = ("prospect_attribution_term", "shipment_facts", "traveler_value_by_partner", "purchaser_value",
+         "traveler_value")
+
 # Tables published under a second name as well.
 COPIES = {"ad_spend_daily": "ad_spend", "user_value": "user_ltv"}
 PARTITIONS = {"ledger_normalize": ["financial_month"], "partner_ledger": ["financial_month"]}
@@ -69,8 +73,7 @@ class DailyRefresh:
         return clean.withColumn("financial_month", F.trunc("transaction_financial_date", "month"))
 
     def partner_ledger(self) -> DataFrame:
-        clean = self.table("ledger_normalize").drop("financial_month")
-        return partners.partner_ledger(clean, self.source("clubs"), self.source("app_users"),
+        return partners.partner_ledger(self._clean(), self.source("clubs"), self.source("app_users"),
                                        self.source("micro_sites"), self.source("travel_referrals"))
 
     def web_events_unify(self) -> DataFrame:
@@ -88,7 +91,9 @@ class DailyRefresh:
         return spend.ad_spend(google, platforms, self.settings.as_of_date)
 
     def _prospects(self, variant: str) -> DataFrame:
-        events = self.table("web_events_unify")
+        events = read_published(self.spark, f"{self.out}/web_events_unify")
+        if events is None:
+            events = self.stage("web_events_unify", self.web_events_unify())
         users_df, raw = self.source("app_users"), self.source("ledger_lines")
         suffix = "_term" if variant == "term" else ""
         visits = self.stage(f"visitor_milestones{suffix}", attribution.milestones(events))
@@ -115,8 +120,8 @@ class DailyRefresh:
                                    self.settings.as_of_date)
 
     def term_funnel(self) -> DataFrame:
-        term = self.stage("prospect_attribution_term", self._prospects("term"))
-        return campaigns.funnel(term, campaigns.TERM_KEYS)
+        publish(self._prospects("term"), f"{self.out}/prospect_attribution_term")
+        return campaigns.funnel(self.table("prospect_attribution_term"), campaigns.TERM_KEYS)
 
     def adgroup_report(self) -> DataFrame:
         return campaigns.adgroup_report(self.table("adgroup_daily_spend"), self.table("term_funnel"), self.settings)
@@ -147,6 +152,43 @@ class DailyRefresh:
     def finance_report(self) -> DataFrame:
         return finance.finance_metrics_by_bases(self.table("ledger_normalize"))
 
+    # ---- ad-hoc tables -------------------------------------------------------------------
+
+    def prospect_attribution_term(self) -> DataFrame:
+        return self._prospects("term")
+
+    def shipment_facts(self) -> DataFrame:
+        return shipments.flatten_shipments(self.source("v5_shipments"))
+
+    def _clean(self) -> DataFrame:
+        published = read_published(self.spark, f"{self.out}/ledger_normalize")
+        if published is not None:
+            return published.drop("financial_month")
+        return ledger.normalize_ledger(self.source("ledger_lines"))
+
+    def purchaser_value(self) -> DataFrame:
+        return travelers.purchaser_summary(self._clean())
+
+    def traveler_value(self) -> DataFrame:
+        return travelers.traveler_values(self._clean(), self.source("person_links"), self.settings)
+
+    def traveler_value_by_partner(self) -> DataFrame:
+        rows = read_published(self.spark, f"{self.out}/partner_ledger")
+        if rows is None:
+            rows = self.partner_ledger()
+        return travelers.traveler_values_by_partner(rows, self.source("person_links"), self.settings,
+                                                    materialize=lambda df: self.stage("person_lines", df))
+
+    def refresh_recent_events(self, days: int = 10) -> int:
+        """Republish the unified events from only the last `days` load days (a cheaper daily refresh)."""
+        from tideway.plans.events import loads_between
+
+        end = self.settings.as_of_date
+        start = end - dt.timedelta(days=days)
+        pages = loads_between(self.source("page_views"), start, end)
+        tracks = loads_between(self.source("track_events"), start, end)
+        return publish(unify_events(pages, tracks, self.settings), f"{self.out}/web_events_unify")
+
     # ---- the run -----------------------------------------------------------------------------
 
     def run(self, tables: tuple[str, ...] = PUBLISHED, stop_after: str | None = None) -> list[tuple[str, int]]:
@@ -168,7 +210,7 @@ class DailyRefresh:
 
     def report(self, tables: tuple[str, ...] = PUBLISHED) -> list[tuple[str, int]]:
         recorded = set(self.log.marks())
-        tables = tuple(t for t in tables if t in PUBLISHED)
+        tables = tuple(t for t in tables if t in PUBLISHED or t in ADHOC)
         return [(name, int(self.log.mark_text(name))) for name in tables if name in recorded]
 
 
