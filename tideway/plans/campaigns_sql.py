@@ -35,14 +35,15 @@ google_spend as (
 platform_spend as (
   select report_date as spend_date, case platform when 'bing' then 'Paid Search' else 'Paid Social' end as channel,
          case platform when 'bing' then 'Bing' else 'Facebook' end as source, account_name as brand,
-         campaign_name as campaign, sum(spend) as spend, cast(sum(impressions) as bigint) as impressions,
+         campaign_name as campaign, cast(sum(spend) as decimal(28,2)) as spend, cast(sum(impressions) as bigint) as impressions,
          cast(sum(clicks) as bigint) as clicks
   from platform_spend_daily where platform in ('bing', 'facebook') and spend > 0
   group by all
 ),
 offline_spend as (
   select report_date as spend_date, 'Offline' as channel, 'Offline' as source, account_name as brand,
-         cast(null as varchar) as campaign, spend, cast(null as bigint) as impressions, cast(null as bigint) as clicks
+         cast(null as varchar) as campaign, cast(spend as decimal(28,2)) as spend, cast(null as bigint) as impressions,
+         cast(null as bigint) as clicks
   from platform_spend_daily where platform = 'offline' and spend > 0
 ),
 all_spend as (

@@ -149,7 +149,7 @@ facts as (
          destination_ship_point.delivery_address_line || ' ' || destination_ship_point.delivery_address_line_1
            as full_destination_address_line,
          origination_ship_point.cruise as origination_cruise_flag, destination_ship_point.cruise as destination_cruise_flag,
-         case when origination_ship_point.cruise = 1 or destination_ship_point.cruise = 1 then 1 else 0 end
+         cast(case when origination_ship_point.cruise = 1 or destination_ship_point.cruise = 1 then 1 else 0 end as bigint)
            as cruise_shipment_flag
   from v5_shipments
 )"""
