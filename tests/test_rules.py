@@ -159,3 +159,19 @@ def test_backfill_against_this_run_or_a_given_list(spark):
     assert rows["a2"]["brand"] is None and rows["a2"]["channel"] == "Organic"
     previous = spark.createDataFrame([("a2",)], "user_id string")
     assert {r["user_id"] for r in backfill_missing_users(users, identity, known=previous).collect()} == {"a1"}
+
+
+def test_offline_sheet_rejects_unparsable_rows(spark, scratch):
+    import os
+
+    from tideway.plans.spend import offline_spend, read_offline_sheet
+
+    # a made-up hand-entered sheet with two bad rows
+    path = os.path.join(scratch, "offline.csv")
+    with open(path, "w") as f:
+        f.write("spend_date,brand,spend\n2024-05-01,Haul Quokka,120.50\n2024-13-01,Haul Quokka,10\n"
+                "2024-05-02,Ski Pelican,abc\n2024-05-03,Ski Pelican,0\n2024-05-04,Tote Heron, 7.25 \n")
+    rows = offline_spend(read_offline_sheet(spark, path)).orderBy("spend_date").collect()
+    assert [(r["spend_date"], r["brand"], float(r["spend"])) for r in rows] == [
+        (dt.date(2024, 5, 1), "Haul Quokka", 120.5), (dt.date(2024, 5, 4), "Tote Heron", 7.25)]
+    assert all(r["channel"] == "Offline" and r["campaign"] is None for r in rows)
