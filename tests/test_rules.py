@@ -175,3 +175,33 @@ def test_offline_sheet_rejects_unparsable_rows(spark, scratch):
     assert [(r["spend_date"], r["brand"], float(r["spend"])) for r in rows] == [
         (dt.date(2024, 5, 1), "Haul Quokka", 120.5), (dt.date(2024, 5, 4), "Tote Heron", 7.25)]
     assert all(r["channel"] == "Offline" and r["campaign"] is None for r in rows)
+
+
+def _club_rows(spark):
+    # made-up clubs and ledger lines for the test
+    clubs = spark.createDataFrame(
+        [("c1", "Club 1", "b", "Brand", "acct", "TX", False, "Pro A", "u1", None, "course"),
+         ("c2", "Club 2", "b", "Brand", "acct", "TX", False, "Pro A", "u1", None, "course"),
+         ("c3", "Club 3", "b", "Brand", "acct", "TX", False, "Pro B", "u2", None, "course")],
+        "club_id string, name string, reporting_brand_id string, reporting_brand_name string, "
+        "reporting_account_type string, ship_to_address_state string, no_pro boolean, pro_name string, "
+        "user_id string, micro_site_id string, facility_type string",
+    )
+    lines = spark.createDataFrame(
+        [("t1", "u1", "c1", "x", 100), ("t2", "u1", "y", "z", 200), ("t3", "u2", None, None, 300),
+         ("t4", None, None, None, 400), ("t5", "u1", None, None, 500)],
+        "internal_transaction_id string, user_id string, origination_facility_id string, "
+        "destination_facility_id string, price_cents bigint",
+    )
+    return lines, clubs
+
+
+def test_club_rule_fixed_and_legacy(spark):
+    from tideway.plans.partners import resolve_clubs
+
+    lines, clubs = _club_rows(spark)
+    fixed = sorted((r["internal_transaction_id"], r["club_id"]) for r in resolve_clubs(lines, clubs).collect())
+    assert fixed == [("t1", "c1"), ("t2", "c2"), ("t3", "c3"), ("t4", None), ("t5", "c2")]
+    legacy = sorted((r["internal_transaction_id"], r["club_id"]) for r in resolve_clubs(lines, clubs, legacy=True).collect())
+    # t1 is emitted for its facility club and again for the greatest club; t4 (no user) and t5 (no facilities) vanish
+    assert legacy == [("t1", "c1"), ("t1", "c2"), ("t2", "c2"), ("t3", "c3")]

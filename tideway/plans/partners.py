@@ -46,13 +46,16 @@ def multi_club_users(ledger: DataFrame, clubs: DataFrame) -> DataFrame:
     ).where(F.col("clubs") > 1)
 
 
-def resolve_clubs(ledger: DataFrame, clubs: DataFrame) -> DataFrame:
+def resolve_clubs(ledger: DataFrame, clubs: DataFrame, legacy: bool = False) -> DataFrame:
     """Each distinct ledger line with the club of its club-pro user (NULL club columns when none).
 
     A user with one eligible club gets it; a user with several gets the club
     at the line's origin facility, else at its destination facility, else
-    the greatest club id.
+    the greatest club id. `legacy=True` reproduces the earlier rule instead
+    (see `resolve_clubs_legacy`).
     """
+    if legacy:
+        return resolve_clubs_legacy(ledger, clubs)
     lines = ledger.distinct()
     eligible = eligible_clubs(clubs)
     summary = eligible.groupBy(F.col("user_id").alias("_su")).agg(
@@ -70,6 +73,50 @@ def resolve_clubs(ledger: DataFrame, clubs: DataFrame) -> DataFrame:
     return j.join(info, j["_club"] == info["_cid"], "left").withColumn("club_id", F.col("_cid")).drop("_club", "_cid")
 
 
+def resolve_clubs_legacy(ledger: DataFrame, clubs: DataFrame) -> DataFrame:
+    """The earlier club rule, which can emit a line more than once or drop it.
+
+    For a user with several clubs it emitted the line once for each club at
+    either facility, plus once for the greatest club id unless both
+    facilities equal it (a NULL facility on both ends drops that copy); and
+    once any multi-club user existed, lines without a user were dropped.
+    Built from the same per-user summary and exact (user, club) lookups as
+    the fixed rule, so no line is ever paired with every club of its user.
+    """
+    lines = ledger.distinct()
+    eligible = eligible_clubs(clubs)
+    info = eligible.withColumnRenamed("user_id", "_cu")
+    summary = eligible.groupBy(F.col("user_id").alias("_su")).agg(
+        F.count_distinct("club_id").alias("_n"), F.max("club_id").alias("_max")
+    )
+    j = lines.join(summary, lines["user_id"] == summary["_su"], "left")
+    club_cols = [c for c in info.columns if c != "_cu"]
+
+    def with_club(rows: DataFrame, club: str) -> DataFrame:
+        picked = info.drop("_cu").withColumnRenamed("club_id", "_cid")
+        return rows.join(picked, rows[club] == picked["_cid"], "left").withColumn("club_id", F.col("_cid")).drop("_cid")
+
+    any_multi = summary.where(F.col("_n") > 1).limit(1).count() > 0
+    single = j.where(F.col("_n").isNull() | (F.col("_n") == 1))
+    if any_multi:
+        single = single.where(F.col("user_id").isNotNull())
+    single = with_club(single.withColumn("_club", F.when(F.col("_n") == 1, F.col("_max"))), "_club")
+
+    multi = j.where(F.col("_n") > 1)
+    by_user = info.select(F.col("_cu").alias("_mu"), F.col("club_id").alias("_mc"))
+    at_origin = multi.join(by_user, (multi["user_id"] == by_user["_mu"]) & (multi["origination_facility_id"] == by_user["_mc"]))
+    at_dest = multi.join(by_user, (multi["user_id"] == by_user["_mu"]) & (multi["destination_facility_id"] == by_user["_mc"])).where(
+        ~F.col("_mc").eqNullSafe(F.col("origination_facility_id"))
+    )
+    at_facility = at_origin.unionByName(at_dest).withColumn("_club", F.col("_mc")).drop("_mu", "_mc")
+    max_copy = multi.where(
+        (F.col("_max") != F.col("origination_facility_id")) | (F.col("_max") != F.col("destination_facility_id"))
+    ).withColumn("_club", F.col("_max"))
+    picked = with_club(at_facility.unionByName(max_copy), "_club")
+    out = single.unionByName(picked)
+    return out.drop("_su", "_n", "_max", "_club").select(*lines.columns, *club_cols)
+
+
 def clean_referrals(referrals: DataFrame) -> DataFrame:
     """Normalized referral fields, a display label and a real-referral flag, all read from the raw text."""
     net, comp, agent = F.col("travel_network"), F.col("travel_company"), F.col("agent_name")
