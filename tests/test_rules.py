@@ -205,3 +205,19 @@ def test_club_rule_fixed_and_legacy(spark):
     legacy = sorted((r["internal_transaction_id"], r["club_id"]) for r in resolve_clubs(lines, clubs, legacy=True).collect())
     # t1 is emitted for its facility club and again for the greatest club; t4 (no user) and t5 (no facilities) vanish
     assert legacy == [("t1", "c1"), ("t1", "c2"), ("t2", "c2"), ("t3", "c3")]
+
+
+def test_display_source_buckets_and_overrides(spark):
+    from tideway.functions.classify import display_source
+
+    df = spark.createDataFrame(
+        [("Google", "x_PMax_y"), ("Bing", "a_brand_b"), ("Bing", "10 - Brand - Old"), ("Google", None),
+         ("Facebook", "f"), ("Offline", None), ("Email", "e")], "source string, campaign string")
+    plain = [r[0] for r in df.select(display_source(F.col("source"), F.col("campaign"))).collect()]
+    assert plain == ["Google - Pmax", "Bing - Brand", "Bing - Non-Brand", "Other Sources", "Facebook", "Offline",
+                     "Other Sources"]
+    named = {("Bing", "10 - Brand - Old"): "Bing - Brand"}
+    fixed = [r[0] for r in df.select(display_source(F.col("source"), F.col("campaign"), overrides=named)).collect()]
+    assert fixed[2] == "Bing - Brand"
+    adgroup = [r[0] for r in df.select(display_source(F.col("source"), F.col("campaign"), adgroup_level=True)).collect()]
+    assert adgroup[4:] == [None, None, None]

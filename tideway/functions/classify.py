@@ -130,16 +130,25 @@ def ad_channel(campaign_type: Column) -> Column:
     return lookup(campaign_type, AD_CHANNEL_BY_TYPE)
 
 
-def display_source(source: Column, campaign: Column, adgroup_level: bool = False) -> Column:
+def display_source(source: Column, campaign: Column, adgroup_level: bool = False,
+                   overrides: dict[tuple[str, str], str] | None = None) -> Column:
     """Reporting bucket of a (source, campaign) pair.
 
     Google Performance Max first, then brand and non-brand search for Bing
     and Google, then named sources; at ad-group level the named-source and
-    catch-all arms give NULL.
+    catch-all arms give NULL. `overrides` maps exact (source, campaign) pairs
+    to a bucket and is tested before every rule, so a hand-named campaign
+    (an old brand campaign without `_brand_` in its name) can be placed.
     """
     search = source.isin("Bing", "Google")
+    expr = None
+    for (src, camp), bucket in (overrides or {}).items():
+        cond = (source == src) & (campaign == camp)
+        expr = F.when(cond, F.lit(bucket)) if expr is None else expr.when(cond, F.lit(bucket))
+    pmax = (source == "Google") & contains_ci(campaign, "pmax")
+    expr = F.when(pmax, F.lit("Google - Pmax")) if expr is None else expr.when(pmax, F.lit("Google - Pmax"))
     expr = (
-        F.when((source == "Google") & contains_ci(campaign, "pmax"), F.lit("Google - Pmax"))
+        expr
         .when(search & contains_ci(campaign, "_brand_"), F.concat(source, F.lit(" - Brand")))
         .when(search & campaign.isNotNull(), F.concat(source, F.lit(" - Non-Brand")))
     )
