@@ -123,3 +123,21 @@ def test_tag_folding_equals_nfkc_on_landed_tags(spark, small):
     rows = tags.unionByName(extra).distinct().select("t", fold(F.col("t")).alias("f")).collect()
     for r in rows:
         assert r["f"] == unicodedata.normalize("NFKC", r["t"]).lower(), r["t"]
+
+
+def test_registrable_domain_under_suffix_rules(spark):
+    from tideway.functions.urls import with_registrable_domain
+
+    # a made-up excerpt in the public-suffix list's format
+    rules = spark.createDataFrame([("uk",), ("co.uk",), ("ck",), ("*.ck",), ("!www.ck",), ("example",)], "rule string")
+    hosts = spark.createDataFrame(
+        [("shop.bagibis.example",), ("a.b.shop.co.uk",), ("co.uk",), ("x.y.ck",), ("www.ck",), ("foo.www.ck",),
+         ("localhost",), ("svc.internal",), (None,)], "host string")
+    got = {r["host"]: r["domain"] for r in with_registrable_domain(hosts, "host", "domain", rules).collect()}
+    assert got == {
+        "shop.bagibis.example": "bagibis.example", "a.b.shop.co.uk": "shop.co.uk", "co.uk": None,
+        "x.y.ck": "x.y.ck", "www.ck": "www.ck", "foo.www.ck": "www.ck", "localhost": None,
+        "svc.internal": "svc.internal", None: None,
+    }
+    default = {r["host"]: r["domain"] for r in with_registrable_domain(hosts, "host", "domain").collect()}
+    assert default["shop.bagibis.example"] == "bagibis.example" and default["localhost"] is None
