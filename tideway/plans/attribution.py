@@ -22,6 +22,7 @@ joins a per-(user, brand, day) ledger summary instead of raw lines.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -324,36 +325,74 @@ def with_prospect_ltv(
 # ---- compositions ---------------------------------------------------------------------------
 
 
-def attribute(events: DataFrame, users: DataFrame, raw_ledger: DataFrame, settings: Settings = DEFAULT,
-              variant: str = "default", materialize=None) -> dict[str, DataFrame]:
-    """Every stage of the prospects job, by stage name.
+class Stages(Mapping):
+    """The stages of the prospects job by name, each built on first use.
 
     Several stages feed more than one later stage (events feed milestones
     and touches; identity feeds both sides of the touch join and the
-    backfill; merged devices feed both sides of the LTV join). `materialize` (for example
-    `DataFrame.checkpoint`, or writing a staging table) is applied to those
-    shared stages so each is computed once; without it the plans stay lazy.
+    backfill; merged devices feed both sides of the LTV join). `materialize`
+    (for example writing a staging table) is applied to those shared stages
+    so each is computed once; without it the plans stay lazy. Asking for an
+    early stage builds only what it needs.
     """
-    mat = materialize or (lambda df: df)
-    events = mat(events)
-    stage = {"web_events_unify": events}
-    stage["visitor_milestones"] = milestones(events)
-    stage["visitor_identity"] = mat(identify(stage["visitor_milestones"], users, variant))
-    stage["first_touch"] = first_touches(stage["visitor_identity"], events)
-    attributed = stage["first_touch"].select(*VISITOR_COLUMNS)
-    if variant == "term":
-        rows = attributed
-    else:
-        stage["missing_user_backfill"] = backfill_missing_users(users, stage["visitor_identity"], settings)
-        rows = attributed.unionByName(stage["missing_user_backfill"].select(*VISITOR_COLUMNS))
-    stage["device_merge"] = mat(merge_devices(rows))
-    stage["prospect_ltv"] = with_prospect_ltv(stage["device_merge"], raw_ledger, settings)
-    name = "prospect_attribution_term" if variant == "term" else "prospect_attribution"
-    stage[name] = stage["prospect_ltv"].select(*PROSPECT_COLUMNS)
-    return stage
+
+    def __init__(self, events: DataFrame, users: DataFrame, raw_ledger: DataFrame, settings: Settings = DEFAULT,
+                 variant: str = "default", materialize=None):
+        self._inputs = (events, users, raw_ledger)
+        self.settings = settings
+        self.variant = variant
+        self._mat = materialize or (lambda df: df)
+        self._built: dict[str, DataFrame] = {}
+        self.final = "prospect_attribution_term" if variant == "term" else "prospect_attribution"
+        names = ["web_events_unify", "visitor_milestones", "visitor_identity", "first_touch"]
+        if variant != "term":
+            names.append("missing_user_backfill")
+        self._names = [*names, "device_merge", "prospect_ltv", self.final]
+
+    def _build(self, name: str) -> DataFrame:
+        events, users, raw = self._inputs
+        if name == "web_events_unify":
+            return self._mat(events)
+        if name == "visitor_milestones":
+            return milestones(self["web_events_unify"])
+        if name == "visitor_identity":
+            return self._mat(identify(self["visitor_milestones"], users, self.variant))
+        if name == "first_touch":
+            return first_touches(self["visitor_identity"], self["web_events_unify"])
+        if name == "missing_user_backfill":
+            return backfill_missing_users(users, self["visitor_identity"], self.settings)
+        if name == "device_merge":
+            rows = self["first_touch"].select(*VISITOR_COLUMNS)
+            if self.variant != "term":
+                rows = rows.unionByName(self["missing_user_backfill"].select(*VISITOR_COLUMNS))
+            return self._mat(merge_devices(rows))
+        if name == "prospect_ltv":
+            return with_prospect_ltv(self["device_merge"], raw, self.settings)
+        if name == self.final:
+            return self["prospect_ltv"].select(*PROSPECT_COLUMNS)
+        raise KeyError(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def attribute(events: DataFrame, users: DataFrame, raw_ledger: DataFrame, settings: Settings = DEFAULT,
+              variant: str = "default", materialize=None) -> Stages:
+    """Every stage of the prospects job, by stage name (see `Stages`)."""
+    return Stages(events, users, raw_ledger, settings, variant, materialize)
 
 
-def stage_counts(stages: dict[str, DataFrame], order: list[str], no_user_stages: tuple[str, ...] = ("first_touch",)) -> DataFrame:
+def stage_counts(stages: Mapping, order: list[str], no_user_stages: tuple[str, ...] = ("first_touch",)) -> DataFrame:
     """Rows and distinct users of each stage, in the given order."""
     parts = []
     for i, name in enumerate(order, start=1):

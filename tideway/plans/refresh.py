@@ -214,9 +214,22 @@ class DailyRefresh:
         return [(name, int(self.log.mark_text(name))) for name in tables if name in recorded]
 
 
+def code_fingerprint() -> str:
+    """Digest of the library's source files, so a changed job never resumes a run of the old code."""
+    digest = hashlib.sha1()
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    digest.update(name.encode() + f.read())
+    return digest.hexdigest()[:12]
+
+
 def run_key(sources_root: str, as_of: dt.datetime) -> str:
-    """Stable id of a run: the same sources and clock resume the same run."""
-    return hashlib.sha1(f"{os.path.abspath(sources_root)}|{as_of.isoformat()}".encode()).hexdigest()[:16]
+    """Stable id of a run: the same sources, clock and code resume the same run."""
+    text = f"{os.path.abspath(sources_root)}|{as_of.isoformat()}|{code_fingerprint()}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def daily_refresh(spark, sf_dir: str, out_base: str | None = None, settings: Settings | None = None) -> DataFrame:
