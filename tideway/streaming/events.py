@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from pyspark.sql import functions as F
+
 from tideway.config import DEFAULT, Settings
 from tideway.plans.attribution import milestones
 from tideway.plans.events import conform_feeds, keep_tracked, label_events, latest_per_feed
@@ -27,8 +29,20 @@ STREAM_MILESTONE_COLUMNS = ("anonymous_id", "brand", "unq_users", "user_id", "fi
                             "first_purchase_at", "total_rs_revenue")
 
 
+DEVICE_BUCKETS = 64
+
+
+def device_bucket(col: str = "anonymous_id"):
+    """Hash bucket of a device id; the event log is partitioned by it."""
+    return F.pmod(F.xxhash64(col), F.lit(DEVICE_BUCKETS)).cast("int")
+
+
 class EventLog:
-    """Conformed, labelled event rows of every delivery, appended per micro-batch."""
+    """Conformed, labelled event rows of every delivery, appended per micro-batch.
+
+    Parts are partitioned by device bucket, so work restricted to a few
+    devices reads only their buckets.
+    """
 
     def __init__(self, spark, base: str, settings: Settings = DEFAULT):
         self.table = VersionedTable(spark, base)
@@ -38,7 +52,8 @@ class EventLog:
         """Append one batch of conformed rows; False if this batch was already appended."""
         if self.table.is_committed(batch_key):
             return False
-        self.table.append_part(label_events(rows, self.settings), batch_key)
+        labelled = label_events(rows, self.settings).withColumn("_bucket", device_bucket())
+        self.table.append_part(labelled, batch_key, partition_by=["_bucket"])
         return True
 
     def rows(self) -> DataFrame | None:
@@ -89,13 +104,18 @@ class MilestoneTable:
     def refresh(self, log: EventLog, touched: DataFrame, key: int) -> None:
         if self.table.is_committed(key):
             return
-        devices = touched.select("anonymous_id").distinct()
+        devices = touched.select("anonymous_id").distinct().withColumn("_bucket", device_bucket())
         rows = log.rows()
         # only events that ever sat on a touched device can change its summary:
-        # de-duplicate just their versions instead of the whole history
-        ids = rows.join(devices, "anonymous_id", "left_semi").select("feed", "id").distinct()
+        # de-duplicate just their versions instead of the whole history. The
+        # touched buckets (at most DEVICE_BUCKETS values) prune the log scan.
+        buckets = [r["_bucket"] for r in devices.select("_bucket").distinct().collect()]
+        on_devices = rows.where(F.col("_bucket").isin(*buckets)).join(devices, ["_bucket", "anonymous_id"], "left_semi")
+        ids = on_devices.select("feed", "id").distinct()
         versions = rows.join(ids, ["feed", "id"], "left_semi")
-        events = keep_tracked(latest_per_feed(versions), log.settings).join(devices, "anonymous_id", "left_semi")
+        events = keep_tracked(latest_per_feed(versions), log.settings).join(
+            devices, ["_bucket", "anonymous_id"], "left_semi"
+        )
         fresh = milestones(events)
         current = self.table.read()
         kept = fresh if current is None else current.join(devices, "anonymous_id", "left_anti").unionByName(fresh)
