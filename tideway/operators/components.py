@@ -42,24 +42,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(centres), "x", "y")
 
 
-def component_roots(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def component_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Map every node that has an edge to the least node of its component.
 
-    Returns (node, root). Nodes are compared as strings; the caller adds
-    isolated nodes (their own root).
+    Returns (node, root). The caller adds isolated nodes (their own root).
+    Runs until a round changes nothing.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = _canonical(edges.select(F.col(src).cast("string").alias("a"), F.col(dst).cast("string").alias("b")), "a", "b")
-    e = e.checkpoint()
-    for _ in range(max_rounds):
+    checkpoint_dir(edges.sparkSession)
+    e = _canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "a", "b").checkpoint()
+    changed = not e.isEmpty()
+    while changed:
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.join(e, ["lo", "hi"], "left_anti").limit(1).count() + e.join(nxt, ["lo", "hi"], "left_anti").limit(1).count()
+        changed = not (nxt.join(e, ["lo", "hi"], "left_anti").isEmpty() and e.join(nxt, ["lo", "hi"], "left_anti").isEmpty())
         e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # converged edge lists are stars: (root, member)
     members = e.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
     roots = e.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()

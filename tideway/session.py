@@ -21,17 +21,20 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staging tables.
 
-    On a cluster this is `spark.checkpoint.dir`, which must name storage every
-    executor can reach. Only when it is unset (a local session) does the
-    library make a private folder for this process.
+    It is the folder that `spark.checkpoint.dir` names, or the one given to
+    `SparkContext.setCheckpointDir`. Every executor must be able to read it,
+    so the library never picks one by itself: `local_session` sets it for
+    local use, a cluster session has to.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    path = tempfile.mkdtemp(prefix="tideway-checkpoint-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: name a folder that the driver and all executors share "
+            "when you build the session"
+        )
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tideway") -> SparkSession:
@@ -48,6 +51,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("TIDEWAY_DRIVER_MEMORY", "16g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tideway-checkpoint-"))
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -14,6 +14,7 @@ works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ class _Fs:
     def exists(self, p: str) -> bool:
         return bool(self.fs.exists(self.path(p)))
 
+    def delete(self, p: str) -> None:
+        self.fs.delete(self.path(p), True)
+
     def list_names(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
@@ -159,11 +163,44 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
 
     Used where one stage feeds several later ones: the stage is computed
     once, its lineage is cut, and a lost executor only costs re-reading
-    files from shared storage.
+    files from shared storage. Shuffle files of the write are removed with it.
+    Staged folders go when the Python process ends, or earlier by `unstage`.
     """
     from tideway.session import checkpoint_dir
 
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/stages/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(_CLEAN_SHUFFLES, None)
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(_CLEAN_SHUFFLES, before)
+    if not _STAGED:
+        atexit.register(_remove_staged, spark)
+    _STAGED.append(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._staged_at = path
+    return out
+
+
+def unstage(*tables: DataFrame) -> None:
+    """Remove staged tables that nothing reads any more; each must come straight from `stage_table`."""
+    for table in tables:
+        _STAGED.remove(table._staged_at)
+        _Fs(table.sparkSession, table._staged_at).delete(table._staged_at)
+
+
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGED: list[str] = []  # folders that this process has made and not removed
+
+
+def _remove_staged(spark: SparkSession) -> None:
+    try:
+        for path in _STAGED:
+            _Fs(spark, path).delete(path)
+    except Exception:  # the session has ended first; its checkpoint folder is then left to its owner
+        return
