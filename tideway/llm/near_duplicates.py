@@ -171,12 +171,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, gram: int, similarity: int) ->
     return both.where((100 + similarity) * shared >= similarity * total).select("a", "b")
 
 
-def _strays(shared: DataFrame, roots: DataFrame, similarity: int) -> DataFrame:
+def _strays(shared: DataFrame, roots: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     """Unverified pairs of a bucket in different components that sizes and sketches allow to be similar."""
     rows = shared.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     parts = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("members"))
     main = parts.groupBy("key").agg(F.max_by("root", "members").alias("main"), F.count(F.lit(1)).alias("parts"))
-    mixed = rows.join(main.where("parts > 1"), "key")
+    sketches = signed.select("id", "n", "sketch").dropDuplicates(["id"])
+    mixed = rows.join(main.where("parts > 1"), "key").join(sketches, "id")
     a, b = (mixed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "main", "n", "sketch")]) for side in "ab")
     flipped: Column = reduce(
         Column.__add__, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)]
@@ -199,12 +200,12 @@ def link_similar(
     nodes = signed.where("n > 0").groupBy("set_key").agg(F.min("id").alias("node"))
     members = signed.select(F.col("id"), "n", "set_key").join(nodes, "set_key", "left")
     distinct = signed.join(nodes.select(F.col("node").alias("id"), "set_key"), ["set_key", "id"], "left_semi")
-    buckets = distinct.select("id", "n", "sketch", F.explode("keys").alias("key"))
+    buckets = distinct.select("id", F.explode("keys").alias("key")).repartition("key")  # one shuffle serves both uses
     centres = buckets.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
     shared = stage_table(buckets.join(centres.drop("last"), "key"), "shared-blocks")
     stars = shared.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     found = stage_table(_similar(stars, texts, gram, similarity), "links")
-    strays = stage_table(_strays(shared, component_roots(found, "a", "b"), similarity), "strays")
+    strays = stage_table(_strays(shared, component_roots(found, "a", "b"), distinct, similarity), "strays")
     links = found.unionByName(_similar(strays, texts, gram, similarity))
     roots = component_roots(links, "a", "b")
     return members.join(roots, "node", "left").select(
