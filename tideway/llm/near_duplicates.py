@@ -171,6 +171,21 @@ def _similar(pairs: DataFrame, texts: DataFrame, gram: int, similarity: int) ->
     return both.where((100 + similarity) * shared >= similarity * total).select("a", "b")
 
 
+def _possible(similarity: int) -> Column:
+    """Whether the sizes and sketches of two sets, n_a, n_b, sketch_a and sketch_b, leave room for the similarity."""
+    flipped = reduce(Column.__add__, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)])
+    sizes = 100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")
+    return sizes & ((100 + similarity) * flipped <= (100 - similarity) * (F.col("n_a") + F.col("n_b")))
+
+
+def _stars(shared: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
+    """The pairs of each bucket's smallest id with its other members that can be similar."""
+    pairs = shared.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    sketches = signed.select("id", "n", "sketch").dropDuplicates(["id"])
+    both = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+    return both.where(_possible(similarity)).select("a", "b")
+
+
 def _strays(shared: DataFrame, roots: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     """Unverified pairs of a bucket in different components that sizes and sketches allow to be similar."""
     rows = shared.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -179,14 +194,9 @@ def _strays(shared: DataFrame, roots: DataFrame, signed: DataFrame, similarity:
     sketches = signed.select("id", "n", "sketch").dropDuplicates(["id"])
     mixed = rows.join(main.where("parts > 1"), "key").join(sketches, "id")
     a, b = (mixed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "main", "n", "sketch")]) for side in "ab")
-    flipped: Column = reduce(
-        Column.__add__, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)]
-    )
-    allowed = (100 + similarity) * flipped <= (100 - similarity) * (F.col("n_a") + F.col("n_b"))
     once = (F.col("root_b") == F.col("main_b")) | (F.col("id_a") < F.col("id_b"))
-    sizes = 100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")
     outside = a.where(F.col("root_a") != F.col("main_a"))
-    return outside.join(b, "key").where((F.col("root_a") != F.col("root_b")) & once & sizes & allowed).select(
+    return outside.join(b, "key").where((F.col("root_a") != F.col("root_b")) & once & _possible(similarity)).select(
         F.col("id_a").alias("a"), F.col("id_b").alias("b")
     ).distinct()
 
@@ -203,7 +213,7 @@ def link_similar(
     buckets = distinct.select("id", F.explode("keys").alias("key")).repartition("key")  # one shuffle serves both uses
     centres = buckets.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
     shared = stage_table(buckets.join(centres.drop("last"), "key"), "shared-blocks")
-    stars = shared.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    stars = stage_table(_stars(shared, distinct, similarity), "stars")
     found = stage_table(_similar(stars, texts, gram, similarity), "links")
     strays = stage_table(_strays(shared, component_roots(found, "a", "b"), distinct, similarity), "strays")
     links = found.unionByName(_similar(strays, texts, gram, similarity))

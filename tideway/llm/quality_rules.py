@@ -222,9 +222,10 @@ def keep_regular(
     max_distance: float = MAX_DISTANCE,
 ) -> DataFrame:
     """The rows of `docs`, all columns unchanged, that pass the hard rules and the outlier test."""
-    whole = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
-    measured = stage_table(measure(docs, text_col, lang_col, source_col, whole), "statistics")
-    return judge(measured, fit_mcd(measured), max_distance).where("kept").select("doc.*")
+    measured = stage_table(measure(docs, text_col, lang_col, source_col), "statistics")
+    fit = stage_table(fit_mcd(measured), "mcd-fit")
+    whole = F.struct(*[docs[c] for c in docs.columns]).alias("doc")  # counted again: cheaper than a second copy of all texts
+    return judge(measure(docs, text_col, lang_col, source_col, whole), fit, max_distance).where("kept").select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
