@@ -26,7 +26,6 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 from zlib import crc32
 
@@ -42,7 +41,6 @@ from tideway.sources.sinks import stage_table
 GRAM = 5
 SIMILARITY = 80
 BAND_RATIO = 1.25
-SKETCH_LONGS = 16
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -116,9 +114,10 @@ def block_keys(grams: np.ndarray, similarity: int) -> np.ndarray:
 
 
 def parity_sketch(grams: np.ndarray) -> np.ndarray:
-    """All n-grams XORed into 64 * SKETCH_LONGS bits."""
-    odd = np.bincount((grams >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_LONGS), minlength=64 * SKETCH_LONGS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    """All n-grams XORed into a bit sketch: a power of two of 64-bit numbers, with at least a bit for each n-gram."""
+    bits = 64 << max(2, (len(grams) // 64).bit_length())
+    odd = np.bincount((grams >> np.uint64(40)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -138,7 +137,7 @@ def _signatures(texts: DataFrame, gram: int, similarity: int) -> DataFrame:
                     [
                         part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                        _lists([parity_sketch(s).view(np.uint64) for s in sets]),
+                        _lists([parity_sketch(s) for s in sets]),
                         _lists([block_keys(s, similarity) if len(s) else s for s in sets]),
                     ],
                     names=["id", "n", "set_key", "sketch", "keys"],
@@ -172,10 +171,15 @@ def _similar(pairs: DataFrame, texts: DataFrame, gram: int, similarity: int) ->
 
 
 def _possible(similarity: int) -> Column:
-    """Whether the sizes and sketches of two sets, n_a, n_b, sketch_a and sketch_b, leave room for the similarity."""
-    flipped = reduce(Column.__add__, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)])
+    """Whether the sizes and sketches of two sets, n_a, n_b, sketch_a and sketch_b, leave room for the similarity.
+
+    Sketches of different lengths say nothing, so those pairs stay.
+    """
+    flips = F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    flipped = F.aggregate(flips, F.lit(0), lambda total, n: total + n)
+    near = (100 + similarity) * flipped <= (100 - similarity) * (F.col("n_a") + F.col("n_b"))
     sizes = 100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")
-    return sizes & ((100 + similarity) * flipped <= (100 - similarity) * (F.col("n_a") + F.col("n_b")))
+    return sizes & F.when(F.size("sketch_a") != F.size("sketch_b"), True).otherwise(near)
 
 
 def _stars(shared: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
