@@ -23,7 +23,6 @@ TABLES = [
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(4, shuffle_partitions=4, app="tideway-tests")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tideway-tests-"))
     yield session
     session.stop()
 

@@ -109,3 +109,22 @@ def test_adhoc_tables_publish_alongside_the_daily_set(spark, tiny, scratch):
     assert done["traveler_value_by_partner"] == traveler_value_by_partner(spark, tiny).count()
     job.refresh_recent_events(10)
     assert job.table("web_events_unify").count() >= 0
+
+
+def test_daily_refresh_sees_rows_that_landed_since_the_last_run(spark, tiny, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "published")
+    names = [n for n in os.listdir(tiny) if n.endswith(".parquet")]
+    os.makedirs(landing)
+    for name in names:
+        os.symlink(os.path.join(tiny, name), os.path.join(landing, name))
+    part = os.path.join(landing, "v5_shipments.parquet")
+    os.unlink(part)
+    whole = spark.read.parquet(os.path.join(tiny, "v5_shipments.parquet"))
+    whole.where("created_at < '2022-01-01'").write.parquet(part)
+    first = {r[0]: r[1] for r in refresh.daily_refresh(spark, landing, out).collect()}
+    whole.where("created_at >= '2022-01-01' or created_at is null").write.mode("append").parquet(part)
+    spark.catalog.refreshByPath(part)
+    second = {r[0]: r[1] for r in refresh.daily_refresh(spark, landing, out).collect()}
+    fresh = {r[0]: r[1] for r in refresh.daily_refresh(spark, tiny, os.path.join(scratch, "fresh")).collect()}
+    assert second == fresh
+    assert first["user_home_city"] < second["user_home_city"]

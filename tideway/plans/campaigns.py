@@ -81,7 +81,7 @@ def campaign_report(spend: DataFrame, funnel_rows: DataFrame, settings: Settings
         side("_sb", "_fb").alias("brand"),
         side("spend_date", "attribution_date").alias("event_date"),
         side("_ss", "_fs").alias("source"),
-        side("campaign_name", "utm_campaign").alias("campaign"),
+        F.coalesce("campaign_name", "utm_campaign").alias("campaign"),
         "spend", "spend_day7", "spend_day30", "spend_day90", "impressions", "clicks",
         "prospects", "users", "purchase", "revenue_day7", "revenue_day30", "revenue_day90", "revenue_total",
     )

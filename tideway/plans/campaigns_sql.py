@@ -130,7 +130,7 @@ report as (
   select case when s.mark then s.brand else f.brand end as brand,
          case when s.mark then s.spend_date else f.attribution_date end as event_date,
          case when s.mark then s.source else f.source end as source,
-         case when s.mark then s.campaign_name else f.utm_campaign end as campaign,
+         coalesce(s.campaign_name, f.utm_campaign) as campaign,
          s.spend, s.spend_day7, s.spend_day30, s.spend_day90, s.impressions, s.clicks,
          f.prospects, f.users, f.purchase, f.revenue_day7, f.revenue_day30, f.revenue_day90, f.revenue_total
   from (select *, true as mark from ad_spend where spend_date >= date '2024-04-09') s

@@ -21,7 +21,7 @@ from tideway.operators.top1 import first_per_key
 from tideway.sources.tables import read_source
 
 # A revenue text is a plain decimal: optional sign, digits, optional point and digits, spaces around.
-PLAIN_DECIMAL = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+PLAIN_DECIMAL = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 UNIFIED_COLUMNS = (
     "id", "feed", "timestamp_utc", "timestamp_nyc", "session_id", "domain", "url", "anonymous_id", "user_id",

@@ -34,6 +34,7 @@ ADHOC = ("prospect_attribution_term", "shipment_facts", "traveler_value_by_partn
          "traveler_value")
 
 # Tables published under a second name as well.
+FINISHED = "finished"
 COPIES = {"ad_spend_daily": "ad_spend", "user_value": "user_ltv"}
 PARTITIONS = {"ledger_normalize": ["financial_month"], "partner_ledger": ["financial_month"]}
 
@@ -57,9 +58,18 @@ class DailyRefresh:
             raise RuntimeError(f"{name} has not been published")
         return df
 
+    def own(self, name: str, folder: str = "") -> DataFrame | None:
+        """The version of a table that this run has written, or None; later and earlier versions do not count."""
+        mark = f"{folder}{name}.version"
+        if mark not in self.log.marks():
+            return None
+        path = f"{self.out}/{folder and folder + '/'}{name}"
+        return VersionedTable(self.spark, path).read(int(self.log.mark_text(mark)))
+
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate table and continue from the written copy."""
-        publish(df, f"{self.out}/_staging/{name}")
+        version = publish(df, f"{self.out}/_staging/{name}")
+        self.log.mark(f"_staging{name}.version", str(version))
         return self.table(f"_staging/{name}")
 
     # ---- builders, one per published table -------------------------------------------------
@@ -91,7 +101,7 @@ class DailyRefresh:
         return spend.ad_spend(google, platforms, self.settings.as_of_date)
 
     def _prospects(self, variant: str) -> DataFrame:
-        events = read_published(self.spark, f"{self.out}/web_events_unify")
+        events = self.own("web_events_unify")  # the full history, whatever a refresh of recent loads has published since
         if events is None:
             events = self.stage("web_events_unify", self.web_events_unify())
         users_df, raw = self.source("app_users"), self.source("ledger_lines")
@@ -127,7 +137,7 @@ class DailyRefresh:
         return campaigns.adgroup_report(self.table("adgroup_daily_spend"), self.table("term_funnel"), self.settings)
 
     def _homes(self, level: str) -> DataFrame:
-        counts = read_published(self.spark, f"{self.out}/_staging/location_counts")
+        counts = self.own("location_counts", "_staging")
         if counts is None:
             counts = self.stage("location_counts", shipments.location_counts(self.source("v5_shipments")))
         return shipments.home_locations(counts, (level,))
@@ -199,7 +209,8 @@ class DailyRefresh:
                 continue
             builder: Callable[[], DataFrame] = getattr(self, name)
             df = builder()
-            publish(df, f"{self.out}/{name}", partition_by=PARTITIONS.get(name))
+            version = publish(df, f"{self.out}/{name}", partition_by=PARTITIONS.get(name))
+            self.log.mark(f"{name}.version", str(version))
             rows = self.table(name).count()
             if name in COPIES:
                 publish(self.table(name), f"{self.out}/{COPIES[name]}")
@@ -228,16 +239,25 @@ def code_fingerprint() -> str:
 
 def run_key(sources_root: str, as_of: dt.datetime) -> str:
     """Stable id of a run: the same sources, clock and code resume the same run."""
-    text = f"{os.path.abspath(sources_root)}|{as_of.isoformat()}|{code_fingerprint()}"
+    place = sources_root if "://" in sources_root else os.path.abspath(sources_root)
+    text = f"{place}|{as_of.isoformat()}|{code_fingerprint()}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def daily_refresh(spark, sf_dir: str, out_base: str | None = None, settings: Settings | None = None) -> DataFrame:
-    """Run (or resume) the daily rebuild and report each published table's row count."""
+    """Run the daily rebuild and report each published table's row count.
+
+    An unfinished run over the same sources, clock and code is resumed; after
+    a finished one, every table is built anew.
+    """
     from tideway.session import checkpoint_dir
 
     settings = settings or Settings()
     key = run_key(sf_dir, settings.as_of)
     base = out_base or f"{checkpoint_dir(spark)}/daily-refresh-{key}"
-    rows = DailyRefresh(spark, sf_dir, base, settings, key).run()
+    attempt = 0
+    while FINISHED in (job := DailyRefresh(spark, sf_dir, base, settings, f"{key}-{attempt}")).log.marks():
+        attempt += 1
+    rows = job.run()
+    job.log.mark(FINISHED)
     return spark.createDataFrame(rows, "table_name string, rows_count bigint")
