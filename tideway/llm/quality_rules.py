@@ -219,13 +219,21 @@ def judge(measured: DataFrame, fit: DataFrame, max_distance: float = MAX_DISTANC
 
 def keep_regular(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-    max_distance: float = MAX_DISTANCE,
+    max_distance: float = MAX_DISTANCE, id_col: str = "doc_id",
 ) -> DataFrame:
     """The rows of `docs`, all columns unchanged, that pass the hard rules and the outlier test."""
-    measured = stage_table(measure(docs, text_col, lang_col, source_col), "statistics")
-    fit = stage_table(fit_mcd(measured), "mcd-fit")
-    whole = F.struct(*[docs[c] for c in docs.columns]).alias("doc")  # counted again: cheaper than a second copy of all texts
-    return judge(measure(docs, text_col, lang_col, source_col, whole), fit, max_distance).where("kept").select("doc.*")
+    row = [docs[id_col].alias("row_id"), F.xxhash64(F.coalesce(docs[text_col], F.lit(""))).alias("row_text")]
+    measured = stage_table(measure(docs, text_col, lang_col, source_col, *row), "statistics")
+    key = ["row_id", "row_text", *_GROUP]
+    rejected = judge(measured, fit_mcd(measured), max_distance).where(~F.col("kept")).select(key).distinct()
+    bad = stage_table(rejected, "rejected")  # its size is known then, so a small one is broadcast and no text is shuffled
+    whole = docs.select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("doc"), *row,
+        F.coalesce(docs[lang_col].cast("string"), F.lit("")).alias("lang_key"),
+        F.coalesce(docs[source_col].cast("string"), F.lit("")).alias("source_key"),
+    )
+    same = [whole[c].eqNullSafe(bad[c]) for c in key]
+    return whole.join(bad, reduce(Column.__and__, same), "left_anti").select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
