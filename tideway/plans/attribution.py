@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tideway.config import DEFAULT, Settings
 from tideway.functions.text import lookup
 from tideway.operators.horizons import mask_before, window_sums
+from tideway.operators.joins import join_known
 
 POST = "user-created-post-rudder"
 PROSPECT = "prospect"
@@ -75,28 +76,35 @@ PROSPECT_COLUMNS = (
 def milestones(events: DataFrame) -> DataFrame:
     """Per (device, brand): first time of each funnel step, linked ids, source counts, revenue.
 
-    A NULL brand is its own group. Event names match exactly.
+    A NULL brand is its own group. Event names match exactly. Events are
+    first reduced to one row per device, brand, user id and source, so the
+    distinct counts read those few rows instead of every event.
     """
-    ts = F.col("timestamp_utc")
     ev = F.col("event")
-
-    def first(cond: Column) -> Column:
-        return F.min(F.when(cond, ts))
-
-    return events.groupBy("anonymous_id", "brand").agg(
+    steps = {
+        "first_event_at": F.lit(True),
+        "first_login_at": ev == "login",
+        "first_user_id_at": F.col("user_id").isNotNull(),
+        "first_sign_up_at": ev == "sign_up",
+        "first_generate_lead_at": ev == "generate_lead",
+        "first_quote_at": ev.isin("quick_quote", "pricing_page_quote"),
+        "first_start_shipping_at": ev == "start_shipping",
+        "first_begin_checkout_at": ev == "begin_checkout",
+        "first_purchase_at": ev == "purchase",
+    }
+    by_source = events.groupBy("anonymous_id", "brand", "user_id", "utm_source").agg(
+        F.bool_or("is_non_email_source").alias("_non_email"),
+        F.bool_or(F.col("paid_digital").isNotNull()).alias("_paid"),
+        *[F.min(F.when(cond, F.col("timestamp_utc"))).alias(name) for name, cond in steps.items()],
+        F.min("user_email").alias("user_email"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return by_source.groupBy("anonymous_id", "brand").agg(
         F.count_distinct("user_id").alias("unq_users"),
         F.min("user_id").alias("user_id"),
-        F.count_distinct(F.when(F.col("is_non_email_source"), F.col("utm_source"))).alias("unq_att_noemail_source"),
-        F.count_distinct(F.when(F.col("paid_digital").isNotNull(), F.col("utm_source"))).alias("unq_att_paid_source"),
-        F.min(ts).alias("first_event_at"),
-        first(ev == "login").alias("first_login_at"),
-        first(F.col("user_id").isNotNull()).alias("first_user_id_at"),
-        first(ev == "sign_up").alias("first_sign_up_at"),
-        first(ev == "generate_lead").alias("first_generate_lead_at"),
-        first(ev.isin("quick_quote", "pricing_page_quote")).alias("first_quote_at"),
-        first(ev == "start_shipping").alias("first_start_shipping_at"),
-        first(ev == "begin_checkout").alias("first_begin_checkout_at"),
-        first(ev == "purchase").alias("first_purchase_at"),
+        F.count_distinct(F.when(F.col("_non_email"), F.col("utm_source"))).alias("unq_att_noemail_source"),
+        F.count_distinct(F.when(F.col("_paid"), F.col("utm_source"))).alias("unq_att_paid_source"),
+        *[F.min(name).alias(name) for name in steps],
         F.min("user_email").alias("user_email"),
         F.sum("revenue").alias("total_rs_revenue"),
     )
@@ -118,17 +126,18 @@ def identify(visitors: DataFrame, users: DataFrame, variant: str = "default") ->
 
     Cookie link: the device's own user id is an account id. E-mail link, only
     for devices with no user id: the lead e-mail equals an account e-mail
-    exactly, one output row per matching account. Both are plain left
-    equi-joins; a device that signed in before tracking started is dropped.
+    exactly, one output row per matching account. Most devices have neither,
+    so both joins spread the rows without a key. A device that signed in
+    before tracking started is dropped.
 
     `variant="term"` labels conversions only by whether an account exists
     and keeps user ids that have no account as prospects.
     """
     cookie = _accounts(users, "_c_", "_id")
     email = _accounts(users.where(F.col("email").isNotNull()), "_e_", "email")
-    v = visitors.join(cookie, visitors["user_id"] == cookie["_c_key"], "left")
-    v = v.withColumn("_email_key", F.when(F.col("user_id").isNull(), F.col("user_email")))
-    v = v.join(email, v["_email_key"] == email["_e_key"], "left")
+    v = join_known(visitors, cookie, F.col("user_id"), "_c_key", spread="anonymous_id")
+    lead_email = F.when(F.col("user_id").isNull(), F.col("user_email"))
+    v = join_known(v, email, lead_email, "_e_key", spread="anonymous_id")
 
     has_cookie = F.col("_c_id").isNotNull()
 

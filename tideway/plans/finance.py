@@ -28,44 +28,38 @@ METRIC_COLUMNS = (
 )
 
 
-def _kpi_aggregates(legacy: bool) -> list[Column]:
+def _line_cents() -> dict[str, Column]:
+    """What each ledger line adds to each sum of cents."""
     state = F.col("transaction_reporting_state")
-    enq = state == "enqueued"
-    canc = state == "cancelled"
     booked = state.isin("enqueued", "cancelled")
     ptype = F.col("product_type")
     price = F.col("price_cents")
     label_booked = (ptype == "V5::Label") & booked
 
     def cents_if(cond: Column, value: Column = price) -> Column:
-        return F.sum(F.when(cond, value).otherwise(F.lit(0)))
-
-    aggs = [
-        F.count_distinct(F.when(enq, F.col("tracking_id"))).alias("_enq_tracking"),
-        F.count_distinct(F.when(canc, F.col("tracking_id"))).alias("_canc_tracking"),
-        F.sum(price).alias("_total"),
-        cents_if(label_booked).alias("_item"),
-        cents_if(ptype == "V5::Insurance").alias("_insurance"),
-        cents_if((ptype == "V5::Discount") & F.col("order_line_item_category").isin(*DISCOUNT_CATEGORIES) & booked).alias(
-            "_discount"
+        return F.when(cond, value).otherwise(F.lit(0))
+
+    return {
+        "_total": price,
+        "_item": cents_if(label_booked),
+        "_insurance": cents_if(ptype == "V5::Insurance"),
+        "_discount": cents_if(
+            (ptype == "V5::Discount") & F.col("order_line_item_category").isin(*DISCOUNT_CATEGORIES) & booked
         ),
-        cents_if(label_booked, F.coalesce(F.col("cost_cents"), F.lit(0))).alias("_cogs"),
-        cents_if(ptype == "V5::Fee").alias("_fee"),
-        cents_if(booked).alias("_net"),
-        F.count_distinct(F.when(booked, F.col("order_id"))).alias("_orders"),
-    ]
-    if legacy:
-        # Earlier behaviour: the order amount sums had no ELSE 0, so a group
-        # with sales but no cancellations reported 0.
-        aggs.append((F.sum(F.when(enq, price)) + F.sum(F.when(canc, price))).alias("_net_legacy"))
-    return aggs
+        "_cogs": cents_if(label_booked, F.coalesce(F.col("cost_cents"), F.lit(0))),
+        "_fee": cents_if(ptype == "V5::Fee"),
+        "_net": cents_if(booked),
+        "_sold": F.when(state == "enqueued", price),
+        "_returned": F.when(state == "cancelled", price),
+    }
 
 
 def _kpi_columns(legacy: bool) -> list[Column]:
     shipments = (F.col("_enq_tracking") - F.col("_canc_tracking")).cast("bigint")
     net = F.col("_net")
     orders = F.when(net > 0, F.col("_orders")).otherwise(F.lit(0)).cast("bigint")
-    amount_net = F.col("_net_legacy") if legacy else net
+    # The earlier rule had no value for a missing kind, so a group with sales but no cancellations reported 0.
+    amount_net = F.col("_sold") + F.col("_returned") if legacy else net
     order_amount = F.when(amount_net > 0, amount_net / 100).otherwise(F.lit(0.0))
     return [
         shipments.alias("shipments"),
@@ -90,39 +84,34 @@ def finance_metrics(ledger: DataFrame, date_col: str = "transaction_financial_da
     with a NULL date form their own group. `legacy=True` reproduces the old
     order-amount rule (0 for groups that had no cancellations).
     """
-    rows = ledger.select(
-        *METRIC_KEYS,
-        F.lit(date_col).alias("report_date_type"),
-        F.col(date_col).alias("report_date"),
-        "transaction_reporting_state", "product_type", "price_cents", "cost_cents",
-        "order_line_item_category", "tracking_id", "order_id",
-    )
-    return _aggregate(rows, legacy)
-
-
-def _aggregate(rows: DataFrame, legacy: bool) -> DataFrame:
-    keys = [*METRIC_KEYS, "report_date_type", "report_date"]
-    return rows.groupBy(*keys).agg(*_kpi_aggregates(legacy)).select(*keys, *_kpi_columns(legacy))
+    return finance_metrics_by_bases(ledger, (date_col,), legacy)
 
 
 def finance_metrics_by_bases(ledger: DataFrame, bases: tuple[str, ...] = DATE_BASES, legacy: bool = False) -> DataFrame:
     """The KPIs on several date bases, stacked, from a single scan of the ledger.
 
-    Each line is fanned out once per basis (as `report_date_type`,
-    `report_date`) and one aggregation computes every basis, instead of one
-    scan and one job per basis.
+    Lines are summed per order and tracking id first. Only those sums are
+    fanned out once per basis (as `report_date_type`, `report_date`), and one
+    aggregation computes every basis.
     """
+    state = F.col("transaction_reporting_state")
+    cents = _line_cents()
+    parcels = ledger.groupBy(*METRIC_KEYS, *bases, "order_id", "tracking_id").agg(
+        F.bool_or(state == "enqueued").alias("_enqueued"),
+        F.bool_or(state == "cancelled").alias("_cancelled"),
+        *[F.sum(value).alias(name) for name, value in cents.items()],
+    )
     basis = F.explode(
         F.array(*[F.struct(F.lit(b).alias("report_date_type"), F.col(b).alias("report_date")) for b in bases])
     ).alias("_basis")
-    rows = ledger.select(
-        *METRIC_KEYS,
-        basis,
-        "transaction_reporting_state", "product_type", "price_cents", "cost_cents",
-        "order_line_item_category", "tracking_id", "order_id",
-    ).select(*METRIC_KEYS, "_basis.*", "transaction_reporting_state", "product_type", "price_cents", "cost_cents",
-             "order_line_item_category", "tracking_id", "order_id")
-    return _aggregate(rows, legacy)
+    dated = parcels.select(*METRIC_KEYS, basis, "order_id", "tracking_id", "_enqueued", "_cancelled", *cents)
+    keys = [*METRIC_KEYS, "report_date_type", "report_date"]
+    return dated.select("*", "_basis.*").groupBy(*keys).agg(
+        F.count_distinct(F.when(F.col("_enqueued"), F.col("tracking_id"))).alias("_enq_tracking"),
+        F.count_distinct(F.when(F.col("_cancelled"), F.col("tracking_id"))).alias("_canc_tracking"),
+        F.count_distinct(F.when(F.col("_enqueued") | F.col("_cancelled"), F.col("order_id"))).alias("_orders"),
+        *[F.sum(name).alias(name) for name in cents],
+    ).select(*keys, *_kpi_columns(legacy))
 
 
 def flag_first_transaction(ledger: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tideway.config import NON_REFERRAL_TEXTS
 from tideway.functions.text import NA
+from tideway.operators.joins import join_known
 from tideway.plans.finance import flag_first_transaction
 from tideway.sources.tables import read_source
 
@@ -64,13 +65,26 @@ def resolve_clubs(ledger: DataFrame, clubs: DataFrame, legacy: bool = False) ->
     by_user_club = eligible.select(F.col("user_id").alias("_mu"), F.col("club_id").alias("_mc"))
     o = by_user_club.withColumnsRenamed({"_mu": "_ou", "_mc": "_oc"})
     d = by_user_club.withColumnsRenamed({"_mu": "_du", "_mc": "_dc"})
-    j = lines.join(summary, lines["user_id"] == summary["_su"], "left")
-    j = j.join(o, (j["user_id"] == o["_ou"]) & (j["origination_facility_id"] == o["_oc"]), "left")
-    j = j.join(d, (j["user_id"] == d["_du"]) & (j["destination_facility_id"] == d["_dc"]), "left")
-    chosen = F.when(F.col("_n") == 1, F.col("_max")).when(F.col("_n") > 1, F.coalesce("_oc", "_dc", "_max"))
-    j = j.withColumn("_club", chosen).drop("_su", "_n", "_max", "_ou", "_oc", "_du", "_dc")
+    # Only the distinct (user, origin, destination) keys of club users take part; whole lines are joined once.
+    trips = ledger.select(
+        F.col("user_id").alias("_tu"), F.col("origination_facility_id").alias("_to"),
+        F.col("destination_facility_id").alias("_td"),
+    ).join(summary, F.col("_tu") == F.col("_su")).distinct()
+    trips = trips.join(o, (F.col("_tu") == F.col("_ou")) & (F.col("_to") == F.col("_oc")), "left")
+    trips = trips.join(d, (F.col("_tu") == F.col("_du")) & (F.col("_td") == F.col("_dc")), "left")
+    chosen = F.when(F.col("_n") == 1, F.col("_max")).otherwise(F.coalesce("_oc", "_dc", "_max"))
     info = eligible.drop("user_id").withColumnRenamed("club_id", "_cid")
-    return j.join(info, j["_club"] == info["_cid"], "left").withColumn("club_id", F.col("_cid")).drop("_club", "_cid")
+    resolved = trips.withColumn("_club", chosen).join(info, F.col("_club") == F.col("_cid")).select(
+        _trip_key("_tu", "_to", "_td").alias("_trip"), *info.columns
+    )
+    trip = F.when(F.col("user_id").isNotNull(), _trip_key("user_id", "origination_facility_id", "destination_facility_id"))
+    joined = join_known(lines, resolved, trip, "_trip", spread="internal_transaction_id")
+    return joined.withColumn("club_id", F.col("_cid")).drop("_trip", "_cid")
+
+
+def _trip_key(user: str, origin: str, destination: str) -> Column:
+    """User and both facilities as one text, in which NULL facilities are equal."""
+    return F.to_json(F.array(*[F.col(c).cast("string") for c in (user, origin, destination)]))
 
 
 def resolve_clubs_legacy(ledger: DataFrame, clubs: DataFrame) -> DataFrame:
@@ -163,10 +177,10 @@ def partner_ledger(ledger: DataFrame, clubs: DataFrame, users: DataFrame, sites:
     agents = users.where(F.col("segment_user_profile_is_travel_agent").eqNullSafe(True)).select(
         F.col("_id").alias("_agent"), F.lit(True).alias("is_travel_agent")
     )
-    rows = rows.join(agents, rows["user_id"] == agents["_agent"], "left").drop("_agent")
+    rows = join_known(rows, agents, F.col("user_id"), "_agent", spread="internal_transaction_id").drop("_agent")
     s = sites.select(F.col("_id").alias("_site"), F.col("name").alias("micro_site"),
                      F.col("sub_domain").alias("micro_site_subdomain"))
-    rows = rows.join(s, rows["micro_site_id"] == s["_site"], "left").drop("_site")
+    rows = join_known(rows, s, F.col("micro_site_id"), "_site", spread="internal_transaction_id").drop("_site")
     r = clean_referrals(referrals).withColumnRenamed("order_id", "_ref_order")
     rows = rows.join(r, rows["internal_order_id"] == r["_ref_order"], "left").drop("_ref_order")
     rows = flag_first_transaction(rows)
