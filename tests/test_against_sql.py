@@ -53,7 +53,6 @@ JOBS = {
     "partner_revenue_monthly": partners.partner_revenue_monthly,
     "multi_club_users": partners.multi_club_users_job,
     "club_resolution": partners.club_resolution,
-    "referral_cleanup": partners.referral_cleanup,
     "partner_label": partners.partner_label_job,
     "partner_ledger": partners.partner_ledger_job,
     "purchaser_value": travelers.purchaser_value,
@@ -83,8 +82,10 @@ JOBS = {
 
 
 @pytest.fixture(scope="module")
-def duck(small):
-    return duck_over(small)
+def duck(spark, small):
+    con = duck_over(small)
+    con.register("referrals", partners.referral_cleanup(spark, small).toArrow())
+    return con
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -6,9 +6,8 @@ import unicodedata
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from tideway.functions.classify import utm_labels
+from tideway.functions.classify import with_utm_labels
 
 PIECES = ["organic", "email", "referral", "referrral", "cpc", "google", "social", "facebook", "paidfb", "display",
           "adroll", "partner", "performancemax", "youtube", "affiliate", "bing", "fb", "adwords", "sailthru",
@@ -81,8 +80,7 @@ def expected(m, s, c):
 @given(st.lists(st.tuples(tag, tag, campaign), min_size=1, max_size=40))
 def test_labels_follow_the_rules(spark, rows):
     df = spark.createDataFrame(rows, "m string, s string, c string")
-    labels = utm_labels(F.col("m"), F.col("s"), F.col("c"))
-    got = df.select("m", "s", "c", *[v.alias(k) for k, v in labels.items()]).collect()
+    got = with_utm_labels(df, "m", "s", "c").collect()
     for r in got:
         assert (r["channel"], r["source"], r["paid_digital"], r["is_paid_digital"], r["is_non_email_source"],
                 r["is_transaction_email"]) == expected(r["m"], r["s"], r["c"]), (r["m"], r["s"], r["c"])

@@ -81,6 +81,35 @@ def test_spend_forecast_covers_28_days(spark, small):
     assert per_series and all(r["count"] == 28 for r in per_series)
 
 
+def test_spend_forecast_starts_after_the_last_day_of_any_series(spark):
+    # made-up spend: one series spends 7 on Mondays (and has no brand), one ended eight weeks earlier
+    monday = dt.date(2024, 1, 1)
+    rows = [(None, "Google", monday + dt.timedelta(days=i), 7.0 if i % 7 == 0 else 1.0) for i in range(140)]
+    rows += [("B", "Bing", monday + dt.timedelta(days=i), 100.0) for i in range(84)]
+    frame = spark.createDataFrame(rows, "brand string, source string, spend_date date, spend double")
+    got = {(r["source"], r["forecast_date"]): r["forecast_spend"] for r in models.forecast_spend(frame).collect()}
+    days = [monday + dt.timedelta(days=140 + i) for i in range(28)]
+    assert set(got) == {(s, d) for s in ("Google", "Bing") for d in days}
+    for i, day in enumerate(days):
+        assert got["Google", day] == pytest.approx(7.0 if i % 7 == 0 else 1.0)
+        assert got["Bing", day] < 10
+
+
+def test_a_device_with_two_accounts_makes_two_journeys(spark):
+    # made-up touches of one device whose e-mail belongs to two accounts
+    at = [dt.datetime(2024, 5, 1, hour, tzinfo=UTC) for hour in range(7)]
+    events = spark.createDataFrame(
+        [("d1", at[1], "e1", "Affiliate", True), ("d1", at[2], "e2", "Display", True)],
+        "anonymous_id string, timestamp_utc timestamp, id string, channel string, is_non_email_source boolean",
+    )
+    visitors = spark.createDataFrame(
+        [("d1", "B", POST, at[0], at[5]), ("d1", "B", POST, at[0], at[6])],
+        "anonymous_id string, brand string, user_type string, first_event_at timestamp, user_created_at timestamp",
+    )
+    got = {(r["a"], r["b"]): r["count"] for r in models.journey_transitions(events, visitors).collect()}
+    assert got == {("(start)", "Affiliate"): 2, ("Affiliate", "Display"): 2, ("Display", "(conversion)"): 2}
+
+
 def test_journey_transitions_match_a_plain_walk(spark, small):
     events = unify_events(read_source(spark, small, "page_views"), read_source(spark, small, "track_events"))
     ident = identify(milestones(events), read_source(spark, small, "app_users"))
@@ -93,7 +122,7 @@ def test_journey_transitions_match_a_plain_walk(spark, small):
         & (F.col("user_created_at").isNull() | (F.col("timestamp_utc") <= F.col("user_created_at")))
     ).toPandas()
     expected = {}
-    for (_, _, kind), g in joined.groupby(["anonymous_id", "brand", "user_type"]):
+    for (_, _, kind, _), g in joined.groupby(["anonymous_id", "brand", "user_type", "user_created_at"], dropna=False):
         seq = ["(start)"] + list(g.sort_values(["timestamp_utc", "id"]).channel)
         seq.append("(conversion)" if kind == POST else "(null)")
         for a, b in zip(seq, seq[1:]):

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tideway.functions.sketches import heavy_hitters, top_k
 from tideway.operators.components import label_components
-from tideway.plans.events import approx_daily_visitors, dedup_latest, page_domain
+from tideway.plans.events import approx_daily_visitors, approx_top_landing_pages, dedup_latest, page_domain, url_parts
 from tideway.plans.identity import person_groups
 from tideway.sources.tables import read_source
 
@@ -59,27 +57,22 @@ def test_person_groups_follow_shared_emails(spark):
     assert got == {"p1": ("p1", 3), "p2": ("p1", 3), "p3": ("p1", 3), "p4": ("p4", 1), "p5": ("p5", 1)}
 
 
-def test_heavy_hitters_error_bound(spark):
-    rng = random.Random(3)
-    rows = []
-    for g in ("g1", "g2"):
-        for _ in range(20000):
-            rows.append((g, f"u{int(rng.paretovariate(1.2)) % 500}"))
-    df = spark.createDataFrame(rows, "grp string, item string").repartition(8)
-    m = 100
-    summary = heavy_hitters(df, m=m, shards=4).collect()
-    exact = Counter(rows)
-    totals = Counter(g for g, _ in rows)
-    for r in summary:
-        true = exact[(r["grp"], r["item"])]
-        assert true - totals[r["grp"]] / (m + 1) <= r["cnt"] <= true
-    top = {(r["grp"], r["item"]) for r in top_k(heavy_hitters(df, m=m, shards=4), 5).collect()}
-    for g in ("g1", "g2"):
-        ranked = sorted(((c, i) for (gg, i), c in exact.items() if gg == g), reverse=True)
-        fifth = ranked[4][0]
-        for c, i in ranked:
-            if c > fifth + totals[g] / (m + 1):
-                assert (g, i) in top
+def test_top_landing_pages_stay_within_one_percent(spark, small):
+    pages = read_source(spark, small, "page_views")
+    latest = dedup_latest(pages, read_source(spark, small, "track_events")).where("table_name = 'page_views'")
+    views = latest.select("id", "loaded_at", F.trunc("timestamp", "month").alias("month")).join(url_parts(pages), ["id", "loaded_at"])
+    exact = {}
+    for r in views.where("brand is not null and url is not null").groupBy("brand", "month", "url").count().collect():
+        exact.setdefault((r["brand"], r["month"]), {})[r["url"]] = r["count"]
+    got = {}
+    for r in approx_top_landing_pages(spark, small).collect():
+        got.setdefault((r["brand"], r["month"]), {})[r["url"]] = r["views"]
+    assert set(got) == set(exact)
+    for group, counts in exact.items():
+        slack = sum(counts.values()) / 100
+        assert all(abs(n - counts[url]) <= slack for url, n in got[group].items())
+        twentieth = sorted(counts.values(), reverse=True)[:20][-1]
+        assert {url for url, n in counts.items() if n > twentieth + slack} <= set(got[group])
 
 
 def test_daily_visitors_within_error(spark, small):

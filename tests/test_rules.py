@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideway.config import Settings
-from tideway.functions.classify import utm_labels
+from tideway.functions.classify import with_utm_labels
 from tideway.plans.attribution import with_prospect_ltv
 from tideway.plans.finance import finance_metrics
 from tideway.plans.spend import mask_spend
@@ -121,6 +121,7 @@ def test_spend_maturity_mask(spark):
         (None, "google", None, "Organic", "Google", False),
         ("cpc", None, None, "Organic", "Organic", False),
         ("ＣＰＣ", "x", None, "Paid Search", "x", False),
+        ("𝐜𝓅ᶜ", "x", None, "Paid Search", "x", False),
         ("youtube", "google", None, "Paid Search", "Google", False),
         ("organic", "bing", None, "Organic", "Bing", False),
         ("referrral", "x", None, "Referral", "x", False),
@@ -136,8 +137,7 @@ def test_spend_maturity_mask(spark):
 )
 def test_utm_rules(spark, medium, source, campaign, channel, src, transactional):
     df = spark.createDataFrame([(medium, source, campaign)], "m string, s string, c string")
-    labels = utm_labels(F.col("m"), F.col("s"), F.col("c"))
-    r = df.select(*[v.alias(k) for k, v in labels.items()]).collect()[0]
+    r = with_utm_labels(df, "m", "s", "c").collect()[0]
     assert (r["channel"], r["source"], r["is_transaction_email"]) == (channel, src, transactional)
     assert r["is_paid_digital"] == (r["paid_digital"] is not None)
 
@@ -207,6 +207,27 @@ def test_club_rule_fixed_and_legacy(spark):
     assert legacy == [("t1", "c1"), ("t1", "c2"), ("t2", "c2"), ("t3", "c3")]
 
 
+def test_travel_referral_cleanup(spark):
+    from tideway.plans.partners import clean_referrals
+
+    # made-up referral texts and what each must become: network, company, agent, any text, label, real referral
+    cases = [
+        (("Atlas", "Acme", "Kim"), ("Atlas", "Acme", "Kim", True, "Travel Network: Atlas", 1)),
+        (("None", "Acme", ""), (None, "Acme", None, True, "Travel Company: Acme", 1)),
+        (("none", "", "Kim"), ("none", None, "Kim", True, "Agent Name: Kim", 1)),
+        (("None", "", ""), (None, None, None, True, "None", 0)),
+        (("Repeat Customer", "", ""), ("Repeat Customer", None, None, True, "Travel Network: Repeat Customer", 0)),
+        (("", " n/a ", None), (None, " n/a ", None, True, "Travel Company:  n/a ", 0)),
+        ((None, None, None), (None, None, None, None, "None", 0)),
+    ]
+    frame = spark.createDataFrame(
+        [(str(i), *texts) for i, (texts, _) in enumerate(cases)],
+        "order_id string, travel_network string, travel_company string, agent_name string",
+    )
+    got = {int(r["order_id"]): tuple(r)[1:] for r in clean_referrals(frame).collect()}
+    assert got == {i: expected for i, (_, expected) in enumerate(cases)}
+
+
 def test_display_source_buckets_and_overrides(spark):
     from tideway.functions.classify import display_source
 

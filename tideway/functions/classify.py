@@ -95,19 +95,6 @@ def is_transaction_email(medium: Column, source: Column, campaign: Column, folde
 UTM_LABELS = ("channel", "source", "paid_digital", "is_paid_digital", "is_non_email_source", "is_transaction_email")
 
 
-def utm_labels(medium: Column, source: Column, campaign: Column) -> dict[str, Column]:
-    """All six labels of a tagged or untagged event, by output name."""
-    paid = paid_digital(source)
-    return {
-        "channel": channel(medium, source),
-        "source": traffic_source(source),
-        "paid_digital": paid,
-        "is_paid_digital": paid.isNotNull(),
-        "is_non_email_source": is_non_email_source(medium, source),
-        "is_transaction_email": is_transaction_email(medium, source, campaign),
-    }
-
-
 def with_utm_labels(df: DataFrame, medium: str, source: str, campaign: str) -> DataFrame:
     """Add the six UTM labels to `df`, folding each tag once per row."""
     folded = df.withColumns({"_msf": fold(F.concat(F.col(medium), F.col(source))), "_sf": fold(F.col(source))})

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import functools
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NA = "<NA>"
 
-# Full-width forms U+FF01..U+FF5E fold to ASCII U+0021..U+007E under NFKC, and
-# the ideographic space U+3000 folds to a plain space. Built from that rule.
-_WIDE = "".join(chr(0xFF01 + i) for i in range(94)) + "　"
-_NARROW = "".join(chr(0x21 + i) for i in range(94)) + " "
+
+@functools.cache
+def single_folds() -> tuple[str, str]:
+    """Every character that Unicode NFKC turns into one ASCII character, and those ASCII characters."""
+    normal = {chr(i): unicodedata.normalize("NFKC", chr(i)) for i in range(128, sys.maxunicode + 1)}
+    pairs = {c: n for c, n in normal.items() if len(n) == 1 and n.isascii()}
+    return "".join(pairs), "".join(pairs.values())
 
 
 def na(c: Column, sentinel: str = NA) -> Column:
@@ -21,10 +28,11 @@ def na(c: Column, sentinel: str = NA) -> Column:
 def fold(c: Column) -> Column:
     """Case- and width-insensitive form of a tag, for substring tests.
 
-    Folds full-width letters, digits and punctuation to ASCII (the part of
-    Unicode NFKC that tracking tags contain), then lower-cases.
+    Folds full-width, mathematical, superscript and other variants of one
+    ASCII character to it, as Unicode NFKC does, then lower-cases.
+    Characters that NFKC spells out as several, such as ligatures, stay.
     """
-    return F.lower(F.translate(c, _WIDE, _NARROW))
+    return F.lower(F.translate(c, *single_folds()))
 
 
 def contains_ci(c: Column, needle: str) -> Column:

@@ -1,10 +1,4 @@
-"""Deterministic "first row per key" selection.
-
-Two forms: a window `row_number` for keys whose groups stay small (event ids,
-visitor rows), and a `min`-of-struct aggregation for keys that may be very
-heavy (one user with millions of rows), which Spark combines map-side before
-the shuffle so no single task has to sort a hot group.
-"""
+"""Deterministic "first row per key" selection for keys whose groups stay small, such as event ids."""
 
 from __future__ import annotations
 
@@ -18,17 +12,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     """Keep the first row of each key under `order` (which should break all ties)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def least_struct_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], payload: Sequence[str], name: str = "_first"
-) -> DataFrame:
-    """The payload of the least row per key, as a struct column `name`.
-
-    `order` columns lead the struct, so struct ordering picks the least row;
-    put a NULL-first flag such as `c.isNotNull()` before a nullable order
-    column to rank NULLs first.
-    """
-    ordered = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    rec = F.struct(*ordered, *[F.col(p) for p in payload])
-    return df.groupBy(*keys).agg(F.min(rec).alias(name))

@@ -263,15 +263,13 @@ def approx_daily_visitors(spark, sf_dir: str, lg_k: int = 14) -> DataFrame:
     )
 
 
-def top_landing_pages(pages: DataFrame, k: int = 20, counters: int = 200, settings: Settings = DEFAULT) -> DataFrame:
-    """Most viewed landing URLs per brand and month, from mergeable heavy-hitter summaries.
+def top_landing_pages(pages: DataFrame, k: int = 20, tracked: int = 10000, settings: Settings = DEFAULT) -> DataFrame:
+    """Most viewed landing URLs per brand and month, from Spark's frequent-items sketch.
 
-    Each page load counts once (its latest delivery). Estimates undercount
-    by at most 1/(counters+1) of the group's views, so with the default 200
-    counters every estimate is within 0.5% of the group total.
+    Each page load counts once (its latest delivery). The sketch tracks
+    `tracked` URLs per group, so its size does not grow with the data, and
+    estimates stay well within 1% of the group's views.
     """
-    from tideway.functions.sketches import heavy_hitters, top_k
-
     latest = first_per_key(pages, ["id"], [F.col("loaded_at").desc()])
     domain = page_domain(F.col("context_page_url"))
     rows = latest.select(
@@ -279,13 +277,9 @@ def top_landing_pages(pages: DataFrame, k: int = 20, counters: int = 200, settin
         landing_url(F.col("context_page_tab_url"), F.col("context_page_path")).alias("url"),
         F.trunc(F.to_date("timestamp"), "month").alias("month"),
     ).where(F.col("brand").isNotNull() & F.col("url").isNotNull())
-    sep = "\u001f"
-    items = rows.select(F.concat_ws(sep, "brand", F.col("month").cast("string")).alias("grp"), F.col("url").alias("item"))
-    top = top_k(heavy_hitters(items, counters), k)
-    parts = F.split(F.col("grp"), sep)
-    return top.select(
-        parts[0].alias("brand"), F.to_date(parts[1]).alias("month"), F.col("rank").cast("int").alias("rank"),
-        F.col("item").alias("url"), F.col("cnt").alias("views"),
+    top = rows.groupBy("brand", "month").agg(F.expr(f"approx_top_k(url, {k}, {tracked})").alias("top"))
+    return top.select("brand", "month", F.posexplode("top").alias("at", "page")).select(
+        "brand", "month", (F.col("at") + 1).alias("rank"), F.col("page.item").alias("url"), F.col("page.count").alias("views")
     )
 
 

@@ -6,13 +6,14 @@ compares results; they are written independently of the DataFrame code.
 
 from __future__ import annotations
 
-from tideway.functions.text import _NARROW, _WIDE
+from tideway.functions.text import single_folds
 
 
 def fold_sql(expr: str) -> str:
     """Width- and case-folded text, as the classifier compares tags."""
-    narrow = _NARROW.replace("'", "''")
-    return f"lower(translate({expr}, '{_WIDE}', '{narrow}'))"
+    wide, narrow = single_folds()
+    narrow = narrow.replace("'", "''")
+    return f"lower(translate({expr}, '{wide}', '{narrow}'))"
 
 
 def _has(expr: str, *needles: str) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tideway.config import DEFAULT, Settings
 from tideway.plans.attribution import POST, PROSPECT, identify, milestones
 from tideway.plans.events import unify_events
+from tideway.sources.sinks import stage_table
 from tideway.sources.tables import read_source
 
 UTC = dt.timezone.utc
@@ -146,9 +147,11 @@ def journey_transitions(events: DataFrame, visitors: DataFrame) -> DataFrame:
     # Order touches within (journey, day) only, so a device with a huge share
     # of all touches is split across many small sorts; days are then stitched
     # through each day's first and last touch, a sequence bounded by the
-    # number of days.
-    journey = ["anonymous_id", "brand", "user_type"]
-    j = j.withColumn("_day", F.to_date("timestamp_utc"))
+    # number of days. A device linked to two accounts has a journey to each.
+    # The joined rows are staged, which joins them once and lets Spark split
+    # the join of a device with very many touches.
+    journey = ["anonymous_id", "brand", "user_type", "user_created_at"]
+    j = stage_table(j.select(*journey, F.to_date("timestamp_utc").alias("_day"), "timestamp_utc", "id", "channel"), "journeys")
     in_day = Window.partitionBy(*journey, "_day").orderBy("timestamp_utc", "id")
     moves_in_day = j.withColumn("prev", F.lag("channel").over(in_day)).where(F.col("prev").isNotNull()).select(
         F.col("prev").alias("a"), F.col("channel").alias("b")
@@ -220,24 +223,27 @@ def markov_channel_credit(events: DataFrame, visitors: DataFrame) -> DataFrame:
     return spark.createDataFrame(data, "channel string, conversions double, share double")
 
 
-def forecast_spend(spend: DataFrame, horizon_days: int = 28, history_weeks: int = 4) -> DataFrame:
-    """Next `horizon_days` of daily spend per brand and source: the mean of the same weekday over the
-    last `history_weeks` weeks of each series (missing days count as 0)."""
-    daily = spend.groupBy("brand", "source", "spend_date").agg(F.sum("spend").alias("spend"))
-    bounds = daily.groupBy("brand", "source").agg(F.max("spend_date").alias("last"))
-    days = bounds.select(
-        "brand", "source", "last",
-        F.explode(F.sequence(F.date_sub("last", 7 * history_weeks - 1), F.col("last"))).alias("spend_date"),
+def forecast_spend(spend: DataFrame, horizon_days: int = 28, half_life_days: int = 14) -> DataFrame:
+    """Daily spend per brand and source for the `horizon_days` after the last date of any series.
+
+    Each day is forecast as the mean of all days of its weekday since the
+    series began, where a day counts half as much for every `half_life_days`
+    of its age. Days without a row count as 0, so a series that has ended
+    fades out. A NULL brand or source is a series of its own.
+    """
+    last = F.lit(spend.agg(F.max("spend_date")).first()[0]).cast("date")
+    rows = spend.select("brand", "source", "spend_date", F.col("spend").cast("double").alias("spend"))
+    begin = F.least(F.min("spend_date"), F.date_sub(last, 6))  # a week at least, so that each weekday has a value
+    idle = rows.groupBy("brand", "source").agg(begin.alias("begin")).select(
+        "brand", "source", F.explode(F.sequence("begin", last)).alias("spend_date"), F.lit(0.0).alias("spend")
     )
-    hist = days.join(daily, ["brand", "source", "spend_date"], "left").fillna(0.0, ["spend"])
-    profile = hist.groupBy("brand", "source", "last", F.dayofweek("spend_date").alias("dow")).agg(
-        F.avg("spend").alias("forecast_spend")
+    daily = rows.unionByName(idle).groupBy("brand", "source", "spend_date").agg(F.sum("spend").alias("spend"))
+    weight = F.pow(F.lit(0.5), F.date_diff(last, F.col("spend_date")) / half_life_days)
+    profile = daily.groupBy("brand", "source", F.weekday("spend_date").alias("weekday")).agg(
+        (F.sum(weight * F.col("spend")) / F.sum(weight)).alias("forecast_spend")
     )
-    future = bounds.select(
-        "brand", "source", "last",
-        F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days))).alias("forecast_date"),
-    ).withColumn("dow", F.dayofweek("forecast_date"))
-    return future.join(profile, ["brand", "source", "last", "dow"]).select(
+    ahead = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
+    return profile.withColumn("forecast_date", ahead).where(F.weekday("forecast_date") == F.col("weekday")).select(
         "brand", "source", "forecast_date", "forecast_spend"
     )
 

@@ -127,16 +127,3 @@ def read_source_stream(spark: SparkSession, root: str, name: str, max_files: int
     if os.path.isdir(path) or "://" in path:
         return reader.parquet(path)
     return reader.option("basePath", root).parquet(f"{path}*")
-
-
-class Sources:
-    """Lazy accessors for the landed tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_source(self.spark, self.root, name)
-        raise AttributeError(name)
