@@ -128,3 +128,13 @@ def test_daily_refresh_sees_rows_that_landed_since_the_last_run(spark, tiny, scr
     fresh = {r[0]: r[1] for r in refresh.daily_refresh(spark, tiny, os.path.join(scratch, "fresh")).collect()}
     assert second == fresh
     assert first["user_home_city"] < second["user_home_city"]
+
+
+def test_partitioned_tables_are_written_in_few_files(spark, scratch):
+    from tideway.sources.sinks import publish, read_published
+
+    rows = spark.range(0, 6000, numPartitions=12).selectExpr("id", "id % 3 as month")
+    publish(rows, f"{scratch}/table", partition_by=["month"])
+    table = read_published(spark, f"{scratch}/table")
+    assert table.count() == 6000
+    assert len(table.inputFiles()) == 3

@@ -130,10 +130,10 @@ class VersionedTable:
         if self.is_committed(version):
             return version
         folder = f"data/{version:012d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.base}/{folder}")
+            # gathers each partition's rows first, so that not every task writes a file to it; large ones stay split
+            df = df.hint("rebalance", *partition_by)
+        df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(f"{self.base}/{folder}")
         self._fs.write_text(f"{self._commits}/{version:012d}", folder)
         return version
 
