@@ -137,6 +137,19 @@ def test_licenses(docs):
     assert not scan[0]["places"] and not scan[0]["detections"]
 
 
+def test_licenses_named_without_common_words(spark):
+    texts = {
+        "Released under MPL 2.0": "mpl-2", "EPL-2.0": "epl-2", "BSD-3-Clause": "bsd-3-clause", "CDDL": "cddl", "EUPL 1.2": "eupl",
+        "WTFPL": "wtfpl", "ODbL": "odbl", "FreeBSD": "bsd-2-clause", "in the public\ndomain": "public-domain", "nothing is said here": None,
+        "sunset_cc_by_nc.jpg": "cc-by-nc", "_CC BY-NC_": "cc-by-nc",
+    }
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r["text"]: r["s"] for r in frame.select("text", licenses.scan_licenses(frame["text"]).alias("s")).collect()}
+    assert {t: [d["label"] for d in s["detections"]] for t, s in got.items()} == {t: [x] if x else [] for t, x in texts.items()}
+    assert [(p["label"], p["word"]) for p in got["sunset_cc_by_nc.jpg"]["places"]] == [("cc-by-nc", 1)]
+    assert [(p["label"], p["word"]) for p in got["_CC BY-NC_"]["places"]] == [("cc-by-nc", 0)]
+
+
 def test_poisson_copies(spark, docs):
     many = spark.range(20000).selectExpr("id as doc_id", "'t' as text", "if(id % 4 = 0, 'a', null) as source")
     rates = spark.createDataFrame([("a", 2.5), (None, 40.0)], "source string, rate double")
