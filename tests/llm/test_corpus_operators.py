@@ -181,6 +181,21 @@ def test_language_model_prefers_word_order_it_has_seen(spark):
     assert got[900]["log_likelihood"] == 0 and got[900]["mean_log_likelihood"] is None
 
 
+def test_language_model_tells_words_of_one_entry_apart(spark):
+    common = " ".join(f"c{i} c{i} c{i}" for i in range(masked_lm.FREQUENT)) + " "
+    entry = lambda w: zlib.crc32(w.encode()) % (masked_lm.ENTRIES - masked_lm.FREQUENT)
+    often = "known"
+    once, never = [w for w in (f"made-up-{i}" for i in range(5000)) if entry(w) == entry(often)][:2]
+    corpus = spark.createDataFrame([(i, common + often) for i in range(20)] + [(20, once)], "doc_id long, text string")
+    frame = spark.createDataFrame([(0, often), (1, once), (2, never), (2, never), (3, f"{often} {often}")], "doc_id long, text string")
+    rows = masked_lm.score(frame, *masked_lm.fit(corpus)).collect()
+    got = {r["doc_id"]: r["log_likelihood"] for r in rows}
+    assert len(rows) == 5 and {r["log_likelihood"] for r in rows if r["doc_id"] == 2} == {got[2]}
+    share = lambda n: np.log(n + masked_lm.UNSEEN)
+    assert got[0] - got[1] == pytest.approx(share(20) - share(1), abs=1e-4)
+    assert got[1] - got[2] == pytest.approx(share(1) - share(0), abs=1e-4)
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     assert exact_dedup.mark_copies(none).count() == 0

@@ -5,8 +5,10 @@ adds up one embedding per place and word, and gives the hidden word's
 probability in two steps: its group of 32 words, then the word in the group.
 The summed logarithms over all words of a text are its score.
 
-The vocabulary comes from word counts of the whole corpus; the words beyond it
-share hashed entries. Training also reads the whole corpus: in each round every
+The vocabulary comes from word counts of the whole corpus. The words beyond the
+most frequent ones share hashed entries of the network; such a word's probability
+is that of its entry times the word's smoothed share of the entry's count. The
+counts of all words stay a table, which grows with the corpus. Training also reads the whole corpus: in each round every
 task trains its share of the texts from the same start, and the networks are
 averaged by the number of words, 32 at a time, so only one finished network
 reaches the driver. A NULL or empty text has no words: its sum is 0 and its
@@ -35,6 +37,7 @@ WIDTH = 16
 ROUNDS = 2
 BATCH = 8192
 _FAN_IN = 32
+UNSEEN = 0.5  # added to each word's count, and the count of all words of an entry that the corpus lacks
 _SHAPES = {
     "near": (2 * REACH, ENTRIES + 1, WIDTH), "near0": (WIDTH,), "group": (WIDTH, GROUP), "group0": (GROUP,),
     "inside": (GROUP, WIDTH), "word": (WIDTH, GROUP), "word0": (GROUP,),
@@ -43,10 +46,19 @@ _SIZE = sum(int(np.prod(s)) for s in _SHAPES.values())
 
 
 class Vocabulary:
-    """Words to entries; the entry after the last one marks the ends of a text."""
+    """Words to entries; the entry after the last one marks the ends of a text.
 
-    def __init__(self, frequent: list[bytes]):
+    `unseen` holds, for each entry, the logarithm of the share that a word has
+    which the corpus lacks: 0 for entries of a single word.
+    """
+
+    def __init__(self, frequent: list[bytes], unseen: np.ndarray):
         self.entries = {w: i for i, w in enumerate(frequent)}
+        self.unseen = unseen
+
+    def sharing(self, text: str | None) -> Counter:
+        """How often each word of a text that shares its entry occurs there."""
+        return Counter(w for w in (text or "").encode().split() if w not in self.entries)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """One line of entries with REACH end marks around each text, and each text's number of words."""
@@ -127,8 +139,8 @@ class Network:
             self.flat -= rate * step.flat / np.sqrt(squares + 1e-8)
 
 
-def frequent_words(texts: DataFrame) -> list[bytes]:
-    """The FREQUENT most common words of all texts, counted in the tasks first."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, n) of every word of all texts, counted in the tasks first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,8 +149,18 @@ def frequent_words(texts: DataFrame) -> list[bytes]:
                 found.update((text or "").encode().split())
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], names=["word", "n"])
 
-    counts = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _vocabulary(counts: DataFrame) -> Vocabulary:
+    """The FREQUENT most common words, and what the others add up to in each shared entry."""
+    frequent = [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    unseen = np.zeros(ENTRIES)
+    others = counts.where(~F.col("word").isin(frequent)) if frequent else counts
+    entry = (F.lit(FREQUENT) + F.crc32("word") % (ENTRIES - FREQUENT)).alias("entry")
+    for r in others.groupBy(entry).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        unseen[r["entry"]] = np.log(UNSEEN / (r["n"] + UNSEEN * (r["words"] + 1)))
+    return Vocabulary(frequent, unseen)
 
 
 def _average(networks: DataFrame) -> Network | None:
@@ -162,10 +184,11 @@ def _average(networks: DataFrame) -> Network | None:
     return Network(np.frombuffer(row["weights"], np.float32).copy()) if row else None
 
 
-def fit(docs: DataFrame, rounds: int = ROUNDS, id_col: str = "doc_id", text_col: str = "text") -> tuple[Vocabulary, Network]:
-    """Vocabulary and network of a corpus; each text trains in one of the rounds."""
+def fit(docs: DataFrame, rounds: int = ROUNDS, id_col: str = "doc_id", text_col: str = "text") -> tuple[Vocabulary, Network, DataFrame]:
+    """Vocabulary, network and word counts of a corpus; each text trains in one of the rounds."""
     texts = docs.select(docs[text_col].alias("text"), F.pmod(F.xxhash64(docs[id_col], docs[text_col]), F.lit(rounds)).alias("round"))
-    vocabulary, network = Vocabulary(frequent_words(texts.select("text"))), Network()
+    counts = stage_table(word_counts(texts.select("text")), "word-counts")
+    vocabulary, network = _vocabulary(counts), Network()
     for current in range(rounds):
         start = network.flat
 
@@ -181,22 +204,41 @@ def fit(docs: DataFrame, rounds: int = ROUNDS, id_col: str = "doc_id", text_col:
 
         share = texts.where(F.col("round") == current).select("text")
         network = _average(share.mapInArrow(train, "n long, weights binary")) or network
-    return vocabulary, network
+    return vocabulary, network, counts
 
 
-def score(docs: DataFrame, vocabulary: Vocabulary, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(
+    docs: DataFrame, vocabulary: Vocabulary, network: Network, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
     """For each row: id, `n_words`, `log_likelihood` (sum) and `mean_log_likelihood`."""
+    unseen = np.append(vocabulary.unseen, 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                line, sizes = vocabulary.encode(part.column(1).to_pylist())
-                sums = np.concatenate([[0.0], np.cumsum(network.log_probabilities(line), dtype=np.float64)])
+                texts = part.column(1).to_pylist()
+                line, sizes = vocabulary.encode(texts)
+                found = network.log_probabilities(line) + unseen[line[line != ENTRIES]]
+                sums = np.concatenate([[0.0], np.cumsum(found, dtype=np.float64)])
                 ends = np.cumsum(sizes)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(sums[ends] - sums[ends - sizes])], names=[id_col, "n_words", "log_likelihood"])
+                sharing = [vocabulary.sharing(t) for t in texts]
+                offsets = pa.array(np.concatenate([[0], np.cumsum([len(c) for c in sharing])]), pa.int32())
+                words = pa.ListArray.from_arrays(offsets, pa.array([w for c in sharing for w in c], pa.binary()))
+                times = pa.ListArray.from_arrays(offsets, pa.array([n for c in sharing for n in c.values()], pa.int32()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(sums[ends] - sums[ends - sizes]), words, times],
+                    names=[id_col, "n_words", "unseen_likelihood", "words", "times"],
+                )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(docs[id_col], docs[text_col]).mapInArrow(run, f"`{id_col}` {kind}, n_words long, log_likelihood double")
+    schema = f"`{id_col}` {kind}, n_words long, unseen_likelihood double, words array<binary>, times array<int>"
+    # staged, so that both reads of a row see the same number
+    rows = stage_table(docs.select(docs[id_col], docs[text_col]).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "word-scores")
+    each = rows.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), "w.times")
+    gains = each.join(counts.select("word", F.log1p(F.col("n") / UNSEEN).alias("gain")), "word")
+    seen = gains.groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
+    total = F.col("unseen_likelihood") + F.coalesce("gain", F.lit(0.0))
+    scored = rows.drop("words", "times").join(seen, "row", "left").select(id_col, "n_words", total.alias("log_likelihood"))
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
 
