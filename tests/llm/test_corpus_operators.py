@@ -89,6 +89,13 @@ def test_near_duplicates(docs):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_main_component_does_not_depend_on_row_order(spark):
+    rows = [(1, root, 2) for root in (5, 9, 7)] + [(1, 11, 1)]
+    for order in (rows, rows[::-1], sorted(rows)):
+        parts = spark.createDataFrame(order, "key long, root long, members long").coalesce(1)
+        assert [tuple(r) for r in near_duplicates._main_parts(parts).collect()] == [(1, 9, 4)]
+
+
 def test_repeated_passages(docs):
     words = {i: _words(t) for i, t in enumerate(TEXTS)}
     count = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))

@@ -190,13 +190,20 @@ def _stars(shared: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     return both.where(_possible(similarity)).select("a", "b")
 
 
+def _main_parts(parts: DataFrame) -> DataFrame:
+    """(key, main, parts): each bucket's largest component and its number of components.
+
+    The larger root wins a tie, so that the order of the rows never matters.
+    """
+    return parts.groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
+
+
 def _strays(shared: DataFrame, roots: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     """Unverified pairs of a bucket in different components that sizes and sketches allow to be similar."""
     rows = shared.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     parts = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("members"))
-    main = parts.groupBy("key").agg(F.max_by("root", "members").alias("main"), F.count(F.lit(1)).alias("parts"))
     sketches = signed.select("id", "n", "sketch").dropDuplicates(["id"])
-    mixed = rows.join(main.where("parts > 1"), "key").join(sketches, "id")
+    mixed = rows.join(_main_parts(parts).where("parts > 1"), "key").join(sketches, "id")
     a, b = (mixed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "main", "n", "sketch")]) for side in "ab")
     once = (F.col("root_b") == F.col("main_b")) | (F.col("id_a") < F.col("id_b"))
     outside = a.where(F.col("root_a") != F.col("main_a"))
