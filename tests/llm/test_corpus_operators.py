@@ -134,6 +134,20 @@ def test_personal_data(docs):
     assert found[0] == found[1] == found[18] == []
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # published sample account numbers, none of a real person
+    accounts = [
+        "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "SE45 5000 0000 0583 9825 7466",
+        "PL61 1090 1014 0000 0712 1981 2874", "CZ65 0800 0000 1920 0014 5399", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947",
+        "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "GB82WEST12345698765432",
+    ]
+    after = ["", " BIC", " EUR", " 2024", " 12", " EUR 2024", ", paid", " DE89 3704 0044 0532 0130 00"]
+    frame = spark.createDataFrame([(a, b, f"to {a}{b}") for a in accounts for b in after], "account string, after string, text string")
+    for r in frame.select("*", pii.find_personal_data(frame["text"]).alias("f")).collect():
+        ends = [s["end"] for s in r["f"] if s["kind"] == "iban"]
+        assert ends == [3 + len(r["account"]), *([len(r["text"])] if "DE89" in r["after"] else [])], r["text"]
+
+
 def test_licenses(docs):
     scan = {r["doc_id"]: r["s"] for r in docs.select("doc_id", let(docs["text"], licenses.scan_licenses).alias("s")).collect()}
     at = {t: i for i, t in enumerate(TEXTS)}

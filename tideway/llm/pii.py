@@ -18,6 +18,26 @@ from pyspark.sql import functions as F
 
 from tideway.llm.text import let, read_documents, spans
 
+#: Length of an account number (IBAN) without spaces -> the country codes that prescribe it.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "AX DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE GG IE IM JE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TF TD WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    """Account numbers in groups of four, each as long as its country prescribes, whatever follows."""
+    kinds = []
+    for length, codes in IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        kinds.append(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else ""))
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
+
+
 BASE_KINDS = ["email", "ip", "card", "phone"]
 #: kind -> (text must contain, pattern, score of a confirmed span, words that raise it)
 KINDS = {
@@ -31,7 +51,7 @@ KINDS = {
     "phone": ("\\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, "phone|call|tel|fax|mobile"),
     "iban": (
         "[A-Z]{2}[0-9]{2}",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban(),
         0.8, "iban|account|bank|transfer",
     ),
     "national_id": ("[0-9]-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.4, "ssn|social security|tax id"),
@@ -80,7 +100,7 @@ def _confirmed(kind: str, hit: Column) -> Column:
         return F.length(_digits(hit)).between(9, 15)
     if kind == "iban":
         account = F.replace(hit, F.lit(" "), F.lit(""))
-        return F.length(account).between(15, 34) & mod97(account)
+        return mod97(account)
     return F.lit(True)
 
 
