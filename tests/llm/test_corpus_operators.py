@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tideway.llm import (
@@ -171,6 +172,18 @@ def test_licenses_named_without_common_words(spark):
     assert [(p["label"], p["word"]) for p in got["_CC BY-NC_"]["places"]] == [("cc-by-nc", 0)]
 
 
+def test_every_further_license_rule_has_a_text(spark):
+    with open(os.path.join(os.path.dirname(__file__), "license_texts.txt"), encoding="utf-8") as f:
+        texts = [line.rstrip("\n").split(": ", 1) for line in f]
+    frame = spark.createDataFrame(texts, "label string, text string")
+    found = frame.select("*", F.array_distinct(licenses.scan_licenses(frame["text"])["detections"]["label"]).alias("found")).collect()
+    assert [(r["text"], r["found"]) for r in found if r["found"] != [r["label"]]] == []
+    lines = [(label, f" {re.sub('[^a-z0-9]+', ' ', text.lower())} ") for label, text in texts]
+    rules = [*licenses.OTHER_NAMES, *licenses.OTHER_SENTENCES]
+    said = lambda rule: any(rule[0] == label and re.search(f" (?:{licenses._spelled(rule[1])}) ", line) for label, line in lines)
+    assert [rule for rule in rules if not said(rule)] == []
+
+
 def test_poisson_copies(spark, docs):
     many = spark.range(20000).selectExpr("id as doc_id", "'t' as text", "if(id % 4 = 0, 'a', null) as source")
     rates = spark.createDataFrame([("a", 2.5), (None, 40.0)], "source string, rate double")

@@ -19,6 +19,7 @@ from itertools import groupby, product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideway.llm.license_names import OTHER_NAMES, OTHER_SENTENCES
 from tideway.llm.text import let, read_documents, spans
 
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -30,7 +31,7 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 #: label -> (the name as it is written, keywords parted by "|"). V stands for an optional "version" or "v".
 NAMES = {
     "mit": ("(?:mit|expat|x11) licen[sc]e", "licen"),
-    "apache-1": ("apache(?: software)? licen[sc]e V1(?: [01])?", "apache"),
+    "apache-1": ("apache(?: software)? licen[sc]e V1(?: 0)?", "apache"),
     "apache-2": ("apache(?: software)?(?: licen[sc]e)? V2(?: 0)?", "apache"),
     "bsd-2-clause": ("(?:bsd 2 clause|simplified bsd|freebsd)(?: licen[sc]e)?", "bsd|freebsd"),
     "bsd-3-clause": ("(?:bsd 3 clause|(?:new|revised|modified) bsd)(?: licen[sc]e)?", "bsd"),
@@ -44,7 +45,7 @@ NAMES = {
     "lgpl-3": ("(?:gnu )?(?:lgpl|lesser general public licen[sc]e) ?V3(?: 0)?", "lgpl|lesser"),
     "agpl-3": ("(?:gnu )?(?:agpl|affero general public licen[sc]e) ?V3(?: 0)?", "agpl|affero"),
     "gfdl": ("(?:gfdl|gnu free documentation licen[sc]e)", "gfdl|documentation"),
-    "mpl-1.1": ("(?:mpl|mozilla public licen[sc]e) ?V1(?: [01])?", "mpl|mozilla"),
+    "mpl-1.1": ("(?:mpl|mozilla public licen[sc]e) ?V1(?: 1)?", "mpl|mozilla"),
     "mpl-2": ("(?:mpl|mozilla public licen[sc]e) ?V2(?: 0)?", "mpl|mozilla"),
     "epl-1": ("(?:epl|eclipse public licen[sc]e) ?V1(?: 0)?", "epl|eclipse"),
     "epl-2": ("(?:epl|eclipse public licen[sc]e) ?V2(?: 0)?", "epl|eclipse"),
@@ -108,14 +109,21 @@ TIERS = {
 _SENTENCE_SCORE = 0.9
 
 
+def _spelled(words: str) -> str:
+    """A name with its short signs L and V written out."""
+    return words.replace("L", "licen[sc]e").replace("V", "(?:version |v )?v?")
+
+
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
     """All rules as (label, pattern, keywords, tier, score), best tier first; patterns match whole words."""
-    names = [(label, name.replace("V", "(?:version |v )?v?"), key) for label, (name, key) in NAMES.items()]
+    names = [*((label, name, key) for label, (name, key) in NAMES.items()), *OTHER_NAMES]
+    names = [(label, _spelled(name), key) for label, name, key in names]
     for ending, (short, long) in COMMONS.items():
         names += [(f"cc-{ending}", f"cc {short}", "cc"), (f"cc-{ending}", f"creative commons {long}", "commons")]
     named = [(label, how.replace("NAME", f"(?:{name})"), key, tier, score)
              for (tier, (how, score)), (label, name, key) in product(TIERS.items(), names)]
     rules = named + [(label, sentence, key, 3, _SENTENCE_SCORE) for label, sentence, key in SENTENCES]
+    rules += [(label, _spelled(sentence), key, 3, _SENTENCE_SCORE) for label, sentence, key in OTHER_SENTENCES]
     return sorted(((a, f" (?:{b})(?= )", c, d, e) for a, b, c, d, e in rules), key=lambda r: (r[3], r[0], r[1]))
 
 
