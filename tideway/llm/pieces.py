@@ -31,8 +31,8 @@ from tideway.llm.text import read_documents
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
-#: Characters of remembered words; beyond them a worker starts afresh.
-REMEMBERED = 20_000_000
+#: Words a worker remembers; beyond them it starts afresh.
+REMEMBERED = 500_000
 _NEVER = np.int32(2**31 - 1)
 
 # every byte that is no part of a valid character becomes a character of its own
@@ -79,8 +79,7 @@ class PieceModel:
         whole_text = any(SPACE in p.lstrip(SPACE) for p in self._symbols)
         longest = max((len(p) for p in self._symbols if not p.strip(SPACE)), default=1)
         self._words = re.compile("(?s).+" if whole_text else f" {{{longest}}}(?= )| *[^ ]+| +").findall
-        self._known: dict[str, np.ndarray] = {}
-        self._held = 0
+        self._known: dict[str, bytes] = {}
 
         text = [b"" if library.is_control(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(names)]
         for b, i in enumerate(self._byte_id.tolist()):
@@ -94,37 +93,36 @@ class PieceModel:
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
-        if self._held > REMEMBERED:
+        if len(self._known) > REMEMBERED:
             self._known.clear()
-            self._held = 0
         parted = [self._words(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         new = list(set().union(*parted).difference(self._known))
         if new:
-            self._held += sum(map(len, new))
             self._known.update(zip(new, self._merge(new)))
-        none = np.empty(0, np.int32)
-        return [np.concatenate([self._known[w] for w in words]) if words else none for words in parted]
+        known = self._known
+        return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in parted]
 
-    def _merge(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word, by merge rounds over all words at once."""
+    def _merge(self, words: list[str]) -> list[bytes]:
+        """The 32-bit ids of each word, by merge rounds over all words at once."""
         flat = "".join(words).replace(" ", SPACE)
         symbol = self._char[np.frombuffer(flat.encode("utf-32-le"), np.uint32)]
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        word = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
         # characters that stand side by side in no piece never merge: what lies between such places is merged by itself
         ends = (word[1:] != word[:-1]) | ~np.isin(self._key(symbol[:-1], symbol[1:]), self._touching)
-        part = np.concatenate([[0], np.cumsum(ends)])
-        place = np.arange(len(symbol))
+        part = np.cumsum(np.concatenate([[False], ends]), dtype=np.int32)
+        place = np.arange(len(symbol), dtype=np.int32)
+        rank, whole = np.full(len(symbol), _NEVER), np.zeros(len(symbol), np.int64)  # of each symbol joined with the next one
+        fresh = np.flatnonzero(~ends)
         done = []
-        while len(symbol):
-            rank, whole = self._look_up(symbol, part)
+        while True:
+            rank[fresh], whole[fresh] = self._look_up(symbol[fresh], symbol[fresh + 1])
             starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             best = np.repeat(np.minimum.reduceat(rank, starts), np.diff([*starts, len(part)]))
             over = best == _NEVER
-            if over.any():
-                done.append((place[over], symbol[over]))
-                symbol, part, place, rank, whole, best = (x[~over] for x in (symbol, part, place, rank, whole, best))
-                if not len(symbol):
-                    break
+            done.append((place[over], symbol[over]))
+            symbol, part, place, rank, whole, best = (x[~over] for x in (symbol, part, place, rank, whole, best))
+            if not len(symbol):
+                break
             hit = rank == best
             at = np.arange(len(hit))
             first = hit & ~np.concatenate([[False], hit[:-1]])
@@ -132,21 +130,24 @@ class PieceModel:
             single = np.flatnonzero(merge & self._alone[best])
             if len(single):  # of these, only the leftmost of each part
                 merge[single[1:][part[single[1:]] == part[single[:-1]]]] = False
-            symbol = np.where(merge, whole, symbol)
+            symbol[merge] = whole[merge]
             keep = ~np.concatenate([[False], merge[:-1]])
-            symbol, part, place = symbol[keep], part[keep], place[keep]
+            symbol, part, place, rank, whole, merge = (x[keep] for x in (symbol, part, place, rank, whole, merge))
+            # only pairs with a merged piece have changed
+            rank[merge] = _NEVER
+            fresh = np.flatnonzero((merge[:-1] | merge[1:]) & (part[1:] == part[:-1]))
         order = np.argsort(np.concatenate([p for p, _ in done]), kind="stable")
         place, symbol = (np.concatenate(x)[order] for x in zip(*done))
         ids, lengths = self._ids(symbol)
-        ends = np.cumsum(np.bincount(word[place], weights=lengths, minlength=len(words)).astype(np.int64))
-        return np.split(ids, ends[:-1])
+        ends = np.cumsum(np.bincount(word[place], weights=lengths, minlength=len(words)).astype(np.int64) * 4).tolist()
+        body = ids.tobytes()
+        return [body[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _look_up(self, symbol: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and result of joining each symbol with the next one of its part."""
-        keys = self._key(symbol[:-1], symbol[1:])
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and result of joining each symbol of `left` with that of `right`."""
+        keys = self._key(left, right)
         at = np.minimum(np.searchsorted(self._pairs, keys), len(self._pairs) - 1)
-        joins = (self._pairs[at] == keys) & (part[1:] == part[:-1])
-        return np.append(np.where(joins, self._rank[at], _NEVER), _NEVER), np.append(self._whole[at], 0)
+        return np.where(self._pairs[at] == keys, self._rank[at], _NEVER), self._whole[at]
 
     def _ids(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of symbols in a row, and how many each has: a character without a piece has one for each of its bytes."""
