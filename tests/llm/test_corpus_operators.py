@@ -90,6 +90,29 @@ def test_near_duplicates(docs):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_families_of_loosely_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MEMBERS_AT_ONCE", 7)  # so that hot centres are split
+    rng = np.random.default_rng(4)
+    rows = []
+    for family in range(6):
+        words = [f"f{family}w{i}" for i in range(60)]
+        for _ in range(50):  # every text changes some words of an earlier one: chains and strays arise
+            words = [w if rng.random() > 0.02 else f"x{rng.integers(10**9)}" for w in (words if rng.random() < 0.7 else words[::-1])]
+            rows.append((len(rows), " ".join(words)))
+    grams = [{tuple(t.split()[i : i + 3]) for i in range(58)} for _, t in rows]
+    root = list(range(len(rows)))
+    find = lambda i: i if root[i] == i else find(root[i])
+    for a, x in enumerate(grams):
+        for b, y in enumerate(grams[:a]):
+            if 100 * len(x & y) >= 80 * len(x | y):
+                low, high = sorted((find(a), find(b)))
+                root[high] = low
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.link_similar(frame, 3, 80).collect()}
+    assert got == {i: find(i) for i in range(len(rows))}
+    assert 6 < len(set(got.values())) < 200
+
+
 def test_main_component_does_not_depend_on_row_order(spark):
     rows = [(1, root, 2) for root in (5, 9, 7)] + [(1, 11, 1)]
     for order in (rows, rows[::-1], sorted(rows)):

@@ -8,12 +8,17 @@ sketch of every similar text: texts meet only where a whole block is equal.
 D grows with the size, so texts are sketched per size band, and in the next
 band too if a similar text may lie there.
 
-Texts with equal sets are one node. In each bucket of equal blocks only the
-pairs with the bucket's smallest id are verified first. Pairs inside one
-component need no further look, so what remains are the few members outside a
-bucket's main component; they meet all others of the bucket, filtered by the
-Hamming distance of whole sketches and verified exactly. No pair is capped or
-sampled, and copies are never expanded into all pairs.
+Texts with equal sets are one node. Pairs inside one component need no further
+look, so pairs are verified in three steps, each only between texts that the
+steps before have not joined: first one pair for each text, with the smallest
+id of one of its buckets; then the other pairs with a bucket's smallest id;
+last the few members outside a bucket's main component, which meet all others
+of the bucket. Every pair has to pass the Hamming distance of whole sketches
+and is then compared exactly. No pair is capped or sampled, and copies are
+never expanded into all pairs.
+
+To be compared, texts travel to their partner, at most `MEMBERS_AT_ONCE` with one
+copy of it, so a text with very many partners is spread over tasks.
 
 Words are parted by ASCII white space, with A-Z in lower case. A text of fewer
 words than an n-gram is one n-gram; a text without words, or NULL, has an
@@ -31,16 +36,17 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideway.llm.text import read_documents
 from tideway.operators.components import component_roots
-from tideway.sources.sinks import stage_table
+from tideway.sources.sinks import stage_table, unstage
 
 GRAM = 5
 SIMILARITY = 80
 BAND_RATIO = 1.25
+MEMBERS_AT_ONCE = 1000
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -146,28 +152,37 @@ def _signatures(texts: DataFrame, gram: int, similarity: int) -> DataFrame:
     return texts.mapInArrow(run, "id long, n long, set_key binary, sketch array<long>, keys array<long>")
 
 
-def _sets(texts: DataFrame, gram: int) -> DataFrame:
-    """(id, grams) of each text."""
+def _similar(pairs: DataFrame, texts: DataFrame, gram: int, similarity: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity, staged."""
+    groups = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_AT_ONCE).cast("int").alias("parts"))
+    members = pairs.join(groups, "a").select("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), F.lit(1).alias("role"), F.col("b").alias("id"))
+    centres = groups.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("role"), F.col("a").alias("id"))
+    travels = stage_table(members.unionByName(centres), "travels")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre, sets = None, []
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), _lists([gram_set(t, gram) for t in part.column(1).to_pylist()])], names=["id", "grams"]
-                )
+                found = []
+                for a, role, b, text in zip(*(c.to_pylist() for c in part.columns)):
+                    grams = gram_set(text, gram)
+                    if role:
+                        if any((100 + similarity) * _shared(grams, s) >= similarity * (len(grams) + len(s)) for s in sets):
+                            found.append((a, b))
+                    else:
+                        centre, sets = a, [*(sets if a == centre else []), grams]
+                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    return texts.mapInArrow(run, "id long, grams array<long>")
+    met = texts.join(travels, "id").repartition("a", "part").sortWithinPartitions("a", "part", "role").select("a", "role", "id", "text")
+    links = stage_table(met.mapInArrow(run, "a long, b long"), "links")
+    unstage(travels)
+    return links
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, gram: int, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stage_table(_sets(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]), gram), "gram-sets")
-    a, b = sets.toDF("a", "grams_a"), sets.toDF("b", "grams_b")
-    both = pairs.join(a, "a").join(b, "b")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    total = F.size("grams_a") + F.size("grams_b")
-    return both.where((100 + similarity) * shared >= similarity * total).select("a", "b")
+def _shared(x: np.ndarray, y: np.ndarray) -> int:
+    """How many elements two sorted sets share."""
+    at = np.searchsorted(y, x)
+    return int(np.count_nonzero(y[np.minimum(at, len(y) - 1)] == x)) if len(y) else 0
 
 
 def _possible(similarity: int) -> Column:
@@ -183,11 +198,22 @@ def _possible(similarity: int) -> Column:
 
 
 def _stars(shared: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
-    """The pairs of each bucket's smallest id with its other members that can be similar."""
+    """The pairs (a, b) of each bucket's smallest id with its other members that can be similar; `first` marks one for each b.
+
+    A text has at most as many of them as it has blocks.
+    """
     pairs = shared.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     sketches = signed.select("id", "n", "sketch").dropDuplicates(["id"])
     both = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
-    return both.where(_possible(similarity)).select("a", "b")
+    first = F.col("a") == F.min("a").over(Window.partitionBy("b"))
+    return both.where(_possible(similarity)).select("a", "b", first.alias("first"))
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different components."""
+    a, b = roots.toDF("a", "root_a"), roots.toDF("b", "root_b")
+    both = pairs.join(a, "a", "left").join(b, "b", "left")
+    return both.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
 def _main_parts(parts: DataFrame) -> DataFrame:
@@ -199,11 +225,11 @@ def _main_parts(parts: DataFrame) -> DataFrame:
 
 
 def _strays(shared: DataFrame, roots: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
-    """Unverified pairs of a bucket in different components that sizes and sketches allow to be similar."""
+    """Pairs of a bucket in different components that sizes and sketches allow to be similar, without its smallest id."""
     rows = shared.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     parts = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("members"))
     sketches = signed.select("id", "n", "sketch").dropDuplicates(["id"])
-    mixed = rows.join(_main_parts(parts).where("parts > 1"), "key").join(sketches, "id")
+    mixed = rows.join(_main_parts(parts).where("parts > 1"), "key").where("id > centre").join(sketches, "id")
     a, b = (mixed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "main", "n", "sketch")]) for side in "ab")
     once = (F.col("root_b") == F.col("main_b")) | (F.col("id_a") < F.col("id_b"))
     outside = a.where(F.col("root_a") != F.col("main_a"))
@@ -217,18 +243,27 @@ def link_similar(
 ) -> DataFrame:
     """For each row: id, `n_shingles`, and `component_id`, the smallest id that links of `similarity` percent reach."""
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
-    signed = stage_table(_signatures(texts, gram, similarity), "signatures")
-    nodes = signed.where("n > 0").groupBy("set_key").agg(F.min("id").alias("node"))
-    members = signed.select(F.col("id"), "n", "set_key").join(nodes, "set_key", "left")
-    distinct = signed.join(nodes.select(F.col("node").alias("id"), "set_key"), ["set_key", "id"], "left_semi")
-    buckets = distinct.select("id", F.explode("keys").alias("key")).repartition("key")  # one shuffle serves both uses
+    keyed = stage_table(_signatures(texts, gram, similarity), "signatures")
+    signed = stage_table(keyed.drop("keys"), "sketches")
+    nodes = stage_table(signed.where("n > 0").groupBy("set_key").agg(F.min("id").alias("node")), "nodes")
+    node_ids = nodes.select(F.col("node").alias("id"), "set_key")
+    distinct = signed.join(node_ids, ["set_key", "id"], "left_semi")
+    rows = keyed.join(node_ids, ["set_key", "id"], "left_semi")
+    buckets = rows.select("id", F.explode("keys").alias("key")).repartition("key")  # one shuffle serves both uses
     centres = buckets.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
     shared = stage_table(buckets.join(centres.drop("last"), "key"), "shared-blocks")
+    unstage(keyed)
     stars = stage_table(_stars(shared, distinct, similarity), "stars")
-    found = stage_table(_similar(stars, texts, gram, similarity), "links")
-    strays = stage_table(_strays(shared, component_roots(found, "a", "b"), distinct, similarity), "strays")
-    links = found.unionByName(_similar(strays, texts, gram, similarity))
+    links = _similar(stars.where("first").select("a", "b"), texts, gram, similarity)
+    for step in ("other stars", "strays"):
+        roots = stage_table(component_roots(links, "a", "b"), "roots")
+        open_pairs = _apart(stars.where("not first"), roots) if step == "other stars" else _strays(shared, roots, distinct, similarity)
+        pairs = stage_table(open_pairs, "pairs")
+        links = links.unionByName(_similar(pairs, texts, gram, similarity))
+        unstage(roots, pairs)
+    unstage(shared, stars)
     roots = component_roots(links, "a", "b")
+    members = signed.select("id", "n", "set_key").join(nodes, "set_key", "left")
     return members.join(roots, "node", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "node", "id").alias("component_id")
     )
