@@ -42,19 +42,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(centres), "x", "y")
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal edge lists, whatever their order: the number of edges and two combined 64-bit hashes."""
+    return tuple(edges.agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("lo", "hi")), F.bit_xor(F.xxhash64("hi", F.lit(1), "lo"))
+    ).first())
+
+
 def component_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Map every node that has an edge to the least node of its component.
 
     Returns (node, root). The caller adds isolated nodes (their own root).
-    Runs until a round changes nothing.
+    Runs until a round changes nothing, which the edges' count and combined
+    hashes tell.
     """
     checkpoint_dir(edges.sparkSession)
     e = _canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")), "a", "b").checkpoint()
-    changed = not e.isEmpty()
-    while changed:
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = not (nxt.join(e, ["lo", "hi"], "left_anti").isEmpty() and e.join(nxt, ["lo", "hi"], "left_anti").isEmpty())
-        e = nxt
+    before, now = None, _fingerprint(e)
+    while now[0] and now != before:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, now = now, _fingerprint(e)
     # converged edge lists are stars: (root, member)
     members = e.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
     roots = e.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
