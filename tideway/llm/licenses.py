@@ -9,18 +9,20 @@ the interval of one from a better tier, or of a longer one of its own tier, is
 dropped, so "cc by" inside "cc by nc" says nothing.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in
-lower case. A NULL text is empty: no words, no labels, score 0.
+lower case. A NULL text is empty: no words, no labels, score 0. Every row is
+read by itself: repeated rows give repeated results, an empty table an empty one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import groupby, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm.license_names import OTHER_NAMES, OTHER_SENTENCES
-from tideway.llm.text import let, read_documents, spans
+from tideway.llm.text import let, prefixes, read_documents, spans
 
 _BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -165,24 +167,46 @@ def _detections(line: Column, seen: Column) -> Column:
         ))
 
     def uncovered(found: Column) -> Column:
-        def beats(a: Column, b: Column) -> Column:
-            longer = (a["tier"] == b["tier"]) & (a["end"] - a["start"] > b["end"] - b["start"])
-            return (a["start"] <= b["start"]) & (a["end"] >= b["end"]) & ((a["tier"] < b["tier"]) | longer)
+        # in this order, whatever contains a detection stands before it; the furthest end so far of each tier tells whether something does
+        order = F.sort_array(F.transform(found, lambda d: F.struct(d["start"], (-d["end"]).alias("to"), d["tier"], d["label"], d["score"])))
+        nothing = F.struct(F.lit(-1).alias("end"), F.lit(0).alias("from"))
+        tiers = range(1, 5)
 
-        return F.filter(found, lambda b: ~F.exists(found, lambda a: beats(a, b)))
+        def reach(d: Column) -> Column:
+            here = F.struct((-d["to"]).alias("end"), (-d["start"]).alias("from"))
+            return F.struct(*[F.when(d["tier"] == t, here).otherwise(nothing).alias(f"t{t}") for t in tiers])
+
+        def further(a: Column, b: Column) -> Column:
+            return F.struct(*[F.greatest(a[f"t{t}"], b[f"t{t}"]).alias(f"t{t}") for t in tiers])
+
+        def stands(d: Column, seen: Column) -> Column:
+            here = F.struct((-d["to"]).alias("end"), (-d["start"]).alias("from"))
+            covered = [((d["tier"] > t) & (seen[f"t{t}"]["end"] >= -d["to"])) | ((d["tier"] == t) & (seen[f"t{t}"] > here)) for t in tiers]
+            return F.struct(d["start"], (-d["to"]).alias("end"), d["tier"], d["label"], d["score"], (~reduce(Column.__or__, covered)).alias("kept"))
+
+        def judge(sorted_: Column) -> Column:
+            seen = prefixes(F.transform(sorted_, reach), F.struct(*[nothing.alias(f"t{t}") for t in tiers]), further)
+            kept = F.filter(F.zip_with(sorted_, seen, stands), lambda d: d["kept"])
+            return F.transform(kept, lambda d: F.struct(*[d[c] for c in ("start", "end", "tier", "label", "score")]))
+
+        return F.when(F.size(found) < 2, found).otherwise(let(order, judge))
 
     tried = F.filter(rules, lambda r: F.arrays_overlap(r["keywords"], seen))
     return let(F.flatten(F.transform(tried, apply)), uncovered)
 
 
+def _spaces(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" ")))
+
+
 def scan_licenses(text: Column) -> Column:
     """Struct of `places` (label and word position of each listed phrase) and `detections` of the rules."""
     body = F.coalesce(text, F.lit(""))
 
     def scan(line: Column, seen: Column) -> Column:
         def places(phrase: str, label: str) -> Column:
-            return F.transform(spans(line, f" {phrase}(?= )"), lambda s: F.struct(
-                F.lit(label).alias("label"), (F.size(F.split(F.substr(line, F.lit(1), s["start"]), " ")) - 1).cast("long").alias("word")
+            return F.transform(spans(line, f" {phrase}(?= )", _spaces), lambda s: F.struct(
+                F.lit(label).alias("label"), s["start"].cast("long").alias("word")
             ))
 
         return F.struct(

@@ -8,7 +8,8 @@ shortly before a span raises its score.
 
 Patterns start only where a run of their characters starts (or where the last
 match ended) and never give characters back, so a very long run without a
-match is read once. A NULL text is empty and holds nothing.
+match is read once. A NULL text is empty and holds nothing. Every row is read
+by itself: repeated rows give repeated results, an empty table an empty one.
 """
 
 from __future__ import annotations
@@ -47,7 +48,8 @@ KINDS = {
         0.9, "mail|contact|write",
     ),
     "ip": ("[0-9]\\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.6, "ip|address|host|server"),
-    "card": ("[0-9]", r"(?<![0-9])[0-9]++(?:[ -][0-9]++)*+", 0.7, "card|visa|pay|credit"),
+    # the run before it has to end and 12 digits to follow, so that tables of short numbers propose little
+    "card": ("[0-9]", r"(?<![0-9])(?<![0-9][ -])(?=(?:[0-9][ -]?){12})[0-9]++(?:[ -][0-9]++)*+", 0.7, "card|visa|pay|credit"),
     "phone": ("\\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, "phone|call|tel|fax|mobile"),
     "iban": (
         "[A-Z]{2}[0-9]{2}",
@@ -109,17 +111,15 @@ def _found(text: Column, kind: str) -> Column:
     gate, pattern, score, near = KINDS[kind]
 
     def scored(s: Column) -> Column:
-        since = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substr(text, since + 1, s["start"] - since)
         return F.struct(
             s["start"].alias("start"),
             F.lit(list(KINDS).index(kind)).alias("rank"),
             s["end"].alias("end"),
             F.lit(kind).alias("kind"),
-            F.when(before.rlike(rf"(?i)\b(?:{near})"), F.lit(min(1.0, score + CONTEXT_SCORE))).otherwise(F.lit(score)).alias("score"),
+            F.when(s["before"].rlike(rf"(?i)\b(?:{near})"), F.lit(min(1.0, score + CONTEXT_SCORE))).otherwise(F.lit(score)).alias("score"),
         )
 
-    proposed = F.filter(spans(text, pattern), lambda s: _confirmed(kind, s["hit"]))
+    proposed = F.filter(spans(text, pattern, context=CONTEXT_CHARS), lambda s: _confirmed(kind, s["hit"]))
     out = F.transform(proposed, scored)
     if kind not in BASE_KINDS:
         out = F.filter(out, lambda s: s["score"] >= MIN_SCORE)
