@@ -3,6 +3,9 @@
 Each stage reads all rows that the one before it kept, and its result is
 written as Parquet before the next one starts. All stages but the last return
 the columns of `documents`.
+
+NULL and empty texts fail the quality rules and go with the first stage. Of
+repeated rows one stays. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideway.llm import exact_dedup, mixing, near_duplicates, packing, quality_rules
 from tideway.llm.text import read_documents
-from tideway.sources.sinks import stage_table
+from tideway.sources.sinks import stage_table, unstage
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +55,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the `documents` table of a corpus folder."""
-    docs = read_documents(spark, sf_dir)
+    docs, before = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
         docs = stage_table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        if before is not None:
+            unstage(before)
+        before = docs
     return docs

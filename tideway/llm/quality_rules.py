@@ -175,7 +175,7 @@ def _scatter(rows: DataFrame) -> DataFrame:
 def _start(rows: DataFrame) -> DataFrame:
     """Medians and median absolute deviations: a start that no third of the rows can move far."""
     d = range(len(VECTOR))
-    medians = rows.groupBy("stratum").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"m{i}") for i, c in enumerate(VECTOR)])
+    medians = stage_table(rows.groupBy("stratum").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"m{i}") for i, c in enumerate(VECTOR)]), "medians")
     spread = rows.join(medians, "stratum").groupBy("stratum").agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in d],
         *[F.percentile_approx(F.abs(F.col(VECTOR[i]) - F.col(f"m{i}")), 0.5, 1000).alias(f"s{i}") for i in d],
@@ -190,15 +190,22 @@ def fit_mcd(measured: DataFrame, core: float = CORE, min_group: int = MIN_GROUP,
     `scale` makes the median squared distance of a stratum that of a normal
     cloud, which undoes the narrowing that comes from fitting on the core.
     """
-    strata = _strata(measured, min_group)
+    # what is joined to the rows is staged: its size is then known, a small table is broadcast, and no large stratum meets in one task
+    strata = stage_table(_strata(measured, min_group), "strata")
     rows = measured.where(~F.col("base_failed")).join(strata, _GROUP).select("stratum", *VECTOR)
-    now = stage_table(_whiten(_start(rows)), "mcd")
-    moved = 1.0
-    while moved > tolerance:
+
+    def concentrate(now: DataFrame) -> DataFrame:
         near = rows.join(now, "stratum").withColumn("d2", _distance())
-        reach = near.groupBy("stratum").agg(F.percentile_approx("d2", core, 1000).alias("reach"))
+        reach = stage_table(near.groupBy("stratum").agg(F.percentile_approx("d2", core, 1000).alias("reach")), "reach")
         core_rows = near.join(reach, "stratum").where(F.col("d2") <= F.col("reach"))
         new = stage_table(_whiten(_scatter(core_rows)), "mcd")
+        unstage(reach)
+        return new
+
+    now = concentrate(stage_table(_whiten(_start(rows)), "mcd"))  # the start is no covariance, so the fit is compared from here on
+    moved = 1.0
+    while moved > tolerance:
+        new = concentrate(now)
         sizes = new.select("stratum", _shrinkage().alias("after")).join(now.select("stratum", _shrinkage().alias("before")), "stratum")
         moved = sizes.agg(F.max(F.col("after") - F.col("before"))).first()[0] or 0.0  # falls: concentrating never widens the scatter
         unstage(now)
