@@ -6,7 +6,9 @@ two sets. The similarity bound and the sizes limit that difference to some D.
 A sketch cut into D + 1 blocks therefore agrees in at least one block with the
 sketch of every similar text: texts meet only where a whole block is equal.
 D grows with the size, so texts are sketched per size band, and in the next
-band too if a similar text may lie there.
+band too if a similar text may lie there. A few blocks more than D + 1 are cut, so similar
+texts agree in that many more, and every text may leave out as many of its
+blocks: those that most texts have, such as a passage that many documents share.
 
 Texts with equal sets are one node. Pairs inside one component need no further
 look, so pairs are verified in three steps, each only between texts that the
@@ -31,6 +33,7 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 from zlib import crc32
 
@@ -47,6 +50,7 @@ GRAM = 5
 SIMILARITY = 80
 BAND_RATIO = 1.25
 MEMBERS_AT_ONCE = 1000
+PASSES = 2
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -94,19 +98,19 @@ def _blocks(band: int, similarity: int) -> tuple[int, int]:
     most = 2 * end * (100 - similarity) // (100 + similarity)
     blocks = most + 1
     empty = blocks * math.exp(-end / BAND_RATIO / blocks)
-    spare = math.ceil(empty + 3 * math.sqrt(empty)) if most else 0
+    spare = math.ceil(empty + 3 * math.sqrt(empty)) + most // 4 if most else 0
     return blocks + spare, spare
 
 
-def block_keys(grams: np.ndarray, similarity: int) -> np.ndarray:
-    """Bucket keys of a set: one per sketch block, for its size band and the next if similar sets reach it.
+def block_keys(grams: np.ndarray, similarity: int) -> tuple[np.ndarray, list[int]]:
+    """Bucket keys of a set, one per sketch block, and how many of each band it may leave out.
 
-    A block's key is the XOR of its odd bits' hashes. Equal pairs of bits
-    cancel, as they do in the sketch, so no bit array is needed. Empty blocks
-    are left out if there are no more of them than spare blocks: a similar set
-    then agrees in a block that is not empty.
+    There are keys for its size band and for the next if similar sets reach it;
+    the last two bits of a key tell the bands apart. A block's key is the XOR
+    of its odd bits' hashes. Equal pairs of bits cancel, as they do in the
+    sketch, so no bit array is needed. Empty blocks are the first to be left out.
     """
-    keys = []
+    keys, spares = [], [0] * 4
     for band in range(_band(len(grams)), _band(len(grams) * 100 // similarity) + 1):
         blocks, spare = _blocks(band, similarity)
         block = (grams % np.uint64(blocks)).astype(np.int64)
@@ -115,13 +119,15 @@ def block_keys(grams: np.ndarray, similarity: int) -> np.ndarray:
         values = np.zeros(blocks, np.uint64)
         values[filled] = np.bitwise_xor.reduceat(_mix(grams[order] >> np.uint64(8)), starts)
         use = np.arange(blocks) if blocks - len(filled) > spare else filled
-        keys.append(_mix(values[use] + _mix(use.astype(np.uint64) + np.uint64(band << 32))))
-    return np.concatenate(keys)
+        spares[band % 4] = spare - (blocks - len(use))
+        mixed = _mix(values[use] + _mix(use.astype(np.uint64) + np.uint64(band << 32)))
+        keys.append(mixed & ~np.uint64(3) | np.uint64(band % 4))
+    return np.concatenate(keys), spares
 
 
 def parity_sketch(grams: np.ndarray) -> np.ndarray:
-    """All n-grams XORed into a bit sketch: a power of two of 64-bit numbers, with at least a bit for each n-gram."""
-    bits = 64 << max(2, (len(grams) // 64).bit_length())
+    """All n-grams XORed into a bit sketch: a power of two of 64-bit numbers, with at least two bits for each n-gram."""
+    bits = 64 << max(2, (len(grams) // 32).bit_length())
     odd = np.bincount((grams >> np.uint64(40)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
@@ -132,24 +138,58 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
+def _stage_texts(rows: DataFrame, name: str) -> DataFrame:
+    """`stage_table` for Python stages that read texts: they get 1000 at a time, which bounds the memory of a worker."""
+    conf, key = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(key)
+    conf.set(key, "1000")
+    try:
+        return stage_table(rows, name)
+    finally:
+        conf.set(key, before)
+
+
 def _signatures(texts: DataFrame, gram: int, similarity: int) -> DataFrame:
-    """Per text: id, `n` (set size), `set_key`, `sketch` and bucket `keys`."""
+    """Per text: id, `n` (set size), `set_key`, `sketch`, bucket `keys`, and `spares`, how many keys of each band it may leave out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                sets = [gram_set(t, gram) for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                        _lists([parity_sketch(s) for s in sets]),
-                        _lists([block_keys(s, similarity) if len(s) else s for s in sets]),
-                    ],
-                    names=["id", "n", "set_key", "sketch", "keys"],
-                )
-
-    return texts.mapInArrow(run, "id long, n long, set_key binary, sketch array<long>, keys array<long>")
+            sets = [gram_set(t, gram) for t in batch.column(1).to_pylist()]
+            keys = [block_keys(s, similarity) if len(s) else (s, [0] * 4) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    _lists([parity_sketch(s) for s in sets]),
+                    _lists([k for k, _ in keys]), pa.array([n for _, n in keys], pa.list_(pa.int32())),
+                ],
+                names=["id", "n", "set_key", "sketch", "keys", "spares"],
+            )
+
+    return texts.mapInArrow(run, "id long, n long, set_key binary, sketch array<long>, keys array<long>, spares array<int>")
+
+
+def _shared_blocks(rows: DataFrame) -> DataFrame:
+    """(id, key, centre) of all blocks that bring texts together; `centre` is the smallest id with the key.
+
+    Keys go through the shuffle in `PASSES` parts, so it never holds all of
+    them. A text leaves out its most common keys, as many as it may; both
+    texts of a pair order theirs alike, so the rarest key that they share stays.
+    """
+    parts = []
+    for i in range(PASSES):
+        keys = rows.select("id", "spares", F.explode("keys").alias("key")).where(F.shiftrightunsigned("key", 2) % PASSES == i)
+        keyed = keys.repartition("key")  # one shuffle serves both uses
+        common = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+        parts.append(stage_table(keyed.join(common, "key"), "common-keys"))
+    band = F.col("key").bitwiseAND(F.lit(3))
+    place = F.row_number().over(Window.partitionBy("id", band).orderBy(F.desc("texts"), F.desc("key")))  # a text's own blocks
+    ranked = reduce(DataFrame.unionByName, parts).withColumn("place", place)
+    kept = ranked.where(F.col("place") > F.col("spares")[band.cast("int")]).select("id", "key").repartition("key")
+    centres = kept.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
+    shared = stage_table(kept.join(centres.drop("last"), "key"), "shared-blocks")
+    unstage(*parts)
+    return shared
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, gram: int, similarity: int) -> DataFrame:
@@ -162,19 +202,18 @@ def _similar(pairs: DataFrame, texts: DataFrame, gram: int, similarity: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, sets = None, []
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                found = []
-                for a, role, b, text in zip(*(c.to_pylist() for c in part.columns)):
-                    grams = gram_set(text, gram)
-                    if role:
-                        if any((100 + similarity) * _shared(grams, s) >= similarity * (len(grams) + len(s)) for s in sets):
-                            found.append((a, b))
-                    else:
-                        centre, sets = a, [*(sets if a == centre else []), grams]
-                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+            found = []
+            for a, role, b, text in zip(*(c.to_pylist() for c in batch.columns)):
+                grams = gram_set(text, gram)
+                if role:
+                    if any((100 + similarity) * _shared(grams, s) >= similarity * (len(grams) + len(s)) for s in sets):
+                        found.append((a, b))
+                else:
+                    centre, sets = a, [*(sets if a == centre else []), grams]
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     met = texts.join(travels, "id").repartition("a", "part").sortWithinPartitions("a", "part", "role").select("a", "role", "id", "text")
-    links = stage_table(met.mapInArrow(run, "a long, b long"), "links")
+    links = _stage_texts(met.mapInArrow(run, "a long, b long"), "links")
     unstage(travels)
     return links
 
@@ -188,13 +227,28 @@ def _shared(x: np.ndarray, y: np.ndarray) -> int:
 def _possible(similarity: int) -> Column:
     """Whether the sizes and sketches of two sets, n_a, n_b, sketch_a and sketch_b, leave room for the similarity.
 
-    Sketches of different lengths say nothing, so those pairs stay.
+    A sketch of twice the length is folded first: its halves, XORed, are the
+    sketch of half the length. With sizes further apart sketches say nothing.
     """
-    flips = F.zip_with("sketch_a", "sketch_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    flipped = F.aggregate(flips, F.lit(0), lambda total, n: total + n)
-    near = (100 + similarity) * flipped <= (100 - similarity) * (F.col("n_a") + F.col("n_b"))
+    xor = lambda a, b: a.bitwiseXOR(b)
+
+    def flipped(a: Column, b: Column) -> Column:
+        return F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda total, flips: total + F.bit_count(flips))
+
+    def folded(sketch: Column) -> Column:
+        size = F.size(sketch).cast("int")
+        return F.zip_with(F.slice(sketch, F.lit(1), F.shiftright(size, 1)), F.slice(sketch, F.shiftright(size, 1) + 1, F.shiftright(size, 1)), xor)
+
+    longer = F.size("sketch_a") - F.size("sketch_b")
+    flips = (
+        F.when(longer == 0, flipped(F.col("sketch_a"), F.col("sketch_b")))
+        .when(longer == F.size("sketch_b"), flipped(folded(F.col("sketch_a")), F.col("sketch_b")))
+        .when(-longer == F.size("sketch_a"), flipped(F.col("sketch_a"), folded(F.col("sketch_b"))))
+        .otherwise(0)
+    )
+    near = (100 + similarity) * flips <= (100 - similarity) * (F.col("n_a") + F.col("n_b"))
     sizes = 100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")
-    return sizes & F.when(F.size("sketch_a") != F.size("sketch_b"), True).otherwise(near)
+    return sizes & near
 
 
 def _stars(shared: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
@@ -243,15 +297,13 @@ def link_similar(
 ) -> DataFrame:
     """For each row: id, `n_shingles`, and `component_id`, the smallest id that links of `similarity` percent reach."""
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
-    keyed = stage_table(_signatures(texts, gram, similarity), "signatures")
-    signed = stage_table(keyed.drop("keys"), "sketches")
+    keyed = _stage_texts(_signatures(texts, gram, similarity), "signatures")
+    signed = stage_table(keyed.drop("keys", "spares"), "sketches")
     nodes = stage_table(signed.where("n > 0").groupBy("set_key").agg(F.min("id").alias("node")), "nodes")
     node_ids = nodes.select(F.col("node").alias("id"), "set_key")
-    distinct = signed.join(node_ids, ["set_key", "id"], "left_semi")
-    rows = keyed.join(node_ids, ["set_key", "id"], "left_semi")
-    buckets = rows.select("id", F.explode("keys").alias("key")).repartition("key")  # one shuffle serves both uses
-    centres = buckets.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
-    shared = stage_table(buckets.join(centres.drop("last"), "key"), "shared-blocks")
+    copies = stage_table(signed.select("id", "set_key").join(node_ids, ["set_key", "id"], "left_anti"), "copies")
+    distinct, rows = (t.where("n > 0").join(copies, ["set_key", "id"], "left_anti") for t in (signed, keyed))
+    shared = _shared_blocks(rows)
     unstage(keyed)
     stars = stage_table(_stars(shared, distinct, similarity), "stars")
     links = _similar(stars.where("first").select("a", "b"), texts, gram, similarity)

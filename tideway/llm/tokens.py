@@ -18,7 +18,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words a worker remembers; beyond them it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 #: Byte-level tokenizers write bytes that are no printable Latin-1 character as letters from U+0100 on.
