@@ -3,8 +3,8 @@
 Stages, each a DataFrame over the previous ones:
 
 1. `milestones`: per (device, brand) first times of each funnel step.
-2. `identify`: link a device to an account by its own user id, or by its lead
-   e-mail when it has none, and label it prospect or new user.
+2. `identify`: link a device to accounts by its own user id and by its lead
+   e-mail, and label it prospect or new user.
 3. `first_touches`: the earliest eligible tagged visit of each device.
 4. `backfill_missing_users`: an organic stand-in row for recent accounts no
    device links to.
@@ -122,13 +122,15 @@ def _accounts(users: DataFrame, prefix: str, key: str) -> DataFrame:
 
 
 def identify(visitors: DataFrame, users: DataFrame, variant: str = "default") -> DataFrame:
-    """Link each device row to an account and label its lifecycle.
+    """Link each device row to its accounts and label its lifecycle.
 
-    Cookie link: the device's own user id is an account id. E-mail link, only
-    for devices with no user id: the lead e-mail equals an account e-mail
-    exactly, one output row per matching account. Most devices have neither,
-    so both joins spread the rows without a key. A device that signed in
-    before tracking started is dropped.
+    Cookie link: the device's own user id is an account id. E-mail link, for
+    rows with a brand: the lead e-mail equals an account e-mail exactly, one
+    output row per matching account, also where the device has a user id. The
+    cookie account's fields come first; what it lacks is taken from the
+    e-mail account. Most devices have neither, so both joins spread the rows
+    without a key. A device whose first event follows its account's creation
+    is dropped.
 
     `variant="term"` labels conversions only by whether an account exists
     and keeps user ids that have no account as prospects.
@@ -136,22 +138,20 @@ def identify(visitors: DataFrame, users: DataFrame, variant: str = "default") ->
     cookie = _accounts(users, "_c_", "_id")
     email = _accounts(users.where(F.col("email").isNotNull()), "_e_", "email")
     v = join_known(visitors, cookie, F.col("user_id"), "_c_key", spread="anonymous_id")
-    lead_email = F.when(F.col("user_id").isNull(), F.col("user_email"))
+    lead_email = F.when(F.col("brand").isNotNull(), F.col("user_email"))
     v = join_known(v, email, lead_email, "_e_key", spread="anonymous_id")
 
-    has_cookie = F.col("_c_id").isNotNull()
-
-    def pick(field: str) -> Column:
-        return F.when(has_cookie, F.col(f"_c_{field}")).otherwise(F.col(f"_e_{field}"))
+    def either(field: str) -> Column:
+        return F.coalesce(F.col(f"_c_{field}"), F.col(f"_e_{field}"))
 
     linked = v.select(
         *[c for c in MILESTONE_COLUMNS if c not in ("user_id", "first_user_id_at")],
         F.col("user_id").alias("_own_user_id"),
         F.coalesce(F.col("user_id"), F.col("_e_id")).alias("user_id"),
-        pick("created").alias("user_created_at"),
-        pick("reg").alias("registration_domain"),
-        pick("admin").alias("is_admin"),
-        pick("pro").alias("is_pro"),
+        either("created").alias("user_created_at"),
+        either("reg").alias("registration_domain"),
+        either("admin").alias("is_admin"),
+        either("pro").alias("is_pro"),
         F.coalesce(F.col("first_user_id_at"), F.col("_e_created")).alias("first_user_id_at"),
         F.col("_e_id").alias("_email_account"),
     )
@@ -177,19 +177,20 @@ def identify(visitors: DataFrame, users: DataFrame, variant: str = "default") ->
 def first_touches(identity: DataFrame, events: DataFrame) -> DataFrame:
     """Attribute every identity row with a brand to its first eligible touch.
 
-    A touch is a credit-eligible event of the same device (any brand) dated
-    on or after the date of the row's first event and, for new users, on or
-    before the account's creation date. The first touch is the least
-    (time, event id). Rows without one are Organic at their first event.
+    A touch is a credit-eligible event of the same device (any brand). For
+    new users it must be dated from the row's first event to the account's
+    creation, both days included; for prospects every date counts, as their
+    first event is only the first for that brand. The first touch is the
+    least (time, event id). Rows without one are Organic at their first event.
 
     Each device's touches are first reduced to the earliest of each day, so
     the range join sees at most one candidate per device-day even for a
     device that produced a third of all events.
     """
     visitors = identity.where(F.col("brand").isNotNull())
+    bounded = F.col("user_type") == POST
     visitors = visitors.withColumns({
-        "_lo": F.to_date("first_event_at"),
-        "_hi": F.when(F.col("user_type") == POST, F.to_date("user_created_at")),
+        "_lo": F.when(bounded, F.to_date("first_event_at")), "_hi": F.when(bounded, F.to_date("user_created_at")),
     })
     windows = visitors.select("anonymous_id", "_lo", "_hi").distinct()
     touch = F.struct(
@@ -204,7 +205,7 @@ def first_touches(identity: DataFrame, events: DataFrame) -> DataFrame:
     )
     in_window = (
         (windows["anonymous_id"] == daily["anonymous_id"])
-        & (daily["_day"] >= windows["_lo"])
+        & (windows["_lo"].isNull() | (daily["_day"] >= windows["_lo"]))
         & (windows["_hi"].isNull() | (daily["_day"] <= windows["_hi"]))
     )
     best = (
@@ -215,7 +216,7 @@ def first_touches(identity: DataFrame, events: DataFrame) -> DataFrame:
     )
     joined = visitors.join(
         best,
-        (visitors["anonymous_id"] == best["_ba"]) & (visitors["_lo"] == best["_blo"]) & visitors["_hi"].eqNullSafe(best["_bhi"]),
+        (visitors["anonymous_id"] == best["_ba"]) & visitors["_lo"].eqNullSafe(best["_blo"]) & visitors["_hi"].eqNullSafe(best["_bhi"]),
         "left",
     )
     found = F.col("_t").isNotNull()

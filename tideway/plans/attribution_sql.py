@@ -47,14 +47,14 @@ def _identity(variant: str) -> str:
 linked as (
   select m.*, m.user_id as own_user_id, m.first_event_at as m_first_event_at, e._id as e_id,
          coalesce(m.user_id, e._id) as linked_user,
-         case when c._id is not null then c.created_at else e.created_at end as created,
-         case when c._id is not null then c.registration_domain else e.registration_domain end as reg,
-         case when c._id is not null then c.segment_user_profile_is_admin else e.segment_user_profile_is_admin end as adm,
-         case when c._id is not null then c.segment_user_profile_is_pro else e.segment_user_profile_is_pro end as pro,
+         coalesce(c.created_at, e.created_at) as created,
+         coalesce(c.registration_domain, e.registration_domain) as reg,
+         coalesce(c.segment_user_profile_is_admin, e.segment_user_profile_is_admin) as adm,
+         coalesce(c.segment_user_profile_is_pro, e.segment_user_profile_is_pro) as pro,
          coalesce(m.first_user_id_at, e.created_at) as fuid
   from milestones m
   left join app_users c on m.user_id = c._id
-  left join app_users e on m.user_id is null and m.user_email = e.email
+  left join app_users e on m.brand is not null and m.user_email = e.email
 ),
 identity as (
   select anonymous_id, brand, unq_users, linked_user as user_id, created as user_created_at, user_email,
@@ -69,7 +69,7 @@ identity as (
 
 _TOUCH = """
 visitors as (
-  select *, row_number() over () as rid, cast(first_event_at as date) as lo,
+  select *, row_number() over () as rid, case when user_type = 'user-created-post-rudder' then cast(first_event_at as date) end as lo,
          case when user_type = 'user-created-post-rudder' then cast(user_created_at as date) end as hi
   from identity where brand is not null
 ),
@@ -78,7 +78,7 @@ best as (
          t.utm_source as t_src, t.utm_campaign as t_campaign, t.utm_term as t_term, t.url as t_url
   from visitors v join unified t
     on t.anonymous_id = v.anonymous_id and t.is_non_email_source
-   and cast(t.timestamp_utc as date) >= v.lo and (v.hi is null or cast(t.timestamp_utc as date) <= v.hi)
+   and (v.lo is null or cast(t.timestamp_utc as date) >= v.lo) and (v.hi is null or cast(t.timestamp_utc as date) <= v.hi)
   qualify row_number() over (partition by v.rid order by t.timestamp_utc, t.id, t.channel nulls first,
       t.source nulls first, t.utm_medium nulls first, t.utm_source nulls first, t.utm_campaign nulls first,
       t.utm_term nulls first, t.url nulls first) = 1

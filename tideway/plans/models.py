@@ -57,10 +57,12 @@ def signup_scores(events: DataFrame, users: DataFrame, train_before: dt.datetime
                   score_to: dt.datetime) -> DataFrame:
     """Probability that a device creates an account within 30 days, from its first 24 hours.
 
-    Trained (logistic regression) on devices first seen before `train_before`
-    whose lifecycle is prospect or new user; scores devices first seen in
-    [score_from, score_to).
+    Covers devices whose lifecycle is prospect or new user, also those
+    without a brand. Trained (logistic regression) on those first seen before
+    `train_before`; scores those first seen in [score_from, score_to).
     """
+    no_brand = "(none)"  # so that rows without a brand meet in joins, too
+    events = events.withColumn("brand", F.coalesce("brand", F.lit(no_brand)))
     visits = milestones(events)
     ident = identify(visits, users).where(F.col("user_type").isin(PROSPECT, POST))
     label = (
@@ -73,30 +75,28 @@ def signup_scores(events: DataFrame, users: DataFrame, train_before: dt.datetime
     )
     feats = early_behaviour(events, visits).join(visits.select("anonymous_id", "brand", "first_event_at"),
                                                  ["anonymous_id", "brand"])
-    feats = feats.withColumn("brand_key", F.coalesce("brand", F.lit("(none)")))
     numeric = _numeric(feats, ())
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("brand_key", "early_channel")]
-    encoder = OneHotEncoder(inputCols=["brand_key_ix", "early_channel_ix"], outputCols=["brand_oh", "channel_oh"],
+    feats = feats.join(labelled.drop("first_event_at"), ["anonymous_id", "brand"])
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("brand", "early_channel")]
+    encoder = OneHotEncoder(inputCols=["brand_ix", "early_channel_ix"], outputCols=["brand_oh", "channel_oh"],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*numeric, "brand_oh", "channel_oh"], outputCol="features")
     model = LogisticRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label")
-    train = feats.join(labelled.drop("first_event_at"), ["anonymous_id", "brand"]).where(
-        F.col("first_event_at") < F.lit(train_before)
-    )
+    train = feats.where(F.col("first_event_at") < F.lit(train_before))
     fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(train)
     scoring = feats.where((F.col("first_event_at") >= F.lit(score_from)) & (F.col("first_event_at") < F.lit(score_to)))
     scored = fitted.transform(scoring)
-    return scored.select("anonymous_id", "brand", vector_to_array("probability")[1].alias("score"))
+    return scored.select("anonymous_id", F.nullif("brand", F.lit(no_brand)).alias("brand"), vector_to_array("probability")[1].alias("score"))
 
 
 def first_year_forecast(values: DataFrame, raw_ledger: DataFrame, train: tuple[dt.datetime, dt.datetime],
                         score: tuple[dt.datetime, dt.datetime]) -> DataFrame:
     """Predicted first-year revenue of each user from their first 30 days.
 
-    Gradient-boosted trees with absolute loss learn the conditional median of
-    the revenue still to come after day 30 (first-year value minus the 30-day
-    value); the prediction adds it to the 30-day value, so where the
-    features carry no signal it falls back to carrying that value forward.
+    Gradient-boosted trees with squared loss learn the mean of the revenue
+    still to come after day 30 (first-year value minus the 30-day value); the
+    prediction adds it to the 30-day value. Means add up, so the sum over a
+    campaign's users is the revenue to expect from them together.
     """
     base = values.where(F.col("brand").isNotNull())
     lines = raw_ledger.select("user_id", "brand", "shipment_created_at", "order_id", "price_cents")
@@ -116,8 +116,8 @@ def first_year_forecast(values: DataFrame, raw_ledger: DataFrame, train: tuple[d
     numeric = ["day7_ltv", "day30_ltv", "orders30", "lines30", "negative30", "pro", "vip"]
     indexer = StringIndexer(inputCol="brand_key", outputCol="brand_ix", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*numeric, "brand_ix"], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="_rest", lossType="absolute", maxIter=40, maxDepth=4,
-                       seed=7)
+    gbt = GBTRegressor(featuresCol="features", labelCol="_rest", lossType="squared", maxIter=20, maxDepth=3,
+                       stepSize=0.1, minInstancesPerNode=50, seed=7)
     created = F.col("user_created_at")
     training = feats.where((created >= F.lit(train[0])) & (created <= F.lit(train[1]))).withColumn(
         "_rest", F.col("year1_ltv") - F.col("day30_ltv")

@@ -131,8 +131,11 @@ def resolve_clubs_legacy(ledger: DataFrame, clubs: DataFrame) -> DataFrame:
     return out.drop("_su", "_n", "_max", "_club").select(*lines.columns, *club_cols)
 
 
-def clean_referrals(referrals: DataFrame) -> DataFrame:
-    """Normalized referral fields, a display label and a real-referral flag, all read from the raw text."""
+def referral_fields() -> dict[str, Column]:
+    """Normalized referral fields, a display label and a real-referral flag, all read from the raw text.
+
+    A row without any referral text is labelled 'None' with flag 0.
+    """
     net, comp, agent = F.col("travel_network"), F.col("travel_company"), F.col("agent_name")
 
     def filled(c: Column) -> Column:
@@ -149,15 +152,19 @@ def clean_referrals(referrals: DataFrame) -> DataFrame:
     )
     flag = F.when(real(net) | real(comp) | real(agent), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     any_text = (comp != "") | (net != "") | (agent != "") | (net != "None")
-    return referrals.select(
-        "order_id",
-        F.when((net == "") | (net == "None"), F.lit(None).cast("string")).otherwise(net).alias("travel_network"),
-        F.when(comp == "", F.lit(None).cast("string")).otherwise(comp).alias("travel_company"),
-        F.when(agent == "", F.lit(None).cast("string")).otherwise(agent).alias("agent_name"),
-        F.when(any_text, F.lit(True)).alias("travel_referral"),
-        info.alias("travel_referral_info"),
-        flag.alias("travel_referral_cleanup_flag"),
-    )
+    return {
+        "travel_network": F.when((net == "") | (net == "None"), F.lit(None).cast("string")).otherwise(net),
+        "travel_company": F.when(comp == "", F.lit(None).cast("string")).otherwise(comp),
+        "agent_name": F.when(agent == "", F.lit(None).cast("string")).otherwise(agent),
+        "travel_referral": F.when(any_text, F.lit(True)),
+        "travel_referral_info": info,
+        "travel_referral_cleanup_flag": flag,
+    }
+
+
+def clean_referrals(referrals: DataFrame) -> DataFrame:
+    """Every referral with its cleaned fields."""
+    return referrals.select("order_id", *[c.alias(name) for name, c in referral_fields().items()])
 
 
 def partner_label(pro_name: Column, is_travel_agent: Column, micro_site: Column, cleanup_flag: Column) -> Column:
@@ -181,8 +188,9 @@ def partner_ledger(ledger: DataFrame, clubs: DataFrame, users: DataFrame, sites:
     s = sites.select(F.col("_id").alias("_site"), F.col("name").alias("micro_site"),
                      F.col("sub_domain").alias("micro_site_subdomain"))
     rows = join_known(rows, s, F.col("micro_site_id"), "_site", spread="internal_transaction_id").drop("_site")
-    r = clean_referrals(referrals).withColumnRenamed("order_id", "_ref_order")
+    r = referrals.select(F.col("order_id").alias("_ref_order"), "travel_network", "travel_company", "agent_name")
     rows = rows.join(r, rows["internal_order_id"] == r["_ref_order"], "left").drop("_ref_order")
+    rows = rows.withColumns(referral_fields())  # after the join, so that lines without a referral are labelled too
     rows = flag_first_transaction(rows)
     return rows.withColumns({
         "financial_month": F.trunc("transaction_financial_date", "month"),
