@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pyarrow.parquet as pq
 from tests.helpers import same_rows
 from tideway.plans import finance, refresh
-from tideway.plans.events import apply_event_batches, insert_new_events
-from tideway.sources.sinks import VersionedTable
+from tideway.plans.events import insert_new_events
 from tideway.streaming.finance import stream_finance_daily
 
 
-def test_insert_only_merge_is_idempotent(spark, scratch):
-    target = spark.createDataFrame([("t", "a", 1, "x")], "table_name string, id string, loaded_at int, v string")
-    batches = spark.createDataFrame(
+def test_merge_writes_only_its_own_batches(spark, scratch):
+    schema = "table_name string, id string, loaded_at int, v string, batch_id string"
+    first = spark.createDataFrame([("t", "a", 1, "x", "b0"), ("t", "d", 1, "d", "b0")], schema)
+    later = spark.createDataFrame(
         [("t", "a", 5, "changed", "b1"), ("t", "b", 3, "old", "b1"), ("t", "b", 4, "new", "b1"), ("t", "b", 9, "later", "b2"),
-         ("t", "c", 2, "c", "b2")],
-        "table_name string, id string, loaded_at int, v string, batch_id string",
-    )
-    table = VersionedTable(spark, os.path.join(scratch, "events"))
-    table.commit(target)
-    assert apply_event_batches(table, batches) == 2
-    first = sorted(tuple(r) for r in table.read().collect())
-    assert first == [("t", "a", 1, "x"), ("t", "b", 4, "new"), ("t", "c", 2, "c")]
-    assert apply_event_batches(table, batches) == 0
-    again = insert_new_events(table.read(), batches)
-    assert sorted(tuple(r) for r in again.collect()) == first
+         ("t", "c", 2, "c", "b2")], schema)
+    path = f"{scratch}/events"
+    insert_new_events(spark, path, first)
+    kept = set(os.listdir(f"{path}/batch_id=b0"))
+    expected = [("t", "a", 1, "x", "b0"), ("t", "b", 4, "new", "b1"), ("t", "c", 2, "c", "b2"), ("t", "d", 1, "d", "b0")]
+    for again in (later, later, later.where("batch_id = 'b1'"), later.where("batch_id = 'b2'")):
+        assert sorted(tuple(r) for r in insert_new_events(spark, path, again).collect()) == expected
+    assert set(os.listdir(f"{path}/batch_id=b0")) == kept
+
+
+def test_append_merge_keeps_the_first_version_that_counts(spark, tiny):
+    from tideway.plans.events import event_append_merge
+    from tideway.sources.tables import read_source
+
+    split, best = dt.datetime(2024, 9, 1), {}
+    for table in ("page_views", "track_events"):
+        for r in read_source(spark, tiny, table).select("id", "loaded_at").collect():
+            best.setdefault((table, r["id"]), []).append(r["loaded_at"])
+    expected = {}
+    for key, loads in best.items():
+        history = [t for t in loads if t < split]
+        day = min(t.date() for t in loads)
+        expected[key] = max(history or [t for t in loads if t.date() == day])
+    assert {(r["table_name"], r["id"]): r["loaded_at"] for r in event_append_merge(spark, tiny).collect()} == expected
 
 
 def _split_landing(src: str, dest: str, name: str, parts: int) -> None:
@@ -75,6 +89,26 @@ def test_daily_refresh_resumes_after_a_stop(spark, tiny, scratch):
     assert dict(straight)["web_events_unify"] == web_events_unify(spark, tiny).count()
 
 
+def test_two_feed_streams_go_on_with_new_files(spark, tiny, scratch):
+    from tideway.plans.attribution import visitor_milestones
+    from tideway.plans.spend import all_spend
+    from tideway.sources.tables import read_source
+    from tideway.streaming import events, spend
+
+    names = ["page_views", "track_events", *spend.FEEDS]
+    landing, live = os.path.join(scratch, "landing"), os.path.join(scratch, "live")
+    for name in names:
+        _split_landing(tiny, landing, name, 2)
+        os.makedirs(os.path.join(live, f"{name}.parquet"))
+    for part in (0, 1):  # both feeds get new files before the second run
+        for name in names:
+            shutil.copy(os.path.join(landing, f"{name}.parquet", f"part-{part:03d}.parquet"), os.path.join(live, f"{name}.parquet"))
+        visits = events.stream_visitor_milestones(spark, live, f"{scratch}/visits")
+        paced = spend.stream_spend_pacing(spark, live, f"{scratch}/spend")
+    assert same_rows(visits.collect(), visitor_milestones(spark, tiny).select(*events.STREAM_MILESTONE_COLUMNS).collect())
+    assert same_rows(paced.collect(), spend.pacing(all_spend(*(read_source(spark, tiny, f) for f in spend.FEEDS))).select(paced.columns).collect())
+
+
 def test_event_stream_survives_a_restart(spark, small, scratch):
     from tideway.plans.events import unify_events
     from tideway.sources.tables import read_source

@@ -9,6 +9,8 @@ version of an event can never come back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from tideway.functions.classify import UTM_LABELS, with_utm_labels
 from tideway.functions.text import lookup
 from tideway.functions.urls import landing_url, registrable_domain, url_host
 from tideway.operators.top1 import first_per_key
+from tideway.session import checkpoint_dir
+from tideway.sources.sinks import read_partitions, replace_partitions
 from tideway.sources.tables import read_source
 
 # A revenue text is a plain decimal: optional sign, digits, optional point and digits, spaces around.
@@ -288,35 +292,38 @@ def approx_top_landing_pages(spark, sf_dir: str) -> DataFrame:
     return top_landing_pages(read_source(spark, sf_dir, "page_views"))
 
 
-def insert_new_events(target: DataFrame | None, batches: DataFrame, keys: tuple[str, ...] = ("table_name", "id")) -> DataFrame:
-    """Insert-only merge of one or more pending load batches into an event table.
+def insert_new_events(spark, path: str, batches: DataFrame, keys: tuple[str, ...] = ("table_name", "id")) -> DataFrame:
+    """Insert-only merge of load batches into the event table at `path`; returns the table.
 
-    A batch row whose key the target already holds is ignored (no update).
-    Among new keys, the earliest pending batch (`batch_id`) that carries the
-    key wins, and within it the row with the greatest `loaded_at`. Applying
-    several pending batches in one pass gives the same table as applying
-    them one after another, and re-applying any batch changes nothing.
+    The table is partitioned by `batch_id` (text), and a merge writes only the
+    partitions of its own batches. A row whose key another batch has brought
+    is ignored (no update). Among new keys the earliest batch that carries the
+    key wins, and within it the row with the greatest `loaded_at`. So several
+    batches at once give the same table as one after another, and a batch
+    applied again, also after a stop half-way, replaces itself by equal rows.
     """
-    cols = [c for c in batches.columns if c != "batch_id"]
-    fresh = batches if target is None else batches.join(target.select(*keys), list(keys), "left_anti")
-    chosen = first_per_key(fresh, list(keys), [F.col("batch_id").asc(), F.col("loaded_at").desc()]).select(*cols)
-    return chosen if target is None else target.select(*cols).unionByName(chosen)
-
-
-def apply_event_batches(table, batches: DataFrame) -> int:
-    """Apply every batch of `batches` (column `batch_id`) not yet recorded as applied.
-
-    `table` is a `VersionedTable`. The new version is committed first and the
-    batches are recorded afterwards; a run stopped in between re-applies
-    them on restart, which changes nothing because the merge is insert-only.
+    chosen = first_per_key(batches, list(keys), [F.col("batch_id").asc(), F.col("loaded_at").desc()])
+    held = read_partitions(spark, path, like=chosen)
+    if held is not None:
+        other = held.select(*keys, F.col("batch_id").alias("_other"))
+        same = [chosen[k] == other[k] for k in keys]
+        chosen = chosen.join(other, reduce(Column.__and__, same) & (chosen["batch_id"] != other["_other"]), "left_anti")
+    replace_partitions(chosen, path, ["batch_id"])
+    return read_partitions(spark, path, like=chosen)
+
+
+def event_append_merge(spark, sf_dir: str, history_until: dt.datetime = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc),
+                       path: str | None = None) -> DataFrame:
+    """A kept event table from the landed loads: the history up to a date, then the loads of each later day merged in.
+
+    The history holds the latest version of each event loaded before
+    `history_until`; later days only add events that it does not hold.
     """
-    applied = set(table.marks())
-    pending = batches.where(~F.col("batch_id").isin(*applied)) if applied else batches
-    ids = [r["batch_id"] for r in pending.select("batch_id").distinct().collect()]
-    if not ids:
-        return 0
-    merged = insert_new_events(table.read(), pending.where(F.col("batch_id").isin(*ids)))
-    table.commit(merged)
-    for b in ids:
-        table.mark(str(b))
-    return len(ids)
+    path = path or f"{checkpoint_dir(spark)}/event-append-merge-{uuid.uuid4().hex}"
+    columns = ["id", "loaded_at", "anonymous_id", "user_id", "timestamp"]
+    rows = stacked_tables(*_feeds(spark, sf_dir), columns)
+    cut = F.lit(history_until)
+    day = F.when(F.col("loaded_at") >= cut, F.date_format("loaded_at", "yyyy-MM-dd")).otherwise("history")
+    batches = rows.withColumn("batch_id", day)
+    insert_new_events(spark, path, batches.where(F.col("loaded_at") < cut))
+    return insert_new_events(spark, path, batches.where(F.col("loaded_at") >= cut)).select("table_name", *columns)

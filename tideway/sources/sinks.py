@@ -93,35 +93,6 @@ class VersionedTable:
         folder = self._fs.read_text(f"{self._commits}/{v:012d}").strip()
         return self.spark.read.parquet(f"{self.base}/{folder}")
 
-    def append_part(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> int:
-        """Add `df` as part `version` of an append-only log, unless that part is already committed.
-
-        All parts live under one folder, partitioned by a per-attempt part
-        name (and `partition_by`), so one scan reads the whole log and filters
-        on partition columns prune it; files of an attempt that never
-        committed are ignored by readers.
-        """
-        if self.is_committed(version):
-            return version
-        from pyspark.sql import functions as F
-
-        part = f"{version:012d}-{uuid.uuid4().hex[:12]}"
-        cols = ["_part", *(partition_by or [])]
-        df.withColumn("_part", F.lit(part)).write.mode("append").partitionBy(*cols).parquet(f"{self.base}/log")
-        self._fs.write_text(f"{self._commits}/{version:012d}", f"log/_part={part}")
-        return version
-
-    def read_all(self) -> DataFrame | None:
-        """Every committed part of an append-only log, as one scan."""
-        from pyspark.sql import functions as F
-
-        versions = self.versions()
-        if not versions:
-            return None
-        parts = [self._fs.read_text(f"{self._commits}/{v:012d}").strip().split("_part=", 1)[1] for v in versions]
-        rows = self.spark.read.option("basePath", f"{self.base}/log").parquet(f"{self.base}/log")
-        return rows.where(F.col("_part").cast("string").isin(*parts)).drop("_part")
-
     def commit(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> int:
         """Write `df` as `version` (default: next number) unless that version is already committed."""
         if version is None:
@@ -158,6 +129,25 @@ def read_published(spark: SparkSession, base: str) -> DataFrame | None:
     return VersionedTable(spark, base).read()
 
 
+def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
+    """Write `df` into the Parquet table at `path`, replacing exactly the partitions that it has rows for.
+
+    Spark moves the new files into place when all are written, so a table may
+    be read while some of its partitions are made anew from it, and a write that
+    is repeated after a stop replaces itself.
+    """
+    gathered = df.hint("rebalance", *by)
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def read_partitions(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame | None:
+    """The table that `replace_partitions` has written at `path`, with the schema of `like` if given; None before the first write."""
+    if not _Fs(spark, path).exists(path):
+        return None
+    reader = spark.read if like is None else spark.read.schema(like.schema)
+    return reader.parquet(path)
+
+
 def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write an intermediate result as Parquet in the session's checkpoint folder and read it back.
 

@@ -1,10 +1,11 @@
 """Streaming web events and per-device milestones.
 
-The event state is an append-only log of conformed rows (one committed part
-per micro-batch, so a batch costs a write of its own size); the unified
-table is the latest version per (feed, id) read from that log, so a
-re-delivery replaces the earlier version whenever it arrives. Device
-summaries are recomputed only for the devices a batch touched.
+The event state is a log of conformed rows with a partition for each
+micro-batch, so a batch costs a write of its own size and a repeated one
+replaces itself; the unified table is the latest version per (feed, id) read
+from that log, so a re-delivery replaces the earlier version whenever it
+arrives. Device summaries are recomputed only for the devices a batch touched
+and written only to their partitions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tideway.config import DEFAULT, Settings
 from tideway.plans.attribution import milestones
 from tideway.plans.events import conform_feeds, keep_tracked, label_events, latest_per_feed
 from tideway.session import checkpoint_dir
-from tideway.sources.sinks import VersionedTable
+from tideway.sources.sinks import read_partitions, replace_partitions, stage_table, unstage
 from tideway.sources.tables import read_source_stream, schema_of
 from tideway.streaming.runner import run_available
 
@@ -38,73 +39,61 @@ def device_bucket(col: str = "anonymous_id"):
 
 
 class EventLog:
-    """Conformed, labelled event rows of every delivery, appended per micro-batch.
+    """Conformed, labelled event rows of every delivery, partitioned by source table, micro-batch and device bucket.
 
-    Parts are partitioned by device bucket, so work restricted to a few
-    devices reads only their buckets.
+    Work restricted to a few devices reads only their buckets.
     """
 
     def __init__(self, spark, base: str, settings: Settings = DEFAULT):
-        self.table = VersionedTable(spark, base)
-        self.settings = settings
+        self.spark, self.path, self.settings = spark, base, settings
 
-    def append(self, rows: DataFrame, batch_key: int) -> bool:
-        """Append one batch of conformed rows; False if this batch was already appended."""
-        if self.table.is_committed(batch_key):
-            return False
-        labelled = label_events(rows, self.settings).withColumn("_bucket", device_bucket())
-        self.table.append_part(labelled, batch_key, partition_by=["_bucket"])
-        return True
+    def append(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Log one micro-batch of conformed rows of the source table `name`."""
+        labelled = label_events(rows, self.settings).withColumns({"_table": F.lit(name), "_batch": F.lit(batch_id), "_bucket": device_bucket()})
+        replace_partitions(labelled, self.path, ["_table", "_batch", "_bucket"])
 
     def rows(self) -> DataFrame | None:
-        return self.table.read_all()
-
-    def latest(self) -> DataFrame | None:
-        """Latest delivery of each (feed, id), before the tracked-domain and time filters."""
-        rows = self.rows()
-        return None if rows is None else latest_per_feed(rows)
+        return read_partitions(self.spark, self.path)
 
     def unified(self) -> DataFrame | None:
-        latest = self.latest()
-        return None if latest is None else keep_tracked(latest, self.settings)
+        """Latest delivery of each (feed, id), of tracked domains and times."""
+        rows = self.rows()
+        return None if rows is None else keep_tracked(latest_per_feed(rows), self.settings)
 
 
 def _empty(spark, name: str) -> DataFrame:
     return spark.createDataFrame([], schema_of(name))
 
 
-def _feed_sink(log: EventLog, spark, name: str, offset: int, after=None):
+def _feed_sink(log: EventLog, spark, name: str, after=None):
     other = "track_events" if name == "page_views" else "page_views"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         feeds = (batch, _empty(spark, other)) if name == "page_views" else (_empty(spark, other), batch)
-        key = offset + batch_id
-        appended = log.append(conform_feeds(*feeds), key)
+        log.append(conform_feeds(*feeds), name, batch_id)
         if after is not None:
-            after(batch, key, appended)
+            after(batch)
 
     return sink
 
 
 def stream_events(spark, sf_dir: str, base: str, settings: Settings = DEFAULT, after=None) -> EventLog:
-    """Stream both tracking tables into the event log under `base` (resumable)."""
+    """Stream both tracking tables into the event log under `base` (resumable); `after` is called with each batch once it is logged."""
     log = EventLog(spark, f"{base}/events", settings)
-    for i, name in enumerate(("page_views", "track_events")):
+    for name in ("page_views", "track_events"):
         stream = read_source_stream(spark, sf_dir, name)
-        run_available(stream, _feed_sink(log, spark, name, (i + 1) * 10**9, after), f"{base}/_checkpoints/{name}")
+        run_available(stream, _feed_sink(log, spark, name, after), f"{base}/_checkpoints/{name}")
     return log
 
 
 class MilestoneTable:
-    """Per-device milestone summaries, replaced for the devices each batch touches."""
+    """Per-device milestone summaries, partitioned by device bucket; a batch replaces the buckets of its devices."""
 
     def __init__(self, spark, base: str):
-        self.table = VersionedTable(spark, base)
+        self.spark, self.path = spark, base
 
-    def refresh(self, log: EventLog, touched: DataFrame, key: int) -> None:
-        if self.table.is_committed(key):
-            return
-        devices = touched.select("anonymous_id").distinct().withColumn("_bucket", device_bucket())
+    def refresh(self, log: EventLog, touched: DataFrame) -> None:
+        devices = stage_table(touched.select("anonymous_id").distinct().withColumn("_bucket", device_bucket()), "devices")
         rows = log.rows()
         # only events that ever sat on a touched device can change its summary:
         # de-duplicate just their versions instead of the whole history. The
@@ -116,13 +105,18 @@ class MilestoneTable:
         events = keep_tracked(latest_per_feed(versions), log.settings).join(
             devices, ["_bucket", "anonymous_id"], "left_semi"
         )
-        fresh = milestones(events)
-        current = self.table.read()
-        kept = fresh if current is None else current.join(devices, "anonymous_id", "left_anti").unionByName(fresh)
-        self.table.commit(kept, version=key)
+        # a device that has lost all its events keeps a row without a first event, so that its bucket is written too
+        fresh = devices.join(milestones(events), "anonymous_id", "left")
+        current = read_partitions(self.spark, self.path, like=fresh)
+        if current is not None:
+            kept = current.where(F.col("_bucket").isin(*buckets)).join(devices, ["_bucket", "anonymous_id"], "left_anti")
+            fresh = kept.unionByName(fresh)
+        replace_partitions(fresh, self.path, ["_bucket"])
+        unstage(devices)
 
     def read(self) -> DataFrame | None:
-        return self.table.read()
+        table = read_partitions(self.spark, self.path)
+        return None if table is None else table.where("first_event_at is not null")
 
 
 # ---- jobs over a landing folder -------------------------------------------------------------
@@ -142,15 +136,12 @@ def stream_visitor_milestones(spark, sf_dir: str, base: str | None = None) -> Da
     """Device milestones kept current as tracking events stream in."""
     base = base or _base(spark, "stream-visitor-milestones")
     summaries = MilestoneTable(spark, f"{base}/milestones")
-    holder: dict = {}
+    log = EventLog(spark, f"{base}/events")
 
-    def after(batch: DataFrame, key: int, appended: bool) -> None:
-        log = holder["log"]
+    def after(batch: DataFrame) -> None:
         ids = batch.select("id").distinct()
         earlier = log.rows().join(ids, "id", "left_semi").select("anonymous_id")
-        touched = batch.select("anonymous_id").unionByName(earlier)
-        summaries.refresh(log, touched, key)
+        summaries.refresh(log, batch.select("anonymous_id").unionByName(earlier))
 
-    holder["log"] = EventLog(spark, f"{base}/events")
     stream_events(spark, sf_dir, base, after=after)
     return summaries.read().select(*STREAM_MILESTONE_COLUMNS)

@@ -1,11 +1,11 @@
 """Daily finance KPIs kept current as ledger lines stream in.
 
 Distinct counts and the order rules depend on a whole group, so a batch
-cannot be folded into running totals. Instead every line is kept in an
-append-only log, and each micro-batch recomputes exactly the groups
-(brand, carrier, display name, payment method, day) its lines belong to,
-replacing those rows of the metrics table. A late cancellation for an old
-day therefore updates that day's row.
+cannot be folded into running totals. Instead every line is logged in the
+partition of its month and micro-batch, and each batch recomputes exactly the
+groups (brand, carrier, display name, payment method, day) its lines belong
+to, replacing only those months of the metrics table. A late cancellation for
+an old day therefore updates that day's row, and a repeated batch replaces itself.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tideway.plans.finance import METRIC_KEYS, finance_metrics
 from tideway.plans.ledger import normalize_ledger
 from tideway.session import checkpoint_dir
-from tideway.sources.sinks import VersionedTable
+from tideway.sources.sinks import read_partitions, replace_partitions
 from tideway.sources.tables import read_source_stream
 from tideway.streaming.runner import run_available
 
@@ -35,30 +35,25 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> object:
 
 class FinanceStream:
     def __init__(self, spark, base: str):
-        self.lines = VersionedTable(spark, f"{base}/lines")
-        self.metrics = VersionedTable(spark, f"{base}/metrics")
+        self.spark, self.lines, self.metrics = spark, f"{base}/lines", f"{base}/metrics"
 
     def sink(self, batch: DataFrame, batch_id: int) -> None:
-        if self.metrics.is_committed(batch_id):
-            return
-        clean = normalize_ledger(batch).withColumn("_month", F.trunc("transaction_financial_date", "month"))
-        # the log is partitioned by financial month, so recomputing the touched
-        # groups reads only the months this batch touched (dynamic pruning)
-        self.lines.append_part(clean, batch_id, partition_by=["_month"])
+        month = F.trunc("transaction_financial_date", "month")
+        clean = normalize_ledger(batch).withColumns({"_month": month, "_batch": F.lit(batch_id)})
+        replace_partitions(clean, self.lines, ["_month", "_batch"])
         groups = clean.select(*GROUP, "_month").distinct()
-        all_lines = self.lines.read_all()
+        all_lines = read_partitions(self.spark, self.lines, like=clean)
         cond = [all_lines["_month"] == groups["_month"]] + [all_lines[k].eqNullSafe(groups[k]) for k in GROUP]
-        affected = all_lines.join(groups, cond, "left_semi").drop("_month")
-        fresh = finance_metrics(affected, "transaction_financial_date")
-        current = self.metrics.read()
-        if current is None:
-            table = fresh
-        else:
-            g = groups.withColumnRenamed("transaction_financial_date", "report_date")
-            keys = (*METRIC_KEYS, "report_date")
-            kept = current.join(g, _null_safe_keys(current, g, keys), "left_anti")
-            table = kept.unionByName(fresh)
-        self.metrics.commit(table, version=batch_id)
+        affected = all_lines.join(groups, cond, "left_semi").drop("_month", "_batch")
+        table = finance_metrics(affected, "transaction_financial_date").withColumn("_month", F.trunc("report_date", "month"))
+        current = read_partitions(self.spark, self.metrics, like=table)
+        if current is not None:
+            months = groups.select("_month").distinct()
+            g = groups.drop("_month").withColumnRenamed("transaction_financial_date", "report_date")
+            kept = current.join(months, "_month", "left_semi")
+            kept = kept.join(g, _null_safe_keys(kept, g, (*METRIC_KEYS, "report_date")), "left_anti")
+            table = kept.select(table.columns).unionByName(table)
+        replace_partitions(table, self.metrics, ["_month"])
 
 
 def stream_finance_daily(spark, sf_dir: str, base: str | None = None) -> DataFrame:
@@ -66,4 +61,4 @@ def stream_finance_daily(spark, sf_dir: str, base: str | None = None) -> DataFra
     base = base or f"{checkpoint_dir(spark)}/stream-finance-{uuid.uuid4().hex}"
     job = FinanceStream(spark, base)
     run_available(read_source_stream(spark, sf_dir, "ledger_lines"), job.sink, f"{base}/_checkpoint")
-    return job.metrics.read()
+    return read_partitions(spark, job.metrics).drop("_month")

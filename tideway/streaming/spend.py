@@ -1,10 +1,10 @@
 """Month-to-date spend pacing kept current as ad report rows stream in.
 
-Report rows of both feeds are appended to logs; each micro-batch rebuilds
-the pacing table from the logged rows. Spend reports are campaign-day
-grained (their size follows the number of campaigns and days, not traffic),
-and the Google campaign directory depends on every report date, so the
-rebuild reads the whole, small, log.
+Report rows of both feeds are logged, a partition for each micro-batch, and
+the pacing table is computed from the log when it is read. Spend reports are
+campaign-day grained (their size follows the number of campaigns and days, not
+traffic), and the Google campaign directory depends on every report date, so
+the log is small and any new row can change any month.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tideway.plans.spend import all_spend
 from tideway.session import checkpoint_dir
-from tideway.sources.sinks import VersionedTable
+from tideway.sources.sinks import read_partitions, replace_partitions
 from tideway.sources.tables import read_source_stream, schema_of
 from tideway.streaming.runner import run_available
 
@@ -34,32 +34,19 @@ def pacing(spend: DataFrame) -> DataFrame:
     return daily.withColumn("month_to_date", F.sum("day_spend").over(w))
 
 
-class PacingStream:
-    def __init__(self, spark, base: str):
-        self.spark = spark
-        self.logs = {f: VersionedTable(spark, f"{base}/{f}") for f in FEEDS}
-        self.table = VersionedTable(spark, f"{base}/pacing")
-
-    def _rows(self, feed: str) -> DataFrame:
-        df = self.logs[feed].read_all()
-        return df if df is not None else self.spark.createDataFrame([], schema_of(feed))
-
-    def sink_for(self, feed: str, offset: int):
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            key = offset + batch_id
-            if self.table.is_committed(key):
-                return
-            self.logs[feed].append_part(batch, batch_id)
-            self.table.commit(pacing(all_spend(self._rows(FEEDS[0]), self._rows(FEEDS[1]))), version=key)
-
-        return sink
+def current_pacing(spark, base: str) -> DataFrame:
+    """The pacing table over every report row logged under `base`."""
+    logs = [read_partitions(spark, f"{base}/{feed}") for feed in FEEDS]
+    rows = [spark.createDataFrame([], schema_of(feed)) if log is None else log.drop("_batch") for feed, log in zip(FEEDS, logs)]
+    return pacing(all_spend(*rows))
 
 
 def stream_spend_pacing(spark, sf_dir: str, base: str | None = None) -> DataFrame:
     """Month-to-date spend per brand and source from ad reports read as streams."""
     base = base or f"{checkpoint_dir(spark)}/stream-spend-{uuid.uuid4().hex}"
-    job = PacingStream(spark, base)
-    for i, feed in enumerate(FEEDS):
-        run_available(read_source_stream(spark, sf_dir, feed), job.sink_for(feed, (i + 1) * 10**9),
-                      f"{base}/_checkpoints/{feed}")
-    return job.table.read().select("brand", "source", "month", "spend_date", "day_spend", "month_to_date")
+    for feed in FEEDS:
+        def sink(batch: DataFrame, batch_id: int, path: str = f"{base}/{feed}") -> None:
+            replace_partitions(batch.withColumn("_batch", F.lit(batch_id)), path, ["_batch"])
+
+        run_available(read_source_stream(spark, sf_dir, feed), sink, f"{base}/_checkpoints/{feed}")
+    return current_pacing(spark, base).select("brand", "source", "month", "spend_date", "day_spend", "month_to_date")
