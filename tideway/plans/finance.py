@@ -203,6 +203,11 @@ def finance_metrics_financial(spark, sf_dir: str) -> DataFrame:
     return finance_metrics(_clean_ledger(spark, sf_dir), "transaction_financial_date")
 
 
+def finance_metrics_estimated_delivery(spark, sf_dir: str) -> DataFrame:
+    """Finance KPIs by estimated delivery date alone, to plan for coming deliveries."""
+    return finance_metrics(_clean_ledger(spark, sf_dir), "shipment_estimated_delivery_date")
+
+
 def finance_report(spark, sf_dir: str) -> DataFrame:
     """Finance KPIs on the financial, estimated-delivery and actual-delivery dates, stacked."""
     return finance_metrics_by_bases(_clean_ledger(spark, sf_dir))

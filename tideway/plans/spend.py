@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.config import DEFAULT
@@ -26,6 +26,32 @@ AD_SPEND_COLUMNS = ("spend_date", "channel", "source", "brand", "campaign", "cam
 PLATFORMS = {"bing": ("Paid Search", "Bing"), "facebook": ("Paid Social", "Facebook")}
 
 
+def campaign_history(google: DataFrame) -> DataFrame:
+    """Which account, campaign and budget name each Google campaign had on which days, and its spend under them.
+
+    A version is a run of report days with equal names; days without a report
+    don't end it, and a name that returns starts a new one. Versions of a
+    campaign neither overlap nor leave gaps, so spend joined by day counts once.
+    """
+    names = {"customer_id": "customer_id", "account_name": "customer_descriptive_name", "campaign_name": "campaign_name",
+             "budget_name": "campaign_budget_name"}
+    days = google.select(
+        "campaign_id", "segments_date", "metrics_cost_micros", "metrics_impressions", "metrics_clicks",
+        *[F.col(c).alias(name) for name, c in names.items()],
+    ).distinct()
+    by_day = Window.partitionBy("campaign_id").orderBy("segments_date")  # at most a row for each day
+    now = F.struct(*names)
+    changed = ~now.eqNullSafe(F.lag(now).over(by_day))
+    runs = days.withColumn("changed", changed.cast("bigint")).withColumn("version", F.sum("changed").over(by_day))
+    versions = runs.groupBy("campaign_id", "version", *names).agg(
+        F.min("segments_date").alias("valid_from"),
+        F.count_distinct("segments_date").alias("report_days"),
+        (F.sum("metrics_cost_micros") / 1_000_000).alias("spend"),
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("campaign_id").orderBy("version"))
+    return versions.select("campaign_id", "version", *names, "valid_from", F.date_sub(following, 1).alias("valid_to"), "report_days", "spend")
+
+
 def campaign_directory(google: DataFrame) -> DataFrame:
     """Each Google campaign's brand (account name) and budget name, as distinct pairs.
 
@@ -178,6 +204,11 @@ def _platforms(spark, sf_dir):
     return read_source(spark, sf_dir, "platform_spend_daily")
 
 
+def campaign_history_job(spark, sf_dir: str) -> DataFrame:
+    """Names of every Google campaign by validity period, with its spend then."""
+    return campaign_history(_google(spark, sf_dir))
+
+
 def campaign_directory_job(spark, sf_dir: str) -> DataFrame:
     """Google campaign directory: brand and budget name per campaign."""
     return campaign_directory(_google(spark, sf_dir))

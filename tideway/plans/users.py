@@ -160,6 +160,18 @@ def _segment(spark, sf_dir, column: str, dimension: Column | None = None, min_us
     return out.select("brand", column, "total_users", *SEGMENT_MEANS)
 
 
+def segment_ltv_channel(spark, sf_dir: str) -> DataFrame:
+    """Mean LTV per brand and the marketing channel that won the user; users no tracked visit of that brand explains are left out."""
+    from tideway.plans.attribution import prospect_attribution
+
+    won = prospect_attribution(spark, sf_dir).where("user_id is not null").select(
+        F.col("user_id").alias("_user"), F.col("brand").alias("_brand"), "channel"
+    )
+    values = user_value(spark, sf_dir)
+    same = (values["user_id"] == won["_user"]) & values["brand"].eqNullSafe(won["_brand"])
+    return segment_ltv(values.join(won, same), F.col("channel"), "channel").select("brand", "channel", "total_users", *SEGMENT_MEANS)
+
+
 def segment_ltv_city(spark, sf_dir: str) -> DataFrame:
     """Mean LTV per brand and home city."""
     return _segment(spark, sf_dir, "user_geo")
