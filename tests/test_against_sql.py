@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import duck_over
 from tests.helpers import same_rows
 from tideway import sql_statement
-from tideway.plans import attribution, campaigns, events, finance, partners, shipments, spend, travelers, users
+from tideway.plans import attribution, campaigns, events, finance, journeys, parcels, partners, shipments, spend, travelers, users
 from tideway.streaming import events as stream_events
 from tideway.streaming import finance as stream_finance
 from tideway.streaming import spend as stream_spend
@@ -74,6 +74,13 @@ JOBS = {
     "user_home_zip": shipments.user_home_zip,
     "shipment_facts": shipments.shipment_facts,
     "delivery_delay_by_carrier": shipments.delivery_delay_by_carrier,
+    "campaign_step_costs": campaigns.campaign_step_costs,
+    "adgroup_efficiency": campaigns.adgroup_efficiency,
+    "shipment_exceptions": parcels.shipment_exceptions,
+    "lane_padding_advice": parcels.lane_padding_advice,
+    "carrier_refund_claims": parcels.carrier_refund_claims,
+    "order_billing_reconciliation": parcels.order_billing_reconciliation,
+    "web_sessions": journeys.web_sessions,
     "stream_web_events": stream_events.stream_web_events,
     "stream_visitor_milestones": stream_events.stream_visitor_milestones,
     "stream_finance_daily": stream_finance.stream_finance_daily,

@@ -92,3 +92,46 @@ def test_metrics_by_estimated_delivery_equal_their_part_of_the_report(spark, tin
     alone = finance.finance_metrics_estimated_delivery(spark, tiny)
     report = finance.finance_report(spark, tiny).where("report_date_type = 'shipment_estimated_delivery_date'")
     assert same_rows(alone.collect(), report.select(alone.columns).collect())
+
+
+def test_abandoned_checkouts_follow_late_events(spark, small, scratch):
+    """Two runs of the stream, with the rows dealt so that later ones change what was listed, end at the plain answer."""
+    from tideway.plans.events import unify_events
+    from tideway.streaming.events import stream_abandoned_checkouts
+
+    tracks, live = read_source(spark, small, "track_events"), f"{scratch}/live"
+    read_source(spark, small, "app_users").write.parquet(f"{live}/app_users.parquet")
+    tracks.where("event <> 'purchase' or event is null").coalesce(1).write.parquet(f"{live}/track_events.parquet")
+    early = {r["event_id"] for r in stream_abandoned_checkouts(spark, live, f"{scratch}/state").collect()}
+    tracks.where("event = 'purchase'").coalesce(1).write.mode("append").parquet(f"{live}/track_events.parquet")
+    got = stream_abandoned_checkouts(spark, live, f"{scratch}/state").collect()
+
+    events = unify_events(read_source(spark, small, "page_views").limit(0), tracks).collect()
+    emails = {r["_id"]: r["email"] for r in read_source(spark, small, "app_users").collect()}
+    day, newest, steps = dt.timedelta(days=1), max(e["timestamp_utc"] for e in events), defaultdict(list)
+    for e in events:
+        steps[e["anonymous_id"], e["brand"]].append(e)
+    expected = []
+    for e in events:
+        t = e["timestamp_utc"]
+        if e["event"] == "begin_checkout" and t <= newest - day and not any(
+            t <= o["timestamp_utc"] <= t + day and (
+                o["event"] == "purchase" or o["event"] == "begin_checkout" and (o["timestamp_utc"], o["id"]) > (t, e["id"]))
+            for o in steps[e["anonymous_id"], e["brand"]]
+        ):
+            expected.append((e["id"], e["anonymous_id"], e["brand"], e["user_id"], emails.get(e["user_id"]), t))
+    assert same_rows(got, expected) and expected
+    assert early - {r["event_id"] for r in got}  # a late purchase has withdrawn rows
+
+
+def test_unfinished_checkouts_at_the_edges(spark):
+    t = dt.datetime(2024, 5, 1, 23, 0)
+    rows = [
+        ("a", "exact", None, "begin_checkout", t), ("b", "exact", None, "purchase", t + dt.timedelta(hours=24)),
+        ("c", "late", "x", "begin_checkout", t), ("d", "late", "x", "purchase", t + dt.timedelta(hours=24, seconds=1)),
+        ("e", "tie", "x", "begin_checkout", t), ("f", "tie", "x", "begin_checkout", t),
+        ("g", "same", "x", "begin_checkout", t), ("h", "same", "x", "purchase", t),
+        ("i", "other", "x", "begin_checkout", t), ("j", "other", "y", "purchase", t),
+    ]
+    events = spark.createDataFrame(rows, "id string, anonymous_id string, brand string, event string, timestamp_utc timestamp").selectExpr("*", "cast(null as string) user_id")
+    assert {r["event_id"] for r in journeys.unfinished_checkouts(events).collect()} == {"c", "f", "i"}

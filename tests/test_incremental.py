@@ -168,7 +168,29 @@ def test_partitioned_tables_are_written_in_few_files(spark, scratch):
     from tideway.sources.sinks import publish, read_published
 
     rows = spark.range(0, 6000, numPartitions=12).selectExpr("id", "id % 3 as month")
-    publish(rows, f"{scratch}/table", partition_by=["month"])
+    publish(rows, f"{scratch}/table", "monday", partition_by=["month"])
     table = read_published(spark, f"{scratch}/table")
     assert table.count() == 6000
     assert len(table.inputFiles()) == 3
+
+
+def test_readers_see_the_newest_complete_data(spark, scratch):
+    from tideway.sources.sinks import publish, read_published
+
+    table = f"{scratch}/table"
+    assert read_published(spark, table) is None
+    publish(spark.range(3), table, "monday")
+    publish(spark.range(5), table, "tuesday")
+    unfinished = f"{table}/wednesday/half"
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    assert read_published(spark, table).count() == 5
+    assert read_published(spark, table, "monday").count() == 3
+    assert read_published(spark, table, "wednesday") is None
+
+
+def test_a_view_follows_the_published_table(spark, tiny, scratch):
+    for run in ("monday", "tuesday"):
+        job = refresh.DailyRefresh(spark, tiny, scratch, refresh.Settings(), run, database="default")
+        job.publish("ledger_normalize", spark.createDataFrame([(run, dt.date(2024, 5, 1))], "day string, financial_month date"))
+        assert [r["day"] for r in spark.table("default.ledger_normalize").collect()] == [run]
+    spark.sql("DROP VIEW default.ledger_normalize")

@@ -22,6 +22,9 @@ FUNNEL_COUNTS = (
 REVENUE = (("revenue_day7", "ltv_day7"), ("revenue_day14", "ltv_day14"), ("revenue_day30", "ltv_day30"),
            ("revenue_day60", "ltv_day60"), ("revenue_day90", "ltv_day90"), ("revenue_total", "ltv_full"))
 
+FUNNEL_MEASURES = ("prospects", "users", *(name for name, _ in FUNNEL_COUNTS), *(name for name, _ in REVENUE))
+SPEND_MEASURES = ("spend", *(f"spend_day{n}" for n in DEFAULT.spend_horizons_days))
+
 CAMPAIGN_KEYS = ("brand", "attribution_date", "source", "utm_campaign")
 TERM_KEYS = ("brand", "attribution_date", "channel", "source", "utm_medium", "utm_source", "utm_campaign", "utm_term")
 
@@ -60,12 +63,11 @@ def campaign_report(spend: DataFrame, funnel_rows: DataFrame, settings: Settings
     """
     s = spend.where(F.col("spend_date") >= F.lit(settings.tracking_start.date())).select(
         F.lit(True).alias("_s"), F.col("brand").alias("_sb"), "spend_date", F.col("source").alias("_ss"),
-        F.col("campaign").alias("_sc"), "campaign_name", "spend", "spend_day7", "spend_day30", "spend_day90",
-        "impressions", "clicks",
+        F.col("campaign").alias("_sc"), "campaign_name", *SPEND_MEASURES, "impressions", "clicks",
     )
     f = funnel_rows.select(
         F.col("brand").alias("_fb"), "attribution_date", F.col("source").alias("_fs"), "utm_campaign",
-        "prospects", "users", "purchase", "revenue_day7", "revenue_day30", "revenue_day90", "revenue_total",
+        *FUNNEL_MEASURES,
     )
     cond = (
         (s["_sb"] == f["_fb"]) & (s["spend_date"] == f["attribution_date"]) & (s["_ss"] == f["_fs"])
@@ -82,8 +84,7 @@ def campaign_report(spend: DataFrame, funnel_rows: DataFrame, settings: Settings
         side("spend_date", "attribution_date").alias("event_date"),
         side("_ss", "_fs").alias("source"),
         F.coalesce("campaign_name", "utm_campaign").alias("campaign"),
-        "spend", "spend_day7", "spend_day30", "spend_day90", "impressions", "clicks",
-        "prospects", "users", "purchase", "revenue_day7", "revenue_day30", "revenue_day90", "revenue_total",
+        *SPEND_MEASURES, "impressions", "clicks", *FUNNEL_MEASURES,
     )
     return out.withColumn("display_source", display_source(F.col("source"), F.col("campaign")))
 
@@ -97,7 +98,7 @@ def adgroup_report(adgroup_spend: DataFrame, term_rows: DataFrame, settings: Set
     s = adgroup_spend.where(F.col("spend_date") >= F.lit(settings.tracking_start.date())).select(
         F.col("brand").alias("_sb"), "spend_date", F.col("source").alias("_ss"),
         F.col("campaign_id").cast("string").alias("_cid"), F.col("ad_group_id").cast("string").alias("_gid"),
-        "campaign_name", "ad_group_name", "spend", "spend_day7", "spend_day90",
+        "campaign_name", "ad_group_name", *SPEND_MEASURES,
     )
     f = term_rows.where(F.col("source") == "Google")
     cond = (
@@ -108,7 +109,7 @@ def adgroup_report(adgroup_spend: DataFrame, term_rows: DataFrame, settings: Set
     return j.select(
         F.col("_sb").alias("brand"), F.col("spend_date").alias("event_date"), F.col("_ss").alias("source"),
         F.col("campaign_name").alias("campaign"), F.col("ad_group_name").alias("adgroup"),
-        "spend", "spend_day7", "spend_day90", "prospects", "users", "purchase", "revenue_day7", "revenue_total",
+        *SPEND_MEASURES, *FUNNEL_MEASURES,
         display_source(F.col("_ss"), F.col("campaign_name"), adgroup_level=True).alias("display_source"),
     )
 
@@ -138,6 +139,50 @@ def roas(report: DataFrame) -> DataFrame:
                       "revenue90", "roas90")
 
 
+def step_costs(report: DataFrame) -> DataFrame:
+    """What a campaign paid in a month for one lead, quote, started shipment, checkout, sign-up and first shipment.
+
+    Spend on days that brought nobody counts in full, and so does what the
+    campaign brought on days without spend. A cost is NULL where nobody got
+    that far; campaigns without any spend in the month are absent.
+    """
+    steps = {"leads": "lead", "quote": "quote", "start_shipping": "start", "begin_checkout": "checkout",
+             "sign_up": "sign_up", "purchase": "purchase"}
+    months = report.groupBy("brand", "source", "campaign", F.trunc("event_date", "month").alias("month")).agg(
+        F.sum("spend").alias("spend"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in steps]
+    ).where(F.col("spend").isNotNull())
+    return months.select("*", *[F.when(F.col(c) != 0, F.col("spend") / F.col(c)).alias(f"cost_per_{step}")
+                                for c, step in steps.items()])
+
+
+def adgroup_months(ad_groups: DataFrame, term_rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly spend of every Google ad group beside everything it brought, each counted once.
+
+    The keyword funnel is summed to ad group and month before it is joined, so
+    spend does not repeat, and ad groups whose spend brought nobody keep a row.
+    """
+    spend = ad_groups.where(
+        (F.col("segments_date") >= F.lit(settings.tracking_start.date())) & (F.col("metrics_cost_micros") > 0)
+    ).groupBy("campaign_id", "ad_group_id", F.trunc("segments_date", "month").alias("month")).agg(
+        F.max_by("ad_group_name", "segments_date").alias("ad_group_name"),
+        (F.sum("metrics_cost_micros") / 1_000_000).alias("spend"),
+    )
+    counts = ("prospects", "leads", "quote", "start_shipping", "begin_checkout", "sign_up", "login", "purchase")
+    revenue = ("revenue_day14", "revenue_day60")
+    brought = term_rows.where(F.col("source") == "Google").groupBy(
+        F.col("utm_campaign").alias("_campaign"), F.col("utm_term").alias("_group"),
+        F.trunc("attribution_date", "month").alias("_month"),
+    ).agg(*[F.sum(c).alias(c) for c in counts], *[exact_money_sum(F.col(c)).alias(c) for c in revenue])
+    same = (
+        (F.col("campaign_id").cast("string") == F.col("_campaign")) & (F.col("ad_group_id").cast("string") == F.col("_group"))
+        & (F.col("month") == F.col("_month"))
+    )
+    return spend.join(brought, same, "left").select(
+        "campaign_id", "ad_group_id", "month", "ad_group_name", "spend",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts], *revenue,
+    )
+
+
 def _not_admin_pro_users(prospects: DataFrame) -> DataFrame:
     return prospects.where(
         F.col("user_id").isNotNull() & not_flagged(F.col("is_admin")) & not_flagged(F.col("is_pro"))
@@ -277,16 +322,38 @@ def term_funnel(spark, sf_dir: str) -> DataFrame:
     return funnel(_prospects(spark, sf_dir, "term"), TERM_KEYS)
 
 
-def campaign_report_job(spark, sf_dir: str) -> DataFrame:
-    """Spend beside funnel per brand, date, source and campaign."""
+def _report(spark, sf_dir: str) -> DataFrame:
     return campaign_report(_spend(spark, sf_dir), campaign_funnel(spark, sf_dir))
 
 
+def campaign_report_job(spark, sf_dir: str) -> DataFrame:
+    """Spend beside funnel per brand, date, source and campaign: the columns that dashboards read."""
+    return _report(spark, sf_dir).select(
+        "brand", "event_date", "source", "campaign", "spend", "spend_day7", "spend_day30", "spend_day90", "impressions", "clicks",
+        "prospects", "users", "purchase", "revenue_day7", "revenue_day30", "revenue_day90", "revenue_total", "display_source",
+    )
+
+
+def campaign_step_costs(spark, sf_dir: str) -> DataFrame:
+    """What each campaign pays per month for every funnel step."""
+    return step_costs(_report(spark, sf_dir))
+
+
 def adgroup_report_job(spark, sf_dir: str) -> DataFrame:
-    """Google ad-group spend matched to keyword funnel rows."""
+    """Google ad-group spend matched to keyword funnel rows: the columns that dashboards read."""
     from tideway.plans.spend import adgroup_daily_spend
 
-    return adgroup_report(adgroup_daily_spend(spark, sf_dir), term_funnel(spark, sf_dir))
+    return adgroup_report(adgroup_daily_spend(spark, sf_dir), term_funnel(spark, sf_dir)).select(
+        "brand", "event_date", "source", "campaign", "adgroup", "spend", "spend_day7", "spend_day90",
+        "prospects", "users", "purchase", "revenue_day7", "revenue_total", "display_source",
+    )
+
+
+def adgroup_efficiency(spark, sf_dir: str) -> DataFrame:
+    """Monthly cost and funnel of every Google ad group."""
+    from tideway.sources.tables import read_source
+
+    return adgroup_months(read_source(spark, sf_dir, "google_ad_group_daily"), term_funnel(spark, sf_dir))
 
 
 def display_source_job(spark, sf_dir: str) -> DataFrame:

@@ -132,14 +132,16 @@ report as (
          case when s.mark then s.source else f.source end as source,
          coalesce(s.campaign_name, f.utm_campaign) as campaign,
          s.spend, s.spend_day7, s.spend_day30, s.spend_day90, s.impressions, s.clicks,
-         f.prospects, f.users, f.purchase, f.revenue_day7, f.revenue_day30, f.revenue_day90, f.revenue_total
+         f.prospects, f.users, f.purchase, f.revenue_day7, f.revenue_day30, f.revenue_day90, f.revenue_total,
+         f.leads, f.quote, f.start_shipping, f.begin_checkout, f.sign_up
   from (select *, true as mark from ad_spend where spend_date >= date '2024-04-09') s
   full outer join funnel f
     on s.brand = f.brand and s.spend_date = f.attribution_date and s.source = f.source and s.campaign = f.utm_campaign
 )"""
 
 CAMPAIGN_REPORT = f"""{chain()}, {SPEND_CTES}, {_REPORT}
-select *, {_display('source', 'campaign')} as display_source from report"""
+select * exclude (leads, quote, start_shipping, begin_checkout, sign_up), {_display('source', 'campaign')} as display_source
+from report"""
 
 DISPLAY_SOURCE = f"""{chain()}, {SPEND_CTES}, {_REPORT}
 select distinct source, campaign, {_display('source', 'campaign')} as display_source from report"""
@@ -251,3 +253,29 @@ select brand, channel, cast(date_trunc('month', cast(attribution_at as date)) as
 from prospects
 where user_id is not null and is_admin is not true and is_pro is not true
 group by all"""
+
+CAMPAIGN_STEP_COSTS = f"""{chain()}, {SPEND_CTES}, {_REPORT},
+months as (
+  select brand, source, campaign, cast(date_trunc('month', event_date) as date) as month, sum(spend) as spend,
+         coalesce(sum(leads), 0) as leads, coalesce(sum(quote), 0) as quote, coalesce(sum(start_shipping), 0) as start_shipping,
+         coalesce(sum(begin_checkout), 0) as begin_checkout, coalesce(sum(sign_up), 0) as sign_up,
+         coalesce(sum(purchase), 0) as purchase
+  from report group by all having count(spend) > 0
+)
+select *, spend / nullif(leads, 0), spend / nullif(quote, 0), spend / nullif(start_shipping, 0),
+       spend / nullif(begin_checkout, 0), spend / nullif(sign_up, 0), spend / nullif(purchase, 0)
+from months"""
+
+ADGROUP_EFFICIENCY = f"""{chain('term')}, funnel as ({_funnel(_TERM_KEYS)}),
+spend as (
+  select campaign_id, ad_group_id, cast(date_trunc('month', segments_date) as date) as month,
+         arg_max(ad_group_name, segments_date) as ad_group_name, sum(metrics_cost_micros) / 1000000.0 as spend
+  from google_ad_group_daily where segments_date >= date '2024-04-09' and metrics_cost_micros > 0 group by all
+)
+select s.*, coalesce(sum(prospects), 0), coalesce(sum(leads), 0), coalesce(sum(quote), 0), coalesce(sum(start_shipping), 0),
+       coalesce(sum(begin_checkout), 0), coalesce(sum(sign_up), 0), coalesce(sum(login), 0), coalesce(sum(purchase), 0),
+       sum(revenue_day14), sum(revenue_day60)
+from spend s left join funnel f
+  on f.source = 'Google' and f.utm_campaign = cast(s.campaign_id as varchar) and f.utm_term = cast(s.ad_group_id as varchar)
+ and date_trunc('month', f.attribution_date) = s.month
+group by s.campaign_id, s.ad_group_id, s.month, s.ad_group_name, s.spend"""

@@ -174,3 +174,15 @@ RECENT_LOADS_REFRESH = WEB_EVENTS_UNIFY.replace(
 from unified""",
     "select feed, id, loaded_at, timestamp_utc, brand, channel, event from unified",
 )
+
+WEB_SESSIONS = f"""with {UNIFIED_CTE},
+ranked as (
+  select *, row_number() over (partition by anonymous_id, session_id order by timestamp_utc, id, feed) as place,
+         row_number() over (partition by anonymous_id, session_id order by timestamp_utc desc, id desc, feed desc) as from_end
+  from unified where session_id is not null
+)
+select anonymous_id, session_id, max(brand) filter (place = 1), max(channel) filter (place = 1), max(source) filter (place = 1),
+       max(url) filter (place = 1), max(url) filter (from_end = 1), min(timestamp_utc), max(timestamp_utc), count(*),
+       count(*) filter (feed = 'pageview'), count(*) filter (event = 'sign_up') > 0,
+       count(*) filter (event = 'begin_checkout') > 0, count(*) filter (event = 'purchase') > 0, sum(revenue)
+from ranked group by anonymous_id, session_id"""

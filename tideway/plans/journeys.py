@@ -68,9 +68,58 @@ def tracking_gaps(events: DataFrame, drop_share: float = 0.5, min_expected: floa
     ).select("brand", "event", "day", "events", "expected")
 
 
+def visits(events: DataFrame) -> DataFrame:
+    """One row per visit (device and session): how it began, where it ended and what was done in it.
+
+    The first and last event are found by aggregates that Spark combines before
+    it shuffles, so a device or session with very many events is no burden.
+    Events at the same time are ordered by id, then feed.
+    """
+    order = F.struct("timestamp_utc", "id", "feed")
+    first = F.min_by(F.struct("brand", "channel", "source", "url"), order)
+    did = {"signed_up": "sign_up", "began_checkout": "begin_checkout", "purchased": "purchase"}
+    return events.where("session_id is not null").groupBy("anonymous_id", "session_id").agg(
+        first.alias("first"), F.max_by("url", order).alias("exit_page"),
+        F.min("timestamp_utc").alias("started_at"), F.max("timestamp_utc").alias("ended_at"),
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("feed") == "pageview").alias("pageviews"),
+        *[(F.count_if(F.col("event") == name) > 0).alias(c) for c, name in did.items()],
+        F.sum("revenue").cast("decimal(38,9)").alias("revenue"),
+    ).select(
+        "anonymous_id", "session_id", "first.brand", "first.channel", "first.source", F.col("first.url").alias("landing_page"),
+        "exit_page", "started_at", "ended_at", "events", "pageviews", *did, "revenue",
+    )
+
+
+def unfinished_checkouts(events: DataFrame) -> DataFrame:
+    """Checkouts that neither a purchase nor another checkout of the same device and brand followed within 24 hours.
+
+    Of checkouts at the same time the one with the greatest id is the last try.
+    Only the next day can matter, so events are compared per device, brand and
+    day, with the following day's beside them; a busy device is many small sorts.
+    """
+    steps = events.where(F.col("event").isin("begin_checkout", "purchase")).select(
+        "id", "anonymous_id", "brand", "user_id", "event", F.col("timestamp_utc").alias("checkout_at"),
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("before"),
+    ).withColumn("day", F.date_sub(F.to_date("checkout_at"), F.col("before")))
+    latest_first = Window.partitionBy("anonymous_id", "brand", "day").orderBy(F.col("checkout_at").desc())
+    bought = F.min(F.when(F.col("event") == "purchase", F.col("checkout_at"))).over(latest_first)  # equal times included
+    later = latest_first.orderBy(F.col("checkout_at").desc(), F.col("id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    retried = F.min(F.when(F.col("event") == "begin_checkout", F.col("checkout_at"))).over(later)
+    limit = F.col("checkout_at") + F.expr("interval 24 hours")
+    return steps.withColumns({"bought": bought, "retried": retried}).where(
+        (F.col("event") == "begin_checkout") & (F.col("before") == 0)
+        & ~F.coalesce(F.col("bought") <= limit, F.lit(False)) & ~F.coalesce(F.col("retried") <= limit, F.lit(False))
+    ).select(F.col("id").alias("event_id"), "anonymous_id", "brand", "user_id", "checkout_at")
+
+
 # ---- jobs over a landing folder -------------------------------------------------------------
 
 
+def web_sessions(spark, sf_dir: str) -> DataFrame:
+    """One row per website visit."""
+    return visits(web_events_unify(spark, sf_dir))
+
+
 def conversion_paths(spark, sf_dir: str) -> DataFrame:
     """Channel sequences that lead to sign-ups."""
     events = stage_table(web_events_unify(spark, sf_dir), "events")

@@ -1,11 +1,11 @@
 """The daily rebuild: every published table, in data-dependency order, resumable.
 
 Each step builds one table from the landed sources and from tables published
-earlier in the same run (read back from storage, which also cuts lineage),
-publishes it as a new committed version, and records its row count in the
-run's log. A run stopped midway resumes at the first unrecorded table; a
-failing step raises at once and leaves earlier tables published and later
-ones untouched.
+earlier in the same run (read back from storage, which also cuts lineage) and
+publishes it as Parquet in a folder of this run. A run stopped midway resumes
+at the first table that it has not completed; a failing step raises at once
+and leaves earlier tables published and later ones untouched. Where a catalog
+database is named, a view of each table there is switched to the new data.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tideway.config import Settings
-from tideway.plans import attribution, campaigns, finance, ledger, partners, shipments, spend, travelers, users
+from tideway.plans import attribution, campaigns, finance, journeys, ledger, parcels, partners, shipments, spend, travelers, users
 from tideway.plans.events import quarantine, unify_events
-from tideway.sources.sinks import VersionedTable, publish, read_published
+from tideway.sources.sinks import publish, published_at, read_published
 from tideway.sources.tables import read_source
 
 PUBLISHED = (
@@ -31,46 +31,55 @@ PUBLISHED = (
 
 # Tables rebuilt on request rather than every day.
 ADHOC = ("prospect_attribution_term", "shipment_facts", "traveler_value_by_partner", "purchaser_value",
-         "traveler_value")
+         "traveler_value", "web_sessions", "carrier_refund_claims", "order_billing_reconciliation")
 
 # Tables published under a second name as well.
-FINISHED = "finished"
 COPIES = {"ad_spend_daily": "ad_spend", "user_value": "user_ltv"}
-PARTITIONS = {"ledger_normalize": ["financial_month"], "partner_ledger": ["financial_month"]}
+REPORT = "refresh_report"
+PARTITIONS = {"ledger_normalize": ["financial_month"], "partner_ledger": ["financial_month"],
+              "carrier_refund_claims": ["carrier_id"]}
 
 
 class DailyRefresh:
-    """One run of the daily rebuild, writing under `out_base`."""
+    """One run of the daily rebuild, writing under `out_base`, with views in the catalog database `database` if given."""
 
-    def __init__(self, spark: SparkSession, sources_root: str, out_base: str, settings: Settings, run_key: str):
+    def __init__(self, spark: SparkSession, sources_root: str, out_base: str, settings: Settings, run_key: str,
+                 database: str | None = None):
         self.spark = spark
         self.src = sources_root
         self.out = out_base.rstrip("/")
         self.settings = settings
-        self.log = VersionedTable(spark, f"{self.out}/_runs/{run_key}")
+        self.run_key = run_key
+        self.database = database
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.src, name)
 
+    def own(self, name: str) -> DataFrame | None:
+        """What this run has built of a table, or None; earlier and later runs do not count."""
+        return read_published(self.spark, f"{self.out}/{name}", self.run_key)
+
     def table(self, name: str) -> DataFrame:
-        df = read_published(self.spark, f"{self.out}/{name}")
+        """A published table, as this run has built it, else as the newest run has."""
+        df = self.own(name)
+        if df is None:
+            df = read_published(self.spark, f"{self.out}/{name}")
         if df is None:
             raise RuntimeError(f"{name} has not been published")
         return df
 
-    def own(self, name: str, folder: str = "") -> DataFrame | None:
-        """The version of a table that this run has written, or None; later and earlier versions do not count."""
-        mark = f"{folder}{name}.version"
-        if mark not in self.log.marks():
-            return None
-        path = f"{self.out}/{folder and folder + '/'}{name}"
-        return VersionedTable(self.spark, path).read(int(self.log.mark_text(mark)))
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Publish a table, point its view to it, and continue from the written copy."""
+        publish(df, f"{self.out}/{name}", self.run_key, PARTITIONS.get(name))
+        if self.database:
+            folder = published_at(self.spark, f"{self.out}/{name}", self.run_key)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM parquet.`{folder}`")
+        return self.own(name)
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate table and continue from the written copy."""
-        version = publish(df, f"{self.out}/_staging/{name}")
-        self.log.mark(f"_staging{name}.version", str(version))
-        return self.table(f"_staging/{name}")
+        publish(df, f"{self.out}/_staging/{name}", self.run_key)
+        return self.own(f"_staging/{name}")
 
     # ---- builders, one per published table -------------------------------------------------
 
@@ -89,9 +98,7 @@ class DailyRefresh:
     def web_events_unify(self) -> DataFrame:
         pages, tracks = self.source("page_views"), self.source("track_events")
         set_aside = self.stage("event_quarantine", quarantine(pages, tracks, self.settings))
-        self.log.mark("event_quarantine_counts", ",".join(
-            f"{r['reason']}={r['count']}" for r in set_aside.groupBy("reason").count().orderBy("reason").collect()
-        ))
+        self.stage("event_quarantine_counts", set_aside.groupBy("reason").count())
         return unify_events(pages, tracks, self.settings)
 
     def ad_spend_daily(self) -> DataFrame:
@@ -130,14 +137,13 @@ class DailyRefresh:
                                    self.settings.as_of_date)
 
     def term_funnel(self) -> DataFrame:
-        publish(self._prospects("term"), f"{self.out}/prospect_attribution_term")
-        return campaigns.funnel(self.table("prospect_attribution_term"), campaigns.TERM_KEYS)
+        return campaigns.funnel(self.publish("prospect_attribution_term", self._prospects("term")), campaigns.TERM_KEYS)
 
     def adgroup_report(self) -> DataFrame:
         return campaigns.adgroup_report(self.table("adgroup_daily_spend"), self.table("term_funnel"), self.settings)
 
     def _homes(self, level: str) -> DataFrame:
-        counts = self.own("location_counts", "_staging")
+        counts = self.own("_staging/location_counts")
         if counts is None:
             counts = self.stage("location_counts", shipments.location_counts(self.source("v5_shipments")))
         return shipments.home_locations(counts, (level,))
@@ -170,6 +176,16 @@ class DailyRefresh:
     def shipment_facts(self) -> DataFrame:
         return shipments.flatten_shipments(self.source("v5_shipments"))
 
+    def web_sessions(self) -> DataFrame:
+        events = read_published(self.spark, f"{self.out}/web_events_unify")
+        return journeys.visits(self.web_events_unify() if events is None else events)
+
+    def carrier_refund_claims(self) -> DataFrame:
+        return parcels.refund_claims(self.shipment_facts(), self.source("ledger_lines"))
+
+    def order_billing_reconciliation(self) -> DataFrame:
+        return parcels.billing_gaps(self.shipment_facts(), self.source("ledger_lines"))
+
     def _clean(self) -> DataFrame:
         published = read_published(self.spark, f"{self.out}/ledger_normalize")
         if published is not None:
@@ -189,40 +205,38 @@ class DailyRefresh:
         return travelers.traveler_values_by_partner(rows, self.source("person_links"), self.settings,
                                                     materialize=lambda df: self.stage("person_lines", df))
 
-    def refresh_recent_events(self, days: int = 10) -> int:
-        """Republish the unified events from only the last `days` load days (a cheaper daily refresh)."""
+    def refresh_recent_events(self, days: int = 10) -> None:
+        """Republish the unified events from only the last `days` load days (a cheaper daily refresh).
+
+        They count as a run of their own, so that this run goes on with the full history.
+        """
         from tideway.plans.events import loads_between
 
         end = self.settings.as_of_date
         start = end - dt.timedelta(days=days)
         pages = loads_between(self.source("page_views"), start, end)
         tracks = loads_between(self.source("track_events"), start, end)
-        return publish(unify_events(pages, tracks, self.settings), f"{self.out}/web_events_unify")
+        publish(unify_events(pages, tracks, self.settings), f"{self.out}/web_events_unify", f"{self.run_key}-recent")
 
     # ---- the run -----------------------------------------------------------------------------
 
     def run(self, tables: tuple[str, ...] = PUBLISHED, stop_after: str | None = None) -> list[tuple[str, int]]:
-        """Build and publish every table not yet recorded in this run's log, in order."""
-        done = set(self.log.marks())
+        """Build and publish, in order, every table that this run has not completed yet; report them."""
         for name in tables:
-            if name in done:
-                continue
-            builder: Callable[[], DataFrame] = getattr(self, name)
-            df = builder()
-            version = publish(df, f"{self.out}/{name}", partition_by=PARTITIONS.get(name))
-            self.log.mark(f"{name}.version", str(version))
-            rows = self.table(name).count()
-            if name in COPIES:
-                publish(self.table(name), f"{self.out}/{COPIES[name]}")
-            self.log.mark(name, str(rows))
+            rows = self.own(name)
+            if rows is None:
+                builder: Callable[[], DataFrame] = getattr(self, name)
+                rows = self.publish(name, builder())
+            if name in COPIES and self.own(COPIES[name]) is None:
+                self.publish(COPIES[name], rows)
             if name == stop_after:
                 break
         return self.report(tables)
 
     def report(self, tables: tuple[str, ...] = PUBLISHED) -> list[tuple[str, int]]:
-        recorded = set(self.log.marks())
-        tables = tuple(t for t in tables if t in PUBLISHED or t in ADHOC)
-        return [(name, int(self.log.mark_text(name))) for name in tables if name in recorded]
+        """Row count of each table that this run has completed."""
+        built = ((name, self.own(name)) for name in tables)
+        return [(name, rows.count()) for name, rows in built if rows is not None]
 
 
 def code_fingerprint() -> str:
@@ -244,11 +258,12 @@ def run_key(sources_root: str, as_of: dt.datetime) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def daily_refresh(spark, sf_dir: str, out_base: str | None = None, settings: Settings | None = None) -> DataFrame:
+def daily_refresh(spark, sf_dir: str, out_base: str | None = None, settings: Settings | None = None,
+                  database: str | None = None) -> DataFrame:
     """Run the daily rebuild and report each published table's row count.
 
     An unfinished run over the same sources, clock and code is resumed; after
-    a finished one, every table is built anew.
+    a finished one, which has published its report, every table is built anew.
     """
     from tideway.session import checkpoint_dir
 
@@ -256,8 +271,6 @@ def daily_refresh(spark, sf_dir: str, out_base: str | None = None, settings: Set
     key = run_key(sf_dir, settings.as_of)
     base = out_base or f"{checkpoint_dir(spark)}/daily-refresh-{key}"
     attempt = 0
-    while FINISHED in (job := DailyRefresh(spark, sf_dir, base, settings, f"{key}-{attempt}")).log.marks():
+    while (job := DailyRefresh(spark, sf_dir, base, settings, f"{key}-{attempt}", database)).own(REPORT) is not None:
         attempt += 1
-    rows = job.run()
-    job.log.mark(FINISHED)
-    return spark.createDataFrame(rows, "table_name string, rows_count bigint")
+    return job.publish(REPORT, spark.createDataFrame(job.run(), "table_name string, rows_count bigint"))

@@ -17,6 +17,16 @@ ENDS = ("origination", "destination")
 LEVELS = ("city", "state", "zip")
 # Sentinels the shipment documents use for "not a facility".
 NON_FACILITY = ("<NA>", "<N/A>")
+# Columns of the shipment facts that reports read; the ad-hoc table holds all of them.
+REPORTED = (
+    "created_date", "created_at", "arrival_date", "ship_date", "delivered_date", "delivered_at", "in_transit_at",
+    "forced_action_at", "force_delivered_at", "forced_delivered_date", "estimated_carrier_delivery_date", "shipment_id",
+    "order_id", "tracking_id", "base_tracking_id", "carrier_id", "shipment_state", "user_id",
+    "origination_city", "origination_state", "origination_zip_code", "origination_country_code", "origination_facility_id",
+    "full_origination_address_line", "destination_city", "destination_state", "destination_zip_code",
+    "destination_country_code", "destination_facility_id", "full_destination_address_line",
+    "origination_cruise_flag", "destination_cruise_flag", "cruise_shipment_flag",
+)
 HOME_COLUMNS = {"city": "user_geo", "state": "user_state", "zip": "user_zip"}
 
 
@@ -38,6 +48,9 @@ def flatten_shipments(raw: DataFrame) -> DataFrame:
             sp["state"].alias(f"{end}_state"),
             sp["zip5"].alias(f"{end}_zip_code"),
             sp["country_code"].alias(f"{end}_country_code"),
+            sp["company_name"].alias(f"{end}_name"),
+            sp["delivery_address_line"].alias(f"{end}_address_line"),
+            sp["delivery_address_line_1"].alias(f"{end}_address_line_1"),
             F.nullif(sp["facility_id"], F.lit("<N/A>")).alias(f"{end}_facility_id"),
             F.concat(sp["delivery_address_line"], F.lit(" "), sp["delivery_address_line_1"]).alias(
                 f"full_{end}_address_line"
@@ -50,20 +63,30 @@ def flatten_shipments(raw: DataFrame) -> DataFrame:
         F.to_date("created_at").alias("created_date"),
         _ntz("created_at").alias("created_at"),
         F.to_date("arrival_date").alias("arrival_date"),
+        F.to_date("original_arrival_date").alias("original_arrival_date"),
         F.to_date("ship_date").alias("ship_date"),
+        F.to_date("original_ship_date").alias("original_ship_date"),
         F.to_date("delivered_at").alias("delivered_date"),
         _ntz("delivered_at").alias("delivered_at"),
+        F.to_date("in_transit_at").alias("in_transit_date"),
         _ntz("in_transit_at").alias("in_transit_at"),
         _ntz("forced_date").alias("forced_action_at"),
+        F.to_date("forced_date").alias("forced_action_date"),
         _ntz("forced_delivered_at").alias("force_delivered_at"),
         F.to_date("force_delivered_at").alias("forced_delivered_date"),
         F.to_date("estimated_carrier_delivery_date").alias("estimated_carrier_delivery_date"),
         F.col("_id").alias("shipment_id"),
         "order_id", "tracking_id",
         F.replace(F.col("tracking_id"), F.lit(" -r"), F.lit("")).alias("base_tracking_id"),
-        "carrier_id",
+        "carrier_id", "carrier_service_level_id", "carrier_tracking_id",
         F.col("state").alias("shipment_state"),
-        "user_id",
+        "leg_id",
+        F.nullif("club_session_id", F.lit("<NA>")).alias("club_session_id"),
+        F.nullif("micro_site_id", F.lit("<NA>")).alias("micro_site_id"),
+        "traveler_id", "user_id",
+        "padding_days", "range_padding_days", "deliverable_padding_days", "transit_days",
+        F.nullif("forced_action", F.lit("<NA>")).alias("forced_action"),
+        "reactivated",
         *point("origination"),
         *point("destination"),
         o_cruise.alias("origination_cruise_flag"),
@@ -146,8 +169,8 @@ def _raw(spark, sf_dir):
 
 
 def shipment_facts(spark, sf_dir: str) -> DataFrame:
-    """Flattened shipments."""
-    return flatten_shipments(_raw(spark, sf_dir))
+    """Flattened shipments: the columns that reports read."""
+    return flatten_shipments(_raw(spark, sf_dir)).select(*REPORTED)
 
 
 def location_counts_job(spark, sf_dir: str) -> DataFrame:

@@ -1,15 +1,14 @@
-"""Publishing tables so that readers only ever see complete versions.
-
-A published table is a folder holding immutable data versions and a commit
-log. Writing a version never touches earlier ones: data goes to a fresh
-sub-folder, and only after the write has succeeded is a small commit file
-created that names it. Readers take the newest committed version, so a job
-stopped half-way leaves the previous version in place, and re-running a
-step whose commit exists is a no-op. Old versions are kept; their retention
-is left to the storage's life-cycle rules.
-
-All file operations go through Hadoop's FileSystem API, so the same code
-works on HDFS, object stores and local disks.
+"""Writing tables: whole ones per run, single partitions, and staged intermediate results.
+
+A published table is a folder with one Parquet write for each run that built
+it. A write never touches earlier ones, and Spark marks it with `_SUCCESS`
+when it is complete; readers take the newest complete one. A job stopped
+half-way therefore leaves the previous data in place, and a restarted run can
+tell which tables it has built. Earlier writes are kept; their retention is
+left to the storage's life-cycle rules.
+
+File checks go through Hadoop's FileSystem API, so the same code works on
+HDFS, object stores and local disks.
 """
 
 from __future__ import annotations
@@ -22,13 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 class _Fs:
     def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._path = jvm.org.apache.hadoop.fs.Path(path)
-        self.fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.fs = self.path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, p: str) -> bool:
         return bool(self.fs.exists(self.path(p)))
@@ -36,97 +30,29 @@ class _Fs:
     def delete(self, p: str) -> None:
         self.fs.delete(self.path(p), True)
 
-    def list_names(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return sorted(str(s.getPath().getName()) for s in self.fs.listStatus(self.path(p)))
-
-    def write_text(self, p: str, text: str) -> bool:
-        """Create `p` with `text` atomically; False if it already exists."""
-        if self.exists(p):
-            return False
-        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-        out = self.fs.create(self.path(tmp), False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        return bool(self.fs.rename(self.path(tmp), self.path(p)))
-
-    def read_text(self, p: str) -> str:
-        stream = self.fs.open(self.path(p))
-        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-
-
-class VersionedTable:
-    """A table under `base` made of committed, immutable versions numbered upwards."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base.rstrip("/")
-        self._fs = _Fs(spark, self.base)
-
-    @property
-    def _commits(self) -> str:
-        return f"{self.base}/_commits"
-
-    def versions(self) -> list[int]:
-        return [int(n) for n in self._fs.list_names(self._commits) if n.isdigit()]
-
-    def latest_version(self) -> int | None:
-        v = self.versions()
-        return max(v) if v else None
-
-    def is_committed(self, version: int) -> bool:
-        return self._fs.exists(f"{self._commits}/{version:012d}")
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The newest committed version (or the given one), or None for an empty table."""
-        v = self.latest_version() if version is None else version
-        if v is None:
-            return None
-        folder = self._fs.read_text(f"{self._commits}/{v:012d}").strip()
-        return self.spark.read.parquet(f"{self.base}/{folder}")
-
-    def commit(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> int:
-        """Write `df` as `version` (default: next number) unless that version is already committed."""
-        if version is None:
-            last = self.latest_version()
-            version = 0 if last is None else last + 1
-        if self.is_committed(version):
-            return version
-        folder = f"data/{version:012d}-{uuid.uuid4().hex[:12]}"
-        if partition_by:
-            # gathers each partition's rows first, so that not every task writes a file to it; large ones stay split
-            df = df.hint("rebalance", *partition_by)
-        df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(f"{self.base}/{folder}")
-        self._fs.write_text(f"{self._commits}/{version:012d}", folder)
-        return version
-
-    def mark(self, name: str, text: str = "") -> bool:
-        """Record a named fact (such as an applied batch) once; False if already recorded."""
-        return self._fs.write_text(f"{self.base}/_marks/{name}", text)
-
-    def marks(self) -> list[str]:
-        return [n for n in self._fs.list_names(f"{self.base}/_marks") if not n.endswith(".tmp")]
-
-    def mark_text(self, name: str) -> str:
-        return self._fs.read_text(f"{self.base}/_marks/{name}")
-
-
-def publish(df: DataFrame, base: str, partition_by: list[str] | None = None) -> int:
-    """Replace the published table at `base` with `df`, atomically for readers."""
-    return VersionedTable(df.sparkSession, base).commit(df, partition_by=partition_by)
-
-
-def read_published(spark: SparkSession, base: str) -> DataFrame | None:
-    """The current version of a table published with `publish`."""
-    return VersionedTable(spark, base).read()
+    def newest(self, pattern: str) -> str | None:
+        """The folder of the file changed last among those that match `pattern`."""
+        found = [(s.getModificationTime(), s.getPath().getParent().toString()) for s in self.fs.globStatus(self.path(pattern)) or []]
+        return max(found)[1] if found else None
+
+
+def publish(df: DataFrame, table: str, run: str, partition_by: list[str] | None = None) -> None:
+    """Write `df` as what `run` has built of the table in the folder `table`; readers see it once it is complete."""
+    if partition_by:
+        # gathers each partition's rows first, so that not every task writes a file to it; large ones stay split
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(f"{table}/{run}/{uuid.uuid4().hex}")
+
+
+def published_at(spark: SparkSession, table: str, run: str = "*") -> str | None:
+    """Folder of the newest complete data of a published table, of any run or of the one given; None if there is none."""
+    return _Fs(spark, table).newest(f"{table}/{run}/*/_SUCCESS")
+
+
+def read_published(spark: SparkSession, table: str, run: str = "*") -> DataFrame | None:
+    """The newest complete data of a published table, of any run or of the one given; None if there is none."""
+    folder = published_at(spark, table, run)
+    return None if folder is None else spark.read.parquet(folder)
 
 
 def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:

@@ -4,24 +4,28 @@ The event state is a log of conformed rows with a partition for each
 micro-batch, so a batch costs a write of its own size and a repeated one
 replaces itself; the unified table is the latest version per (feed, id) read
 from that log, so a re-delivery replaces the earlier version whenever it
-arrives. Device summaries are recomputed only for the devices a batch touched
-and written only to their partitions.
+arrives. Tables derived per device (milestones, abandoned checkouts) are
+recomputed only for the devices a batch touched and written only to their
+partitions, which also withdraws rows that no longer hold.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from pyspark.sql import functions as F
 
 from tideway.config import DEFAULT, Settings
+from tideway.operators.joins import join_known
 from tideway.plans.attribution import milestones
 from tideway.plans.events import conform_feeds, keep_tracked, label_events, latest_per_feed
+from tideway.plans.journeys import unfinished_checkouts
 from tideway.session import checkpoint_dir
 from tideway.sources.sinks import read_partitions, replace_partitions, stage_table, unstage
-from tideway.sources.tables import read_source_stream, schema_of
+from tideway.sources.tables import read_source, read_source_stream, schema_of
 from tideway.streaming.runner import run_available
 
 STREAM_EVENT_COLUMNS = ("feed", "id", "loaded_at", "timestamp_utc", "anonymous_id", "user_id", "event", "brand",
@@ -77,20 +81,26 @@ def _feed_sink(log: EventLog, spark, name: str, after=None):
     return sink
 
 
-def stream_events(spark, sf_dir: str, base: str, settings: Settings = DEFAULT, after=None) -> EventLog:
-    """Stream both tracking tables into the event log under `base` (resumable); `after` is called with each batch once it is logged."""
+def stream_events(spark, sf_dir: str, base: str, settings: Settings = DEFAULT, after=None,
+                  tables: tuple[str, ...] = ("page_views", "track_events")) -> EventLog:
+    """Stream the tracking tables into the event log under `base` (resumable); `after` is called with each batch once it is logged."""
     log = EventLog(spark, f"{base}/events", settings)
-    for name in ("page_views", "track_events"):
+    for name in tables:
         stream = read_source_stream(spark, sf_dir, name)
         run_available(stream, _feed_sink(log, spark, name, after), f"{base}/_checkpoints/{name}")
     return log
 
 
-class MilestoneTable:
-    """Per-device milestone summaries, partitioned by device bucket; a batch replaces the buckets of its devices."""
+class DeviceTable:
+    """What `derive` makes of each device's events, partitioned by device bucket; a batch replaces the buckets of its devices."""
 
-    def __init__(self, spark, base: str):
-        self.spark, self.path = spark, base
+    def __init__(self, spark, base: str, derive: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.derive = spark, base, derive
+
+    def follow(self, log: EventLog, batch: DataFrame) -> None:
+        """Refresh the devices of a logged batch, and those that held an earlier version of its events."""
+        earlier = log.rows().join(batch.select("id").distinct(), "id", "left_semi").select("anonymous_id")
+        self.refresh(log, batch.select("anonymous_id").unionByName(earlier))
 
     def refresh(self, log: EventLog, touched: DataFrame) -> None:
         devices = stage_table(touched.select("anonymous_id").distinct().withColumn("_bucket", device_bucket()), "devices")
@@ -105,8 +115,8 @@ class MilestoneTable:
         events = keep_tracked(latest_per_feed(versions), log.settings).join(
             devices, ["_bucket", "anonymous_id"], "left_semi"
         )
-        # a device that has lost all its events keeps a row without a first event, so that its bucket is written too
-        fresh = devices.join(milestones(events), "anonymous_id", "left")
+        # a device without results keeps a row with NULLs, so that its bucket is written too
+        fresh = devices.join(self.derive(events), "anonymous_id", "left")
         current = read_partitions(self.spark, self.path, like=fresh)
         if current is not None:
             kept = current.where(F.col("_bucket").isin(*buckets)).join(devices, ["_bucket", "anonymous_id"], "left_anti")
@@ -115,8 +125,13 @@ class MilestoneTable:
         unstage(devices)
 
     def read(self) -> DataFrame | None:
-        table = read_partitions(self.spark, self.path)
-        return None if table is None else table.where("first_event_at is not null")
+        return read_partitions(self.spark, self.path)
+
+
+def checkout_state(events: DataFrame) -> DataFrame:
+    """Unfinished checkouts of each device, beside the time of its last event; a device without any has one row."""
+    last = events.groupBy("anonymous_id").agg(F.max("timestamp_utc").alias("last_event_at"))
+    return last.join(unfinished_checkouts(events), "anonymous_id", "left")
 
 
 # ---- jobs over a landing folder -------------------------------------------------------------
@@ -135,13 +150,25 @@ def stream_web_events(spark, sf_dir: str, base: str | None = None) -> DataFrame:
 def stream_visitor_milestones(spark, sf_dir: str, base: str | None = None) -> DataFrame:
     """Device milestones kept current as tracking events stream in."""
     base = base or _base(spark, "stream-visitor-milestones")
-    summaries = MilestoneTable(spark, f"{base}/milestones")
+    summaries = DeviceTable(spark, f"{base}/milestones", milestones)
     log = EventLog(spark, f"{base}/events")
+    stream_events(spark, sf_dir, base, after=lambda batch: summaries.follow(log, batch))
+    return summaries.read().where("first_event_at is not null").select(*STREAM_MILESTONE_COLUMNS)
 
-    def after(batch: DataFrame) -> None:
-        ids = batch.select("id").distinct()
-        earlier = log.rows().join(ids, "id", "left_semi").select("anonymous_id")
-        summaries.refresh(log, batch.select("anonymous_id").unionByName(earlier))
 
-    stream_events(spark, sf_dir, base, after=after)
-    return summaries.read().select(*STREAM_MILESTONE_COLUMNS)
+def stream_abandoned_checkouts(spark, sf_dir: str, base: str | None = None) -> DataFrame:
+    """Checkouts that no purchase followed within a day, with the account's e-mail, while events stream in.
+
+    A checkout is listed once the newest event of all is a day later than it
+    or more; a late purchase, or a new delivery of the event, withdraws it.
+    """
+    base = base or _base(spark, "stream-abandoned-checkouts")
+    state = DeviceTable(spark, f"{base}/checkouts", checkout_state)
+    log = EventLog(spark, f"{base}/events")
+    stream_events(spark, sf_dir, base, after=lambda batch: state.follow(log, batch), tables=("track_events",))
+    rows = state.read()
+    newest = rows.agg(F.max("last_event_at").alias("newest"))  # one row
+    closed = rows.join(F.broadcast(newest), F.col("checkout_at") <= F.col("newest") - F.expr("interval 24 hours"))
+    accounts = read_source(spark, sf_dir, "app_users").select(F.col("_id").alias("_account"), "email")
+    return join_known(closed, accounts, F.col("user_id"), "_account", spread="event_id").select(
+        "event_id", "anonymous_id", "brand", "user_id", "email", "checkout_at")
