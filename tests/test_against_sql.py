@@ -75,6 +75,9 @@ JOBS = {
     "shipment_facts": shipments.shipment_facts,
     "delivery_delay_by_carrier": shipments.delivery_delay_by_carrier,
     "campaign_step_costs": campaigns.campaign_step_costs,
+    "campaign_revenue_outlook": campaigns.campaign_revenue_outlook,
+    "partner_statements": partners.partner_statements,
+    "refund_reserve": finance.refund_reserve,
     "adgroup_efficiency": campaigns.adgroup_efficiency,
     "shipment_exceptions": parcels.shipment_exceptions,
     "lane_padding_advice": parcels.lane_padding_advice,

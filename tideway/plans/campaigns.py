@@ -271,6 +271,37 @@ def channel_value(prospects: DataFrame) -> DataFrame:
     )
 
 
+def revenue_outlook(prospects: DataFrame) -> DataFrame:
+    """Expected 90-day revenue of each campaign's users, also of those who have not had 90 days yet.
+
+    A user's known revenue, at the longest horizon reached, is topped up by what
+    users of the same source brought on average between that horizon and day 90.
+    Users are summed per campaign, month and horizon before the averages join.
+    """
+    horizons = (90, 60, 30, 14, 7)
+    users = _not_admin_pro_users(prospects).where(F.col("attribution_at").isNotNull()).withColumn(
+        "horizon", F.coalesce(*[F.when(F.col(f"ltv_day{n}").isNotNull(), F.lit(n)) for n in horizons], F.lit(0)))
+
+    def cents(c: str) -> Column:
+        return F.round(F.col(c) * 100).cast("bigint")
+
+    known = F.coalesce(*[cents(f"ltv_day{n}") for n in horizons], F.lit(0))
+    mature = users.where("horizon = 90")
+    after = [F.struct(F.lit(n).alias("n"), F.avg(cents("ltv_day90") - (cents(f"ltv_day{n}") if n else F.lit(0))).alias("more"))
+             for n in (*horizons, 0)]
+    growth = mature.groupBy(F.col("source").alias("grown_source")).agg(F.array(*after).alias("after")).select(
+        "grown_source", F.inline("after"))
+    groups = users.groupBy("brand", "source", "utm_campaign", F.trunc(F.to_date("attribution_at"), "month").alias("month"), "horizon").agg(
+        F.count(F.lit(1)).alias("users"), F.sum(known).alias("known"))
+    same = F.col("source").eqNullSafe(F.col("grown_source")) & (F.col("horizon") == F.col("n"))
+    grown = groups.join(growth, same, "left").withColumn("is_mature", F.col("horizon") == 90)
+    return grown.groupBy("brand", "source", "utm_campaign", "month").agg(
+        F.sum("users").alias("users"), F.sum(F.when(F.col("is_mature"), F.col("users")).otherwise(0)).alias("mature_users"),
+        (F.sum(F.when(F.col("is_mature"), F.col("known")).otherwise(0)) / 100).alias("revenue_day90"),
+        (F.sum(F.col("known") + F.col("users") * F.coalesce("more", F.lit(0.0))) / 100).alias("expected_revenue_day90"),
+    )
+
+
 def reconcile_revenue(events: DataFrame, ledger: DataFrame, since: dt.date) -> DataFrame:
     """Website purchase revenue beside booked label revenue per brand and day."""
     w = events.where(F.col("feed") == "purchase").groupBy(
@@ -389,6 +420,11 @@ def channel_value_monthly(spark, sf_dir: str) -> DataFrame:
     return channel_value(_prospects(spark, sf_dir))
 
 
+def campaign_revenue_outlook(spark, sf_dir: str) -> DataFrame:
+    """Expected 90-day revenue per campaign and month."""
+    return revenue_outlook(_prospects(spark, sf_dir))
+
+
 def revenue_reconciliation(spark, sf_dir: str) -> DataFrame:
     """Website purchase revenue against ledger revenue per brand and day."""
     from tideway.plans.events import web_events_unify

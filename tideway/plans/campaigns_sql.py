@@ -269,7 +269,7 @@ from months"""
 ADGROUP_EFFICIENCY = f"""{chain('term')}, funnel as ({_funnel(_TERM_KEYS)}),
 spend as (
   select campaign_id, ad_group_id, cast(date_trunc('month', segments_date) as date) as month,
-         arg_max(ad_group_name, segments_date) as ad_group_name, sum(metrics_cost_micros) / 1000000.0 as spend
+         arg_max_null(ad_group_name, segments_date) as ad_group_name, sum(metrics_cost_micros) / 1000000.0 as spend
   from google_ad_group_daily where segments_date >= date '2024-04-09' and metrics_cost_micros > 0 group by all
 )
 select s.*, coalesce(sum(prospects), 0), coalesce(sum(leads), 0), coalesce(sum(quote), 0), coalesce(sum(start_shipping), 0),
@@ -279,3 +279,22 @@ from spend s left join funnel f
   on f.source = 'Google' and f.utm_campaign = cast(s.campaign_id as varchar) and f.utm_term = cast(s.ad_group_id as varchar)
  and date_trunc('month', f.attribution_date) = s.month
 group by s.campaign_id, s.ad_group_id, s.month, s.ad_group_name, s.spend"""
+
+CAMPAIGN_REVENUE_OUTLOOK = f"""{chain()},
+users as (
+  select *, case when ltv_day90 is not null then 90 when ltv_day60 is not null then 60 when ltv_day30 is not null then 30
+                 when ltv_day14 is not null then 14 when ltv_day7 is not null then 7 else 0 end as horizon,
+         coalesce(ltv_day90, ltv_day60, ltv_day30, ltv_day14, ltv_day7, 0) as known
+  from prospects
+  where user_id is not null and attribution_at is not null and is_admin is not true and is_pro is not true
+),
+growth as (
+  select source, avg(ltv_day90 - ltv_day60) as a60, avg(ltv_day90 - ltv_day30) as a30, avg(ltv_day90 - ltv_day14) as a14,
+         avg(ltv_day90 - ltv_day7) as a7, avg(ltv_day90) as a0
+  from users where horizon = 90 group by source
+)
+select brand, u.source, utm_campaign, cast(date_trunc('month', cast(attribution_at as date)) as date) as month, count(*),
+       count(*) filter (horizon = 90), coalesce(sum(ltv_day90), 0),
+       sum(known + coalesce(case horizon when 60 then a60 when 30 then a30 when 14 then a14 when 7 then a7 when 0 then a0 end, 0))
+from users u left join growth g on g.source is not distinct from u.source
+group by all"""

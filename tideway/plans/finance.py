@@ -6,11 +6,14 @@ results do not depend on summation order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.config import DISCOUNT_CATEGORIES
 from tideway.functions.text import NA
+from tideway.sources.tables import read_source
 
 METRIC_KEYS = ("brand", "carrier", "carrier_display_name", "payment_method")
 
@@ -223,11 +226,48 @@ def first_transaction_flag(spark, sf_dir: str) -> DataFrame:
 
 def ledger_validation(spark, sf_dir: str) -> DataFrame:
     """Raw ledger transactions failing a data check, by reason."""
-    from tideway.sources.tables import read_source
-
     return ledger_findings(read_source(spark, sf_dir, "ledger_lines"))
 
 
 def approx_order_value_quantiles(spark, sf_dir: str) -> DataFrame:
     """Approximate order-value percentiles per brand and month."""
     return order_value_quantiles(_clean_ledger(spark, sf_dir))
+
+
+def late_refunds(ledger: DataFrame, close_date: dt.date, open_days: int = 60) -> DataFrame:
+    """Refunds still to be expected for recent sales, per brand and sale day, at the books' closing date.
+
+    Orders older than `open_days` show which share of what was sold comes back
+    later than so many days after the sale; a recent day's sales are multiplied
+    by the share that is still to come at its age. Those refunds are summed per
+    brand and delay before they are spread over the ages they matter for.
+    """
+    price = F.col("order_line_item_price_cents")
+    lines = ledger.where(
+        F.col("state").isin("enqueued", "cancelled") & (F.col("transaction_date_financial") <= F.lit(close_date))
+    ).select("internal_transaction_id", F.nullif("brand", F.lit(NA)).alias("brand"), "order_id",
+             F.col("transaction_date_financial").alias("day"), (F.col("state") == "enqueued").alias("sale"), price.alias("cents")).distinct()
+    days = lines.groupBy("brand", "order_id", "day").agg(
+        F.min(F.when(F.col("sale"), F.col("day"))).alias("sold_on"),
+        F.sum(F.when(F.col("sale"), F.col("cents")).otherwise(0)).alias("sold"),
+        F.sum(F.when(~F.col("sale"), -F.col("cents")).otherwise(0)).alias("refunded"),
+    )
+    dated = days.withColumn("sale_date", F.min("sold_on").over(Window.partitionBy("brand", "order_id"))).where("sale_date is not null")
+    age = F.datediff(F.lit(close_date), "sale_date")
+    recent = dated.where(age < open_days).groupBy("brand", "sale_date").agg(F.sum("sold").alias("sold"), F.sum("refunded").alias("refunded"))
+    delays = dated.where(age >= open_days).groupBy("brand", F.greatest(F.datediff("day", "sale_date"), F.lit(0)).alias("delay")).agg(
+        F.sum("sold").alias("sold"), F.sum("refunded").alias("refunded"))
+    totals = delays.groupBy(F.col("brand").alias("closed_brand")).agg(F.sum("sold").alias("closed_sold"))
+    ages = F.explode(F.sequence(F.lit(0), F.least(F.col("delay") - 1, F.lit(open_days - 1))))
+    late = delays.where("delay > 0").select("brand", "refunded", ages.alias("late_age")).groupBy(
+        F.col("brand").alias("late_brand"), "late_age").agg(F.sum("refunded").alias("late"))
+    share = F.when(F.col("closed_sold") > 0, F.coalesce("late", F.lit(0)) / F.col("closed_sold"))
+    return recent.join(totals, F.col("brand").eqNullSafe(F.col("closed_brand")), "left").join(
+        late, F.col("brand").eqNullSafe(F.col("late_brand")) & (age == F.col("late_age")), "left"
+    ).select("brand", "sale_date", (F.col("sold") / 100).alias("sold"), (F.col("refunded") / 100).alias("refunded"),
+             (F.col("sold") / 100 * share).alias("expected_refunds"))
+
+
+def refund_reserve(spark, sf_dir: str, close_date: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Refunds still to come for the sales of the last weeks."""
+    return late_refunds(read_source(spark, sf_dir, "ledger_lines"), close_date)

@@ -7,7 +7,7 @@ two exact (user, club) matches on their facility ids, all equi-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.config import NON_REFERRAL_TEXTS
@@ -211,6 +211,37 @@ def partner_revenue(rows: DataFrame) -> DataFrame:
     )
 
 
+def statements(rows: DataFrame) -> DataFrame:
+    """Monthly orders, sales and refunds behind every single partner, with the year's net revenue so far.
+
+    A line counts once per partner, also where several referrals repeat it; if
+    these name different partners, it counts for each.
+    """
+    label, state = F.col("b2b_revenue_attribution"), F.col("transaction_reporting_state")
+    partner = (
+        F.when(label == "Club Pro", F.col("club_id")).when(label == "Travel Agent", F.col("user_id"))
+        .when(label == "Microsite", F.col("micro_site_id")).otherwise(F.col("travel_referral_info"))
+    )
+    lines = rows.where(label.isNotNull() & state.isin("enqueued", "cancelled")).select(
+        label.alias("partner_type"), partner.alias("partner"), "brand", F.col("financial_month").alias("month"),
+        "internal_transaction_id", "order_id", "price_cents", (state == "enqueued").alias("sold"),
+    ).distinct()
+
+    def cents(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("price_cents"))), F.lit(0))
+
+    months = lines.groupBy("partner_type", "partner", "brand", "month").agg(
+        F.count_distinct(F.when(F.col("sold"), F.col("order_id"))).alias("orders"),
+        cents(F.col("sold")).alias("sales"), cents(~F.col("sold")).alias("refunds"),
+    )
+    so_far = Window.partitionBy("partner_type", "partner", "brand", F.year("month")).orderBy("month")  # twelve rows at most
+    return months.select(
+        "partner_type", "partner", "brand", "month", "orders", (F.col("sales") / 100).alias("sales"),
+        (F.col("refunds") / 100).alias("refunds"),
+        (F.sum(F.col("sales") + F.col("refunds")).over(so_far) / 100).alias("net_year_to_date"),
+    )
+
+
 # ---- jobs over a landing folder -------------------------------------------------------------
 
 
@@ -257,3 +288,8 @@ def partner_revenue_monthly(spark, sf_dir: str) -> DataFrame:
 def partner_ledger_job(spark, sf_dir: str) -> DataFrame:
     """The partner ledger's published key columns."""
     return _partner_rows(spark, sf_dir).select(*PARTNER_LEDGER_COLUMNS)
+
+
+def partner_statements(spark, sf_dir: str) -> DataFrame:
+    """Monthly statement of every partner."""
+    return statements(_partner_rows(spark, sf_dir))

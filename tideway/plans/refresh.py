@@ -31,7 +31,8 @@ PUBLISHED = (
 
 # Tables rebuilt on request rather than every day.
 ADHOC = ("prospect_attribution_term", "shipment_facts", "traveler_value_by_partner", "purchaser_value",
-         "traveler_value", "web_sessions", "carrier_refund_claims", "order_billing_reconciliation")
+         "traveler_value", "web_sessions", "carrier_refund_claims", "order_billing_reconciliation", "partner_statements",
+         "campaign_revenue_outlook")
 
 # Tables published under a second name as well.
 COPIES = {"ad_spend_daily": "ad_spend", "user_value": "user_ltv"}
@@ -198,11 +199,19 @@ class DailyRefresh:
     def traveler_value(self) -> DataFrame:
         return travelers.traveler_values(self._clean(), self.source("person_links"), self.settings)
 
-    def traveler_value_by_partner(self) -> DataFrame:
+    def _partner_rows(self) -> DataFrame:
         rows = read_published(self.spark, f"{self.out}/partner_ledger")
-        if rows is None:
-            rows = self.partner_ledger()
-        return travelers.traveler_values_by_partner(rows, self.source("person_links"), self.settings,
+        return self.partner_ledger() if rows is None else rows
+
+    def partner_statements(self) -> DataFrame:
+        return partners.statements(self._partner_rows())
+
+    def campaign_revenue_outlook(self) -> DataFrame:
+        rows = read_published(self.spark, f"{self.out}/prospect_attribution")
+        return campaigns.revenue_outlook(self.prospect_attribution() if rows is None else rows)
+
+    def traveler_value_by_partner(self) -> DataFrame:
+        return travelers.traveler_values_by_partner(self._partner_rows(), self.source("person_links"), self.settings,
                                                     materialize=lambda df: self.stage("person_lines", df))
 
     def refresh_recent_events(self, days: int = 10) -> None:
