@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from tests.helpers import same_rows
 from tideway.plans import finance, refresh
 from tideway.plans.events import insert_new_events
+from tideway.streaming.events import stream_abandoned_checkouts
 from tideway.streaming.finance import stream_finance_daily
 
 
@@ -74,6 +77,19 @@ def test_finance_stream_survives_a_restart(spark, small, scratch):
     assert same_rows(got, expected)
 
 
+@pytest.mark.parametrize("stream, feeds", [
+    (stream_abandoned_checkouts, ["track_events"]),
+])
+def test_files_that_wait_are_taken_in_one_batch(spark, tiny, scratch, stream, feeds):
+    landing, base = os.path.join(scratch, "landing"), os.path.join(scratch, "stream")
+    for name in feeds:
+        _split_landing(tiny, landing, name, 3)
+    os.symlink(os.path.join(tiny, "app_users.parquet"), os.path.join(landing, "app_users.parquet"))
+    got = stream(spark, landing, base).collect()
+    assert len(glob.glob(f"{base}/_checkpoint*/**/commits/*", recursive=True)) == len(feeds)
+    assert same_rows(got, stream(spark, tiny).collect())
+
+
 def test_daily_refresh_resumes_after_a_stop(spark, tiny, scratch):
     settings = refresh.Settings()
     key = refresh.run_key(tiny, settings.as_of)
