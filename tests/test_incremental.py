@@ -12,7 +12,7 @@ import pytest
 from tests.helpers import same_rows
 from tideway.plans import finance, refresh
 from tideway.plans.events import insert_new_events
-from tideway.streaming.events import stream_abandoned_checkouts
+from tideway.streaming.events import stream_abandoned_checkouts, stream_visitor_milestones
 from tideway.streaming.finance import stream_finance_daily
 
 
@@ -77,16 +77,18 @@ def test_finance_stream_survives_a_restart(spark, small, scratch):
     assert same_rows(got, expected)
 
 
-@pytest.mark.parametrize("stream, feeds", [
-    (stream_abandoned_checkouts, ["track_events"]),
+@pytest.mark.parametrize("stream, feeds, queries", [
+    (stream_abandoned_checkouts, ["track_events"], 1),
+    (stream_visitor_milestones, ["page_views", "track_events"], 1),
 ])
-def test_files_that_wait_are_taken_in_one_batch(spark, tiny, scratch, stream, feeds):
+def test_files_that_wait_are_taken_in_one_batch(spark, tiny, scratch, stream, feeds, queries):
     landing, base = os.path.join(scratch, "landing"), os.path.join(scratch, "stream")
     for name in feeds:
         _split_landing(tiny, landing, name, 3)
     os.symlink(os.path.join(tiny, "app_users.parquet"), os.path.join(landing, "app_users.parquet"))
     got = stream(spark, landing, base).collect()
-    assert len(glob.glob(f"{base}/_checkpoint*/**/commits/*", recursive=True)) == len(feeds)
+    batches = [len(glob.glob(f"{done}/*")) for done in glob.glob(f"{base}/_checkpoint*/**/commits", recursive=True)]
+    assert batches == [1] * queries
     assert same_rows(got, stream(spark, tiny).collect())
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -51,9 +52,10 @@ class EventLog:
     def __init__(self, spark, base: str, settings: Settings = DEFAULT):
         self.spark, self.path, self.settings = spark, base, settings
 
-    def append(self, rows: DataFrame, name: str, batch_id: int) -> None:
-        """Log one micro-batch of conformed rows of the source table `name`."""
-        labelled = label_events(rows, self.settings).withColumns({"_table": F.lit(name), "_batch": F.lit(batch_id), "_bucket": device_bucket()})
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Log one micro-batch of conformed rows."""
+        table = F.when(F.col("feed") == "pageview", "page_views").otherwise("track_events")
+        labelled = label_events(rows, self.settings).withColumns({"_table": table, "_batch": F.lit(batch_id), "_bucket": device_bucket()})
         replace_partitions(labelled, self.path, ["_table", "_batch", "_bucket"])
 
     def rows(self) -> DataFrame | None:
@@ -65,29 +67,28 @@ class EventLog:
         return None if rows is None else keep_tracked(latest_per_feed(rows), self.settings)
 
 
-def _empty(spark, name: str) -> DataFrame:
-    return spark.createDataFrame([], schema_of(name))
-
+def stream_events(spark, sf_dir: str, base: str, settings: Settings = DEFAULT, after=None,
+                  tables: tuple[str, ...] = ("page_views", "track_events")) -> EventLog:
+    """Stream the tracking tables into the event log under `base` (resumable); `after` is called with each batch once it is logged.
 
-def _feed_sink(log: EventLog, spark, name: str, after=None):
-    other = "track_events" if name == "page_views" else "page_views"
+    The tables are one stream, so a batch holds the new rows of all of them and
+    what is derived from the log is brought up to date once, not once per table.
+    """
+    log = EventLog(spark, f"{base}/events", settings)
+    streams = [read_source_stream(spark, sf_dir, name).withColumn("_source", F.lit(name)) for name in tables]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        feeds = (batch, _empty(spark, other)) if name == "page_views" else (_empty(spark, other), batch)
-        log.append(conform_feeds(*feeds), name, batch_id)
+        feeds = [
+            batch.where(F.col("_source") == name).select(*schema_of(name).names) if name in tables
+            else spark.createDataFrame([], schema_of(name))
+            for name in ("page_views", "track_events")
+        ]
+        log.append(conform_feeds(*feeds), batch_id)
         if after is not None:
             after(batch)
 
-    return sink
-
-
-def stream_events(spark, sf_dir: str, base: str, settings: Settings = DEFAULT, after=None,
-                  tables: tuple[str, ...] = ("page_views", "track_events")) -> EventLog:
-    """Stream the tracking tables into the event log under `base` (resumable); `after` is called with each batch once it is logged."""
-    log = EventLog(spark, f"{base}/events", settings)
-    for name in tables:
-        stream = read_source_stream(spark, sf_dir, name)
-        run_available(stream, _feed_sink(log, spark, name, after), f"{base}/_checkpoints/{name}")
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    run_available(stacked, sink, f"{base}/_checkpoints/events")
     return log
 
 
