@@ -80,6 +80,7 @@ def test_finance_stream_survives_a_restart(spark, small, scratch):
 @pytest.mark.parametrize("stream, feeds, queries", [
     (stream_abandoned_checkouts, ["track_events"], 1),
     (stream_visitor_milestones, ["page_views", "track_events"], 1),
+    (stream_finance_daily, ["ledger_lines"], 1),
 ])
 def test_files_that_wait_are_taken_in_one_batch(spark, tiny, scratch, stream, feeds, queries):
     landing, base = os.path.join(scratch, "landing"), os.path.join(scratch, "stream")
