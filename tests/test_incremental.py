@@ -12,7 +12,7 @@ import pytest
 from tests.helpers import same_rows
 from tideway.plans import finance, refresh
 from tideway.plans.events import insert_new_events
-from tideway.streaming.events import stream_abandoned_checkouts, stream_visitor_milestones
+from tideway.streaming.events import stream_abandoned_checkouts, stream_visitor_milestones, stream_web_events
 from tideway.streaming.finance import stream_finance_daily
 
 
@@ -81,6 +81,7 @@ def test_finance_stream_survives_a_restart(spark, small, scratch):
     (stream_abandoned_checkouts, ["track_events"], 1),
     (stream_visitor_milestones, ["page_views", "track_events"], 1),
     (stream_finance_daily, ["ledger_lines"], 1),
+    (stream_web_events, ["page_views", "track_events"], 1),
 ])
 def test_files_that_wait_are_taken_in_one_batch(spark, tiny, scratch, stream, feeds, queries):
     landing, base = os.path.join(scratch, "landing"), os.path.join(scratch, "stream")
