@@ -14,6 +14,7 @@ from tideway.plans import finance, refresh
 from tideway.plans.events import insert_new_events
 from tideway.streaming.events import stream_abandoned_checkouts, stream_visitor_milestones, stream_web_events
 from tideway.streaming.finance import stream_finance_daily
+from tideway.streaming.spend import stream_spend_pacing
 
 
 def test_merge_writes_only_its_own_batches(spark, scratch):
@@ -82,6 +83,7 @@ def test_finance_stream_survives_a_restart(spark, small, scratch):
     (stream_visitor_milestones, ["page_views", "track_events"], 1),
     (stream_finance_daily, ["ledger_lines"], 1),
     (stream_web_events, ["page_views", "track_events"], 1),
+    (stream_spend_pacing, ["google_campaign_daily", "platform_spend_daily"], 2),
 ])
 def test_files_that_wait_are_taken_in_one_batch(spark, tiny, scratch, stream, feeds, queries):
     landing, base = os.path.join(scratch, "landing"), os.path.join(scratch, "stream")
