@@ -12,7 +12,7 @@ from tideway.plans import models
 from tideway.plans.attribution import POST, PROSPECT, identify, milestones
 from tideway.plans.events import unify_events
 from tideway.plans.users import user_value
-from tideway.sources.tables import read_source
+from tideway.sources.tables import read_source, schema_of
 
 UTC = dt.timezone.utc
 
@@ -40,6 +40,26 @@ def test_signup_scores_are_probabilities_of_the_right_visitors(spark, medium):
     assert error <= sum((mean - y) ** 2 for y in asked.values()) / len(asked) + 0.005
 
 
+def test_signup_scores_go_through_the_events_once(spark):
+    # made-up visits: a new device each day, every third of which gets an account a day later
+    start, cut, read = dt.datetime(2024, 10, 1), dt.datetime(2024, 11, 1), spark.sparkContext.accumulator(0)
+    visits = [{"anonymous_id": f"d{i}", "brand": "Camp Otter", "timestamp_utc": start + dt.timedelta(days=i), "event": "pageview",
+               "user_id": None if i % 3 else f"u{i}"} for i in range(60)]
+    accounts = [{"_id": f"u{i}", "created_at": start + dt.timedelta(days=i + 1)} for i in range(0, 60, 3)]
+    events = spark.createDataFrame(visits, "anonymous_id string, brand string, timestamp_utc timestamp, event string, user_id string, "
+                                   "user_email string, session_id bigint, revenue decimal(38,9), channel string, utm_source string, "
+                                   "paid_digital string, is_non_email_source boolean")
+
+    def counted(event):
+        read.add(1)
+        return event
+
+    scores = models.signup_scores(events.withColumn("event", F.udf(counted)("event")), spark.createDataFrame(accounts, schema_of("app_users")),
+                                  cut, cut, dt.datetime(2024, 12, 1)).collect()
+    assert {r["anonymous_id"] for r in scores} == {f"d{i}" for i in range(31, 60)}
+    assert read.value == 60
+
+
 def test_ltv_forecast_beats_the_30_day_value(spark, medium):
     pred = models.ltv_forecast(spark, medium)
     rows = pred.join(user_value(spark, medium).select("user_id", "year1_ltv", "day30_ltv"), "user_id").collect()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tideway.config import DEFAULT, Settings
 from tideway.plans.attribution import POST, PROSPECT, identify, milestones
 from tideway.plans.events import unify_events
-from tideway.sources.sinks import stage_table
+from tideway.sources.sinks import stage_table, unstage
 from tideway.sources.tables import read_source
 
 UTC = dt.timezone.utc
@@ -27,6 +27,10 @@ UTC = dt.timezone.utc
 EARLY_EVENTS = ("login", "sign_up", "generate_lead", "quick_quote", "pricing_page_quote", "start_shipping",
                 "begin_checkout", "purchase", "pageview")
 
+# What milestones and early behaviour read of an event.
+SIGNUP_INPUT = ("anonymous_id", "brand", "timestamp_utc", "event", "user_id", "user_email", "session_id", "revenue", "channel",
+                "utm_source", "paid_digital", "is_non_email_source")
+
 
 def early_behaviour(events: DataFrame, visitors: DataFrame, hours: int = 24) -> DataFrame:
     """Per (device, brand): counts of each event kind and tagged visits within `hours` of its first event,
@@ -60,10 +64,13 @@ def signup_scores(events: DataFrame, users: DataFrame, train_before: dt.datetime
     Covers devices whose lifecycle is prospect or new user, also those
     without a brand. Trained (logistic regression) on those first seen before
     `train_before`; scores those first seen in [score_from, score_to).
+
+    Events and milestones feed several steps, and each stage of the model goes
+    through its input anew, so all three are staged and computed once.
     """
     no_brand = "(none)"  # so that rows without a brand meet in joins, too
-    events = events.withColumn("brand", F.coalesce("brand", F.lit(no_brand)))
-    visits = milestones(events)
+    events = stage_table(events.withColumn("brand", F.coalesce("brand", F.lit(no_brand))).select(*SIGNUP_INPUT), "events")
+    visits = stage_table(milestones(events), "milestones")
     ident = identify(visits, users).where(F.col("user_type").isin(PROSPECT, POST))
     label = (
         F.col("user_created_at").isNotNull()
@@ -76,7 +83,8 @@ def signup_scores(events: DataFrame, users: DataFrame, train_before: dt.datetime
     feats = early_behaviour(events, visits).join(visits.select("anonymous_id", "brand", "first_event_at"),
                                                  ["anonymous_id", "brand"])
     numeric = _numeric(feats, ())
-    feats = feats.join(labelled.drop("first_event_at"), ["anonymous_id", "brand"])
+    feats = stage_table(feats.join(labelled.drop("first_event_at"), ["anonymous_id", "brand"]), "features")
+    unstage(events, visits)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("brand", "early_channel")]
     encoder = OneHotEncoder(inputCols=["brand_ix", "early_channel_ix"], outputCols=["brand_oh", "channel_oh"],
                             handleInvalid="keep")
