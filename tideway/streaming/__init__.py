@@ -1,6 +1,6 @@
 """Structured Streaming versions of the jobs that must stay current as data lands.
 
-Each stream reads a landed table file by file (`readStream`), and a
+Each stream takes in the new files of its landed tables (`readStream`), and a
 `foreachBatch` sink keeps its results in versioned tables. Sinks are
 idempotent per micro-batch id, so a restart from the stream checkpoint
 re-runs an unfinished batch without losing or doubling rows. No watermark
