@@ -113,6 +113,15 @@ def test_families_of_loosely_similar_texts(spark, monkeypatch):
     assert 6 < len(set(got.values())) < 200
 
 
+def test_block_keys_of_copies_are_combined_before_they_travel(spark):
+    rows = [(3, "a b c d"), (1, "A  b c d"), (2, "a b c x"), (4, ""), (5, None)]
+    signed = near_duplicates._signatures(spark.createDataFrame(rows, "id long, text string"), 3, 90)
+    sets = near_duplicates._one_of_each_set(signed)
+    assert sorted((r["id"], r["n"]) for r in sets.collect()) == [(1, 2), (2, 2)]
+    plan = sets._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_min_by" in plan and "Join" not in plan
+
+
 def test_main_component_does_not_depend_on_row_order(spark):
     rows = [(1, root, 2) for root in (5, 9, 7)] + [(1, 11, 1)]
     for order in (rows, rows[::-1], sorted(rows)):

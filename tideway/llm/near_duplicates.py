@@ -178,13 +178,13 @@ def _shared_blocks(rows: DataFrame) -> DataFrame:
     """
     parts = []
     for i in range(PASSES):
-        keys = rows.select("id", "spares", F.explode("keys").alias("key")).where(F.shiftrightunsigned("key", 2) % PASSES == i)
-        keyed = keys.repartition("key")  # one shuffle serves both uses
-        common = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+        keys = rows.select("id", F.explode("keys").alias("key")).where(F.shiftrightunsigned("key", 2) % PASSES == i)
+        keyed = keys.repartition("key")  # one shuffle serves both uses, as both read the same columns
+        common = keyed.groupBy("key").agg(F.count("id").alias("texts")).where("texts > 1")
         parts.append(stage_table(keyed.join(common, "key"), "common-keys"))
     band = F.col("key").bitwiseAND(F.lit(3))
     place = F.row_number().over(Window.partitionBy("id", band).orderBy(F.desc("texts"), F.desc("key")))  # a text's own blocks
-    ranked = reduce(DataFrame.unionByName, parts).withColumn("place", place)
+    ranked = reduce(DataFrame.unionByName, parts).join(rows.select("id", "spares"), "id").withColumn("place", place)
     kept = ranked.where(F.col("place") > F.col("spares")[band.cast("int")]).select("id", "key").repartition("key")
     centres = kept.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
     shared = stage_table(kept.join(centres.drop("last"), "key"), "shared-blocks")
@@ -251,6 +251,17 @@ def _possible(similarity: int) -> Column:
     return sizes & near
 
 
+def _one_of_each_set(keyed: DataFrame) -> DataFrame:
+    """The signature with the smallest id of each set that is not empty.
+
+    An aggregation combines copies before they travel, and all later steps read
+    its result, so the long lists of keys are shuffled once.
+    """
+    rest = F.struct("n", "sketch", "keys", "spares")
+    return keyed.where("n > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min_by(rest, "id").alias("rest")).select(
+        "set_key", "id", "rest.*")
+
+
 def _stars(shared: DataFrame, signed: DataFrame, similarity: int) -> DataFrame:
     """The pairs (a, b) of each bucket's smallest id with its other members that can be similar; `first` marks one for each b.
 
@@ -298,13 +309,12 @@ def link_similar(
     """For each row: id, `n_shingles`, and `component_id`, the smallest id that links of `similarity` percent reach."""
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     keyed = _stage_texts(_signatures(texts, gram, similarity), "signatures")
-    signed = stage_table(keyed.drop("keys", "spares"), "sketches")
-    nodes = stage_table(signed.where("n > 0").groupBy("set_key").agg(F.min("id").alias("node")), "nodes")
-    node_ids = nodes.select(F.col("node").alias("id"), "set_key")
-    copies = stage_table(signed.select("id", "set_key").join(node_ids, ["set_key", "id"], "left_anti"), "copies")
-    distinct, rows = (t.where("n > 0").join(copies, ["set_key", "id"], "left_anti") for t in (signed, keyed))
-    shared = _shared_blocks(rows)
+    members = stage_table(keyed.select("id", "n", "set_key"), "members")
+    rows = stage_table(_one_of_each_set(keyed), "sets")
     unstage(keyed)
+    shared = _shared_blocks(rows)
+    distinct = stage_table(rows.drop("keys", "spares"), "sketches")
+    unstage(rows)
     stars = stage_table(_stars(shared, distinct, similarity), "stars")
     links = _similar(stars.where("first").select("a", "b"), texts, gram, similarity)
     for step in ("other stars", "strays"):
@@ -315,8 +325,8 @@ def link_similar(
         unstage(roots, pairs)
     unstage(shared, stars)
     roots = component_roots(links, "a", "b")
-    members = signed.select("id", "n", "set_key").join(nodes, "set_key", "left")
-    return members.join(roots, "node", "left").select(
+    nodes = distinct.select("set_key", F.col("id").alias("node"))
+    return members.join(nodes, "set_key", "left").join(roots, "node", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("root", "node", "id").alias("component_id")
     )
 
