@@ -111,6 +111,18 @@ def test_daily_refresh_resumes_after_a_stop(spark, tiny, scratch):
     assert dict(straight)["web_events_unify"] == web_events_unify(spark, tiny).count()
 
 
+def test_daily_refresh_summarizes_devices_once(spark, tiny, scratch, monkeypatch):
+    from tideway.plans import attribution
+
+    summaries, real = [], attribution.milestones
+    monkeypatch.setattr(attribution, "milestones", lambda events: summaries.append(1) or real(events))
+    job = refresh.DailyRefresh(spark, tiny, scratch, refresh.Settings(), "monday")
+    job.run(tables=("web_events_unify", "prospect_attribution", "term_funnel"))
+    assert len(summaries) == 1
+    for name in ("prospect_attribution", "prospect_attribution_term"):
+        assert same_rows(job.table(name).collect(), getattr(attribution, name)(spark, tiny).collect())
+
+
 def test_two_feed_streams_go_on_with_new_files(spark, tiny, scratch):
     from tideway.plans.attribution import visitor_milestones
     from tideway.plans.spend import all_spend

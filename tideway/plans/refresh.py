@@ -114,7 +114,9 @@ class DailyRefresh:
             events = self.stage("web_events_unify", self.web_events_unify())
         users_df, raw = self.source("app_users"), self.source("ledger_lines")
         suffix = "_term" if variant == "term" else ""
-        visits = self.stage(f"visitor_milestones{suffix}", attribution.milestones(events))
+        visits = self.own("_staging/visitor_milestones")  # the same for both variants
+        if visits is None:
+            visits = self.stage("visitor_milestones", attribution.milestones(events))
         ident = self.stage(f"visitor_identity{suffix}", attribution.identify(visits, users_df, variant))
         touched = self.stage(f"first_touch{suffix}", attribution.first_touches(ident, events))
         rows = touched.select(*attribution.VISITOR_COLUMNS)
