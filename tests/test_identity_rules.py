@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideway.functions.text import contains_ci
-from tideway.plans.attribution import MILESTONE_COLUMNS, first_touches, identify
+from tideway.plans.attribution import MILESTONE_COLUMNS, first_touches, identify, milestones
 
 DAY = lambda n, hour=12: dt.datetime(2024, 6, n, hour)
 USERS = "_id string, email string, created_at timestamp, registration_domain string, segment_user_profile_is_admin boolean, segment_user_profile_is_pro boolean"
@@ -67,3 +67,17 @@ def test_substring_tests_follow_unicode_normal_form(spark):
     for r in frame.select("text", contains_ci(F.col("text"), "affiliate").alias("found")).collect():
         expected = None if r["text"] is None else "affiliate" in unicodedata.normalize("NFKC", r["text"]).lower()
         assert r["found"] == expected, r["text"]
+
+
+def test_a_source_counts_once_for_each_kind_of_visit(spark):
+    schema = ("anonymous_id string, brand string, user_id string, utm_source string, user_email string, event string, "
+              "timestamp_utc timestamp, is_non_email_source boolean, paid_digital string, revenue decimal(38,9)")
+    at = dt.datetime(2024, 5, 1)
+    rows = [  # made up for this test
+        ("d", None, "u", "google", None, "login", at, True, "Google", None), ("d", None, None, "google", None, "login", at, True, None, None),
+        ("d", None, "v", "news", None, "login", at, False, None, None), ("d", None, "v", None, None, "login", at, True, "Bing", None),
+        ("d", None, None, "bing", None, "login", at, None, "Bing", None), (None, "x", None, None, None, None, None, None, None, None),
+    ]
+    got = {r["anonymous_id"]: (r["unq_users"], r["unq_att_noemail_source"], r["unq_att_paid_source"])
+           for r in milestones(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"d": (2, 1, 2), None: (0, 0, 0)}

@@ -123,6 +123,32 @@ def test_daily_refresh_summarizes_devices_once(spark, tiny, scratch, monkeypatch
         assert same_rows(job.table(name).collect(), getattr(attribution, name)(spark, tiny).collect())
 
 
+def test_daily_refresh_computes_what_tables_share_once(spark, tiny, scratch, monkeypatch):
+    from tideway.plans import attribution, shipments, spend, users
+
+    calls = []
+    for module, name in ((attribution, "daily_touches"), (spend, "google_spend"), (spend, "platform_spend"), (shipments, "home_locations")):
+        monkeypatch.setattr(module, name, lambda *a, _name=name, _real=getattr(module, name): calls.append(_name) or _real(*a))
+    job = refresh.DailyRefresh(spark, tiny, scratch, refresh.Settings(), "monday")
+    job.run(tables=("web_events_unify", "ad_spend_daily", "prospect_attribution", "term_funnel", "user_home_city", "user_home_state",
+                    "user_home_zip", "user_value"))
+    assert sorted(calls) == ["daily_touches", "google_spend", "home_locations", "platform_spend"]
+    monkeypatch.undo()
+    for module, name in ((spend, "ad_spend_daily"), (shipments, "user_home_city"), (shipments, "user_home_state"), (shipments, "user_home_zip"),
+                         (users, "user_value")):
+        alone = getattr(module, name)(spark, tiny)
+        assert same_rows(job.table(name).select(*alone.columns).collect(), alone.collect())
+
+
+def test_publishing_counts_the_rows_it_writes(spark, scratch):
+    from tideway.sources.sinks import publish
+
+    rows = spark.range(10).selectExpr("id", "nullif(id % 3, 0) as part")
+    none = rows.where("id < 0").join(rows.groupBy("part").count(), "part")
+    assert [publish(rows, f"{scratch}/a", "monday"), publish(rows, f"{scratch}/b", "monday", ["part"])] == [10, 10]
+    assert [publish(none, f"{scratch}/c", "monday"), publish(none, f"{scratch}/d", "monday", ["part"])] == [0, 0]
+
+
 def test_two_feed_streams_go_on_with_new_files(spark, tiny, scratch):
     from tideway.plans.attribution import visitor_milestones
     from tideway.plans.spend import all_spend

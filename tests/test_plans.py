@@ -37,3 +37,16 @@ def test_finance_scan_reads_only_needed_columns(spark, small):
 def test_recent_loads_filter_reaches_the_scan(spark, small):
     plan = _plan(events.recent_loads_refresh(spark, small))
     assert "PushedFilters" in plan and "loaded_at" in plan
+
+
+def _copies_for_distinct_counts(df) -> int:
+    node = df._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Expand":
+        node = node.children().head()
+    return node.projections().size()
+
+
+def test_distinct_counts_of_one_column_share_a_copy_of_the_rows(spark, small):
+    # one copy for each column that is counted, and one for the other sums
+    assert _copies_for_distinct_counts(attribution.milestones(events.web_events_unify(spark, small))) == 3
+    assert _copies_for_distinct_counts(finance.finance_report(spark, small)) == 3

@@ -110,8 +110,9 @@ def finance_metrics_by_bases(ledger: DataFrame, bases: tuple[str, ...] = DATE_BA
     dated = parcels.select(*METRIC_KEYS, basis, "order_id", "tracking_id", "_enqueued", "_cancelled", *cents)
     keys = [*METRIC_KEYS, "report_date_type", "report_date"]
     return dated.select("*", "_basis.*").groupBy(*keys).agg(
-        F.count_distinct(F.when(F.col("_enqueued"), F.col("tracking_id"))).alias("_enq_tracking"),
-        F.count_distinct(F.when(F.col("_cancelled"), F.col("tracking_id"))).alias("_canc_tracking"),
+        # as filters, both counts of tracking ids share one copy of the rows
+        F.expr("count(DISTINCT tracking_id) FILTER (WHERE _enqueued)").alias("_enq_tracking"),
+        F.expr("count(DISTINCT tracking_id) FILTER (WHERE _cancelled)").alias("_canc_tracking"),
         F.count_distinct(F.when(F.col("_enqueued") | F.col("_cancelled"), F.col("order_id"))).alias("_orders"),
         *[F.sum(name).alias(name) for name in cents],
     ).select(*keys, *_kpi_columns(legacy))

@@ -52,6 +52,7 @@ class DailyRefresh:
         self.settings = settings
         self.run_key = run_key
         self.database = database
+        self.rows_written: dict[str, int] = {}
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.src, name)
@@ -71,7 +72,7 @@ class DailyRefresh:
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Publish a table, point its view to it, and continue from the written copy."""
-        publish(df, f"{self.out}/{name}", self.run_key, PARTITIONS.get(name))
+        self.rows_written[name] = publish(df, f"{self.out}/{name}", self.run_key, PARTITIONS.get(name))
         if self.database:
             folder = published_at(self.spark, f"{self.out}/{name}", self.run_key)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM parquet.`{folder}`")
@@ -82,6 +83,11 @@ class DailyRefresh:
         publish(df, f"{self.out}/_staging/{name}", self.run_key)
         return self.own(f"_staging/{name}")
 
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """An intermediate table that several tables of this run read; the first one writes it."""
+        staged = self.own(f"_staging/{name}")
+        return self.stage(name, build()) if staged is None else staged
+
     # ---- builders, one per published table -------------------------------------------------
 
     def ledger_normalize(self) -> DataFrame:
@@ -104,9 +110,7 @@ class DailyRefresh:
 
     def ad_spend_daily(self) -> DataFrame:
         google, platforms = self.source("google_campaign_daily"), self.source("platform_spend_daily")
-        self.stage("google_campaign_spend", spend.google_spend(google, spend.campaign_directory(google)))
-        self.stage("platform_spend", spend.platform_spend(platforms))
-        return spend.ad_spend(google, platforms, self.settings.as_of_date)
+        return spend.ad_spend(google, platforms, self.settings.as_of_date, materialize=self.stage)
 
     def _prospects(self, variant: str) -> DataFrame:
         events = self.own("web_events_unify")  # the full history, whatever a refresh of recent loads has published since
@@ -114,11 +118,11 @@ class DailyRefresh:
             events = self.stage("web_events_unify", self.web_events_unify())
         users_df, raw = self.source("app_users"), self.source("ledger_lines")
         suffix = "_term" if variant == "term" else ""
-        visits = self.own("_staging/visitor_milestones")  # the same for both variants
-        if visits is None:
-            visits = self.stage("visitor_milestones", attribution.milestones(events))
+        # the same for both variants
+        visits = self.shared("visitor_milestones", lambda: attribution.milestones(events))
+        daily = self.shared("daily_touches", lambda: attribution.daily_touches(events))
         ident = self.stage(f"visitor_identity{suffix}", attribution.identify(visits, users_df, variant))
-        touched = self.stage(f"first_touch{suffix}", attribution.first_touches(ident, events))
+        touched = self.stage(f"first_touch{suffix}", attribution.first_touches(ident, events, daily))
         rows = touched.select(*attribution.VISITOR_COLUMNS)
         if variant != "term":
             backfill = self.stage("missing_user_backfill", attribution.backfill_missing_users(users_df, ident, self.settings))
@@ -145,28 +149,25 @@ class DailyRefresh:
     def adgroup_report(self) -> DataFrame:
         return campaigns.adgroup_report(self.table("adgroup_daily_spend"), self.table("term_funnel"), self.settings)
 
-    def _homes(self, level: str) -> DataFrame:
-        counts = self.own("_staging/location_counts")
-        if counts is None:
-            counts = self.stage("location_counts", shipments.location_counts(self.source("v5_shipments")))
-        return shipments.home_locations(counts, (level,))
+    def _homes(self) -> DataFrame:
+        """Every shipper's home city, state and zip code: a shipper has counts at all levels or at none."""
+        def build() -> DataFrame:
+            counts = self.shared("location_counts", lambda: shipments.location_counts(self.source("v5_shipments")))
+            return shipments.home_locations(counts)
+
+        return self.shared("home_locations", build)
 
     def user_home_city(self) -> DataFrame:
-        return self._homes("city")
+        return self._homes().select("user_id", shipments.HOME_COLUMNS["city"])
 
     def user_home_state(self) -> DataFrame:
-        return self._homes("state")
+        return self._homes().select("user_id", shipments.HOME_COLUMNS["state"])
 
     def user_home_zip(self) -> DataFrame:
-        return self._homes("zip")
+        return self._homes().select("user_id", shipments.HOME_COLUMNS["zip"])
 
     def user_value(self) -> DataFrame:
-        homes = (
-            self.table("user_home_city")
-            .join(self.table("user_home_state"), "user_id", "full")
-            .join(self.table("user_home_zip"), "user_id", "full")
-        )
-        return users.user_value_rows(self.source("app_users"), self.source("ledger_lines"), homes, self.settings)
+        return users.user_value_rows(self.source("app_users"), self.source("ledger_lines"), self._homes(), self.settings)
 
     def finance_report(self) -> DataFrame:
         return finance.finance_metrics_by_bases(self.table("ledger_normalize"))
@@ -245,9 +246,9 @@ class DailyRefresh:
         return self.report(tables)
 
     def report(self, tables: tuple[str, ...] = PUBLISHED) -> list[tuple[str, int]]:
-        """Row count of each table that this run has completed."""
+        """Row count of each table that this run has completed; only those written before a restart are read for it."""
         built = ((name, self.own(name)) for name in tables)
-        return [(name, rows.count()) for name, rows in built if rows is not None]
+        return [(name, self.rows_written[name] if name in self.rows_written else rows.count()) for name, rows in built if rows is not None]
 
 
 def code_fingerprint() -> str:
