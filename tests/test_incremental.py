@@ -169,6 +169,47 @@ def test_two_feed_streams_go_on_with_new_files(spark, tiny, scratch):
     assert same_rows(paced.collect(), spend.pacing(all_spend(*(read_source(spark, tiny, f) for f in spend.FEEDS))).select(paced.columns).collect())
 
 
+def test_devices_are_refreshed_from_the_log_and_not_from_the_source(spark, tiny, scratch):
+    from tideway.plans.attribution import milestones, visitor_milestones
+    from tideway.streaming import events
+
+    landing, away = os.path.join(scratch, "landing"), os.path.join(scratch, "away")
+    os.makedirs(landing)
+    for name in ("page_views", "track_events"):
+        shutil.copy(os.path.join(tiny, f"{name}.parquet"), landing)
+    summaries, log = events.DeviceTable(spark, f"{scratch}/milestones", milestones), events.EventLog(spark, f"{scratch}/events")
+
+    def refresh_alone(batch) -> None:
+        os.rename(landing, away)
+        try:
+            summaries.follow(log, batch)
+        finally:
+            os.rename(away, landing)
+
+    events.stream_events(spark, landing, scratch, after=refresh_alone)
+    got = summaries.read().where("first_event_at is not null").select(*events.STREAM_MILESTONE_COLUMNS)
+    assert same_rows(got.collect(), visitor_milestones(spark, tiny).select(*events.STREAM_MILESTONE_COLUMNS).collect())
+
+
+def test_a_moved_event_leaves_its_earlier_device(spark, scratch):
+    from tideway.sources.tables import schema_of
+
+    landing, schema = os.path.join(scratch, "landing"), "id string, anonymous_id string, event string, context_page_url string, timestamp timestamp, loaded_at timestamp"
+    spark.createDataFrame([], schema_of("page_views")).write.parquet(f"{landing}/page_views.parquet")
+    day = lambda n: dt.datetime(2024, 5, n)
+    batches = [  # made up for this test: id, device, event, day, load day
+        ([("e1", "a", "login", 1, 1), ("e2", "b", "login", 2, 2), ("e4", None, "login", 2, 2)], {"a": day(1), "b": day(2)}),
+        ([("e1", "b", "login", 1, 3)], {"b": day(1)}),
+        ([("e2", "b", None, 2, 4)], {"b": day(1)}),  # without a name it belongs to no feed
+        ([("e3", "a", "login", 5, 5), ("e2", None, "login", 2, 6)], {"a": day(5), "b": day(1)}),
+    ]
+    for rows, expected in batches:
+        landed = [(i, device, event, "https://www.shop.example/", day(at), day(loaded)) for i, device, event, at, loaded in rows]
+        spark.createDataFrame(landed, schema).write.mode("append").parquet(f"{landing}/track_events.parquet")
+        got = stream_visitor_milestones(spark, landing, f"{scratch}/stream")
+        assert {r["anonymous_id"]: r["first_event_at"] for r in got.collect()} == expected
+
+
 def test_event_stream_survives_a_restart(spark, small, scratch):
     from tideway.plans.events import unify_events
     from tideway.sources.tables import read_source

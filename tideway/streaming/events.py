stream_visitor_milestones reads a batch back from its event log

Symptom: For each batch of new events, stream_visitor_milestones read the source files four times and its event log three times.
Evidence: On the small check input it read 834,865 rows with 17 exchanges and 5 sort-merge joins.
Fix: The devices of a batch are found in the event log, and earlier versions of its events are only looked for in earlier batches, so the first batch skips that search. stream_abandoned_checkouts works the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1299 -> 1026 s, shuffle 9.22 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 2.69 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 487 -> 419 MB; at 6 GB of input CPU 5096 -> 3545 s, shuffle 56.92 -> 38.22 GB, spill 0.28 -> 0.11 GB, read 33.98 -> 17.97 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 1478 -> 1017 MB; with hot keys, at 1 GB of input CPU 1344 -> 981 s, shuffle 9.04 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 2.62 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 554 -> 455 MB.

@@ -69,7 +69,7 @@ class EventLog:
 
 def stream_events(spark, sf_dir: str, base: str, settings: Settings = DEFAULT, after=None,
                   tables: tuple[str, ...] = ("page_views", "track_events")) -> EventLog:
-    """Stream the tracking tables into the event log under `base` (resumable); `after` is called with each batch once it is logged.
+    """Stream the tracking tables into the event log under `base` (resumable); `after` is called with each batch's id once it is logged.
 
     The tables are one stream, so a batch holds the new rows of all of them and
     what is derived from the log is brought up to date once, not once per table.
@@ -85,7 +85,7 @@ def stream_events(spark, sf_dir: str, base: str, settings: Settings = DEFAULT, a
         ]
         log.append(conform_feeds(*feeds), batch_id)
         if after is not None:
-            after(batch)
+            after(batch_id)
 
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
     run_available(stacked, sink, f"{base}/_checkpoints/events")
@@ -98,21 +98,27 @@ class DeviceTable:
     def __init__(self, spark, base: str, derive: Callable[[DataFrame], DataFrame]):
         self.spark, self.path, self.derive = spark, base, derive
 
-    def follow(self, log: EventLog, batch: DataFrame) -> None:
-        """Refresh the devices of a logged batch, and those that held an earlier version of its events."""
-        earlier = log.rows().join(batch.select("id").distinct(), "id", "left_semi").select("anonymous_id")
-        self.refresh(log, batch.select("anonymous_id").unionByName(earlier))
+    def follow(self, log: EventLog, batch_id: int) -> None:
+        """Refresh the devices of a logged batch, and those that held an earlier version of its events.
 
-    def refresh(self, log: EventLog, touched: DataFrame) -> None:
-        devices = stage_table(touched.select("anonymous_id").distinct().withColumn("_bucket", device_bucket()), "devices")
+        The batch is read back from the log, as its source would be read anew for
+        every use. The first batch (id 0) has no earlier versions to look for.
+        """
         rows = log.rows()
-        # only events that ever sat on a touched device can change its summary:
-        # de-duplicate just their versions instead of the whole history. The
-        # touched buckets (at most DEVICE_BUCKETS values) prune the log scan.
+        new, old = rows.where(F.col("_batch") == batch_id), rows.where(F.col("_batch") != batch_id)
+        touched = new.select("anonymous_id")
+        if batch_id > 0:
+            touched = touched.unionByName(old.join(new.select("id"), "id", "left_semi").select("anonymous_id"))
+        devices = stage_table(touched.distinct().withColumn("_bucket", device_bucket()), "devices")
         buckets = [r["_bucket"] for r in devices.select("_bucket").distinct().collect()]
-        on_devices = rows.where(F.col("_bucket").isin(*buckets)).join(devices, ["_bucket", "anonymous_id"], "left_semi")
-        ids = on_devices.select("feed", "id").distinct()
-        versions = rows.join(ids, ["feed", "id"], "left_semi")
+        versions = new.where(F.col("id").isNotNull())
+        if batch_id > 0:
+            # only events that ever sat on a touched device can change its summary:
+            # de-duplicate just their versions instead of the whole history. The
+            # touched buckets (at most DEVICE_BUCKETS values) prune the log scan.
+            on_devices = old.where(F.col("_bucket").isin(*buckets)).join(devices, ["_bucket", "anonymous_id"], "left_semi")
+            ids = on_devices.select("feed", "id").unionByName(new.select("feed", "id")).distinct()
+            versions = versions.unionByName(old.join(ids, ["feed", "id"], "left_semi"))
         events = keep_tracked(latest_per_feed(versions), log.settings).join(
             devices, ["_bucket", "anonymous_id"], "left_semi"
         )
@@ -153,7 +159,7 @@ def stream_visitor_milestones(spark, sf_dir: str, base: str | None = None) -> Da
     base = base or _base(spark, "stream-visitor-milestones")
     summaries = DeviceTable(spark, f"{base}/milestones", milestones)
     log = EventLog(spark, f"{base}/events")
-    stream_events(spark, sf_dir, base, after=lambda batch: summaries.follow(log, batch))
+    stream_events(spark, sf_dir, base, after=lambda batch_id: summaries.follow(log, batch_id))
     return summaries.read().where("first_event_at is not null").select(*STREAM_MILESTONE_COLUMNS)
 
 
@@ -166,7 +172,7 @@ def stream_abandoned_checkouts(spark, sf_dir: str, base: str | None = None) -> D
     base = base or _base(spark, "stream-abandoned-checkouts")
     state = DeviceTable(spark, f"{base}/checkouts", checkout_state)
     log = EventLog(spark, f"{base}/events")
-    stream_events(spark, sf_dir, base, after=lambda batch: state.follow(log, batch), tables=("track_events",))
+    stream_events(spark, sf_dir, base, after=lambda batch_id: state.follow(log, batch_id), tables=("track_events",))
     rows = state.read()
     newest = rows.agg(F.max("last_event_at").alias("newest"))  # one row
     closed = rows.join(F.broadcast(newest), F.col("checkout_at") <= F.col("newest") - F.expr("interval 24 hours"))
