@@ -50,3 +50,8 @@ def test_distinct_counts_of_one_column_share_a_copy_of_the_rows(spark, small):
     # one copy for each column that is counted, and one for the other sums
     assert _copies_for_distinct_counts(attribution.milestones(events.web_events_unify(spark, small))) == 3
     assert _copies_for_distinct_counts(finance.finance_report(spark, small)) == 3
+
+
+def test_stage_audit_counts_stored_stages(spark, tiny):
+    plan = attribution.stage_audit(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 7  # each count reads one stored stage
